@@ -159,8 +159,11 @@ def overwrite_days(df: DataFrame, table: str, days: list[str] | None = None) ->
     cols = spark.table(_table(table)).columns
     for day in sorted(set(days or ())):
         drop_partition(spark, table, day)
+    # Rebalancing on dt groups each day's rows into few files; adaptive
+    # execution still splits a large day over several tasks.
     (
         df.select(*cols)
+        .hint("rebalance", "dt")
         .write.option("partitionOverwriteMode", "dynamic")
         .insertInto(table, overwrite=True)
     )

@@ -45,3 +45,16 @@ def latest_common_day(*frames: DataFrame, dt: str = "dt") -> str | None:
         return None
     row = days.agg(F.max(dt).alias("d")).first()
     return row["d"] if row else None
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan with fewer partitions than the session has cores.
+
+    A table stored as one large file (or row group) is read by a single task,
+    which would then also run all the parsing fused into that stage. Large
+    inputs already have more splits than cores and pass through unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
