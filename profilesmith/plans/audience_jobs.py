@@ -8,12 +8,15 @@ read back through the catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profilesmith.config import ATTRIBUTES, HISTOGRAM_COLUMNS
+from profilesmith.config import ATTRIBUTES, HISTOGRAM_COLUMNS, SPEND_ATTRIBUTE
 from profilesmith.functions.dates import day_range, shift_day
 from profilesmith.operators import audience as aud
+from profilesmith.operators import identity as ident
+from profilesmith.operators import sketches as sk
+from profilesmith.operators import snapshots as snap
 from profilesmith.plans.context import audience_inputs, require_day, resolve_as_of, table_location
 from profilesmith.plans.sql import paths_sql
 from profilesmith.session import workspace_path
@@ -314,3 +317,240 @@ def entity_link_churn(spark: SparkSession, root: str, as_of: str | None = None)
         F.count_if(F.col("now") & ~F.col("before")).alias("gained"),
         F.count_if(~F.col("now") & F.col("before")).alias("lost"),
     )
+
+
+# Rows, distinct rows and NULL-key rows per input and day.
+INPUT_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS input, dt, count(*) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name} x WHERE x.dt = t.dt)) AS distinct_rows, "
+    f"count(*) FILTER (WHERE {' OR '.join(f'{k} IS NULL' for k in keys)}) AS null_key_rows "
+    f"FROM {name} t GROUP BY dt"
+    for name, keys in (
+        ("entity_device", ("bpin", "device_id")),
+        ("device_user", ("device_id", "pin")),
+        ("user_profile", ("user_pin",)),
+    )
+)
+
+# Completeness of each attribute per snapshot day.
+ATTRIBUTE_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT dt, '{a}' AS attribute, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {a} IS NULL) AS null_struct, "
+    f"count(*) FILTER (WHERE {a} IS NOT NULL AND ({a}['value'] IS NULL OR len({a}['value']) = 0)) AS empty_array, "
+    f"count(*) FILTER (WHERE len({a}['value']) >= 2) AS multi_value, "
+    f"count(*) FILTER (WHERE len({a}['value']) >= 1 AND {a}['value'][1] IS NULL) AS null_first, "
+    f"count(DISTINCT {a}['value'][1]) AS distinct_first FROM user_profile GROUP BY dt"
+    for a in ATTRIBUTES
+)
+
+# Latest snapshot rows per user on or before D.
+PROFILE_LATEST_SQL = (
+    "SELECT DISTINCT p.* FROM user_profile p JOIN (SELECT user_pin, max(dt) AS dt FROM user_profile "
+    "WHERE user_pin IS NOT NULL AND dt <= '$as_of' GROUP BY user_pin) l USING (user_pin, dt)"
+)
+
+# Day-over-day change of value counts per entity, attribute and value.
+DAY_CHANGE_SQL = (
+    f"WITH paths AS ({paths_sql(days=chr(39) + '$as_of' + chr(39) + ', CAST(DATE ' + chr(39) + '$as_of' + chr(39) + ' - 1 AS VARCHAR)')}),\n"
+    "vals AS ("
+    + " UNION ALL ".join(
+        f"SELECT dt, bpin, '{a}' AS attribute, {a} AS value FROM paths WHERE bpin IS NOT NULL"
+        for a in ATTRIBUTES
+    )
+    + ")\n"
+    "SELECT bpin, attribute, value, count(*) FILTER (WHERE dt = '$as_of') AS count_d, "
+    "count(*) FILTER (WHERE dt <> '$as_of') AS count_prev, "
+    "count(*) FILTER (WHERE dt = '$as_of') - count(*) FILTER (WHERE dt <> '$as_of') AS delta "
+    "FROM vals GROUP BY bpin, attribute, value"
+)
+
+# Device links gained and lost per entity.
+LINK_CHURN_SQL = (
+    "WITH l AS (SELECT DISTINCT bpin, device_id, dt FROM entity_device WHERE bpin IS NOT NULL "
+    "AND device_id IS NOT NULL AND dt IN ('$as_of', CAST(DATE '$as_of' - 1 AS VARCHAR))),\n"
+    "p AS (SELECT bpin, device_id, bool_or(dt = '$as_of') AS now, bool_or(dt <> '$as_of') AS before "
+    "FROM l GROUP BY bpin, device_id)\n"
+    "SELECT bpin, count(*) FILTER (WHERE now) AS devices_d, count(*) FILTER (WHERE before) AS devices_prev, "
+    "count(*) FILTER (WHERE now AND NOT before) AS gained, count(*) FILTER (WHERE before AND NOT now) AS lost "
+    "FROM p GROUP BY bpin"
+)
+
+# Attribute value sets that changed between D-1 and D.
+CHANGE_LOG_SQL = "\nUNION ALL\n".join(
+    f"SELECT user_pin, '{a}' AS attribute, "
+    f"list_sort(list(DISTINCT v) FILTER (WHERE dt <> '$as_of'), 'ASC', 'NULLS FIRST') AS prev_values, "
+    f"list_sort(list(DISTINCT v) FILTER (WHERE dt = '$as_of'), 'ASC', 'NULLS FIRST') AS new_values "
+    f"FROM (SELECT user_pin, dt, {a}['value'][1] AS v FROM user_profile "
+    f"WHERE dt IN ('$as_of', CAST(DATE '$as_of' - 1 AS VARCHAR))) "
+    f"GROUP BY user_pin HAVING count(*) FILTER (WHERE dt = '$as_of') > 0 "
+    f"AND count(*) FILTER (WHERE dt <> '$as_of') > 0 AND prev_values IS DISTINCT FROM new_values"
+    for a in ATTRIBUTES
+)
+
+# Top partners by shared audience.
+ENTITY_OVERLAP_SQL = (
+    f"WITH m AS (SELECT DISTINCT bpin, user_pin FROM ({PATHS_SQL}) WHERE bpin IS NOT NULL),\n"
+    "s AS (SELECT bpin, count(*) AS n FROM m GROUP BY bpin),\n"
+    "p AS (SELECT a.bpin, b.bpin AS partner, count(*) AS shared FROM m a JOIN m b "
+    "ON a.user_pin = b.user_pin AND a.bpin <> b.bpin GROUP BY a.bpin, b.bpin),\n"
+    "r AS (SELECT p.*, p.shared / (sa.n + sb.n - p.shared) AS jaccard, row_number() OVER "
+    "(PARTITION BY p.bpin ORDER BY p.shared DESC, p.partner) AS rank FROM p "
+    "JOIN s sa ON sa.bpin = p.bpin JOIN s sb ON sb.bpin = p.partner)\n"
+    "SELECT bpin, CAST(rank AS INTEGER) AS rank, partner, shared, jaccard FROM r WHERE rank <= $k"
+)
+
+
+def audience_input_check(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Rows, distinct rows and NULL-key rows per input and day.
+
+    Raises when any input has no rows for D, which stops the audience run
+    before anything is published.
+    """
+    day = resolve_as_of(spark, root, as_of)
+    ed, du, up = audience_inputs(spark, root)
+    stats = (
+        snap.input_stats(ed, "entity_device", ("bpin", "device_id"))
+        .unionByName(snap.input_stats(du, "device_user", ("device_id", "pin")))
+        .unionByName(snap.input_stats(up, "user_profile", ("user_pin",)))
+    ).checkpoint()
+    present = {r["input"] for r in stats.where(F.col("dt") == day).select("input").collect()}
+    missing = sorted({"entity_device", "device_user", "user_profile"} - present)
+    if missing:
+        raise ValueError(f"inputs without rows for {day}: {', '.join(missing)}")
+    return stats
+
+
+def profile_attribute_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot day and attribute: NULL structs, empty arrays, multi-values and distinct first values."""
+    _, _, up = audience_inputs(spark, root)
+    return snap.attribute_coverage(up)
+
+
+def user_profile_latest(
+    spark: SparkSession, root: str, as_of: str | None = None, table: str = "user_profile_current"
+) -> DataFrame:
+    """Replace the current-snapshot table with each user's latest rows on or before D."""
+    day = resolve_as_of(spark, root, as_of)
+    _, _, up = audience_inputs(spark, root)
+    latest = snap.latest_snapshot(up, day)
+    return replace_table(latest, table, table_location(spark, table))
+
+
+def profile_change_log(
+    spark: SparkSession, root: str, as_of: str | None = None, table: str = "profile_change_log"
+) -> DataFrame:
+    """Attributes whose first-value set changed between D - 1 and D, appended under ``dt = D``."""
+    day = resolve_as_of(spark, root, as_of)
+    _, _, up = audience_inputs(spark, root)
+    changes = snap.changed_values(up, day, shift_day(day, -1))
+    return publish_partition(changes, table, day, table_location(spark, table))
+
+
+def identity_components(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Connected components of devices and accounts linked on day D."""
+    day = resolve_as_of(spark, root, as_of)
+    _, du, _ = audience_inputs(spark, root)
+    edges = du.where(
+        (F.col("dt") == day) & F.col("device_id").isNotNull() & F.col("pin").isNotNull() & (F.col("pin") != "")
+    ).select("device_id", "pin")
+    return ident.component_nodes(edges)
+
+
+def entity_audience_overlap(spark: SparkSession, root: str, as_of: str | None = None, k: int = 10) -> DataFrame:
+    """Per entity, the ``k`` entities sharing most of its distinct users, with Jaccard similarity.
+
+    Exact: shared counts come from a self-join of the distinct (entity, user)
+    pairs on the user, partially aggregated per entity pair. The work grows
+    with the sum over users of their entity count squared.
+    """
+    day = resolve_as_of(spark, root, as_of)
+    members = _paths(spark, root, day, attrs=(), keep_ids=True).where(F.col("bpin").isNotNull())
+    members = members.select("bpin", "user_pin").distinct()
+    sizes = members.groupBy("bpin").agg(F.count("*").alias("n"))
+    a, b = members.alias("a"), members.alias("b")
+    shared = (
+        a.join(b, (F.col("a.user_pin") == F.col("b.user_pin")) & (F.col("a.bpin") != F.col("b.bpin")))
+        .groupBy(F.col("a.bpin").alias("bpin"), F.col("b.bpin").alias("partner"))
+        .agg(F.count("*").alias("shared"))
+    )
+    rank = F.row_number().over(Window.partitionBy("bpin").orderBy(F.desc("shared"), "partner"))
+    top = shared.withColumn("rank", rank).where(F.col("rank") <= k)
+    return (
+        top.join(sizes, "bpin")
+        .join(sizes.withColumnsRenamed({"bpin": "partner", "n": "n_partner"}), "partner")
+        .select(
+            "bpin",
+            "rank",
+            "partner",
+            "shared",
+            (F.col("shared") / (F.col("n") + F.col("n_partner") - F.col("shared"))).alias("jaccard"),
+        )
+    )
+
+
+def approx_distinct_users_per_entity(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """HyperLogLog estimate of distinct users per entity, with the exact path count."""
+    day = resolve_as_of(spark, root, as_of)
+    paths = _paths(spark, root, day, attrs=(), keep_ids=True).where(F.col("bpin").isNotNull())
+    return paths.groupBy("bpin").agg(
+        F.approx_count_distinct("user_pin", rsd=0.01).cast("double").alias("users_est"),
+        F.count("*").alias("paths"),
+    )
+
+
+def approx_spend_quantiles_per_entity(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Approximate median and 90th percentile of the spend attribute over each entity's paths."""
+    day = resolve_as_of(spark, root, as_of)
+    paths = _paths(spark, root, day, attrs=(SPEND_ATTRIBUTE,)).where(F.col("bpin").isNotNull())
+    spend = paths.select("bpin", sk.decimal_value(SPEND_ATTRIBUTE).alias("spend")).where(
+        F.col("spend").isNotNull()
+    )
+    q = F.percentile_approx("spend", [0.5, 0.9], 10000)
+    return spend.groupBy("bpin").agg(F.count("*").alias("spend_paths"), q.alias("_q")).select(
+        "bpin", "spend_paths", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
+    )
+
+
+def approx_entity_overlap(
+    spark: SparkSession,
+    root: str,
+    as_of: str | None = None,
+    min_jaccard: float = 0.2,
+    hashes: int = 256,
+    rows_per_band: int = 2,
+) -> DataFrame:
+    """Entity pairs with strongly overlapping audiences, found by MinHash banding.
+
+    Signatures are per-entity minima of seeded hashes (partially aggregated);
+    pairs sharing a band bucket are candidates, and only candidates get an
+    exact Jaccard check. Both orders of each pair are returned.
+    """
+    day = resolve_as_of(spark, root, as_of)
+    members = (
+        _paths(spark, root, day, attrs=(), keep_ids=True)
+        .where(F.col("bpin").isNotNull())
+        .select("bpin", "user_pin")
+        .distinct()
+    )
+    sigs = sk.minhash_signatures(members, "bpin", "user_pin", hashes)
+    cands = sk.lsh_candidates(sigs, "bpin", hashes // rows_per_band, rows_per_band)
+    scored = sk.exact_overlap(cands, members, "bpin", "user_pin").where(F.col("jaccard") >= min_jaccard)
+    one = scored.select(F.col("a").alias("bpin"), F.col("b").alias("partner"), F.col("jaccard").alias("jaccard_est"))
+    other = scored.select(F.col("b").alias("bpin"), F.col("a").alias("partner"), F.col("jaccard").alias("jaccard_est"))
+    return one.unionByName(other)
+
+
+def sampled_audience_profile(
+    spark: SparkSession, root: str, as_of: str | None = None, rate: float = 0.1, seed: int = 17
+) -> DataFrame:
+    """Attribute shares per entity estimated from a random sample of the day's paths."""
+    day = resolve_as_of(spark, root, as_of)
+    sample = _paths(spark, root, day).where(F.col("bpin").isNotNull()).sample(fraction=rate, seed=seed)
+    per_attribute = Window.partitionBy("bpin", "attribute")
+    return aud.value_counts(sample).select(
+        "bpin",
+        "attribute",
+        "value",
+        F.col("count").alias("sampled"),
+        (F.col("count") / F.sum("count").over(per_attribute)).alias("share_est"),
+    )

@@ -11,6 +11,7 @@ from profilesmith.plans.sql import render
 
 AS_OF = "2025-12-31"
 PARAMS = {"as_of": AS_OF, "k": 100, "n": 20}
+PARAMS_BY_NAME = {"entity_audience_overlap": {"as_of": AS_OF, "k": 10}}
 
 CASES = {
     "audience_profile_daily": (lambda s, r: A.audience_profile_daily(s, r, AS_OF, table="t_audience_profile"), A.AUDIENCE_PROFILE_SQL),
@@ -24,6 +25,13 @@ CASES = {
     "entity_audience_size": (lambda s, r: A.entity_audience_size(s, r, AS_OF), A.ENTITY_AUDIENCE_SIZE_SQL),
     "unmatched_entity_devices": (lambda s, r: A.unmatched_entity_devices(s, r, AS_OF), A.UNMATCHED_LINKS_SQL),
     "shared_device_report": (lambda s, r: A.shared_device_report(s, r, AS_OF), A.SHARED_DEVICE_SQL),
+    "audience_input_check": (lambda s, r: A.audience_input_check(s, r, AS_OF), A.INPUT_CHECK_SQL),
+    "profile_attribute_coverage": (A.profile_attribute_coverage, A.ATTRIBUTE_COVERAGE_SQL),
+    "user_profile_latest": (lambda s, r: A.user_profile_latest(s, r, AS_OF, table="t_profile_latest"), A.PROFILE_LATEST_SQL),
+    "audience_profile_day_change": (lambda s, r: A.audience_profile_day_change(s, r, AS_OF), A.DAY_CHANGE_SQL),
+    "entity_link_churn": (lambda s, r: A.entity_link_churn(s, r, AS_OF), A.LINK_CHURN_SQL),
+    "profile_change_log": (lambda s, r: A.profile_change_log(s, r, AS_OF, table="t_change_log"), A.CHANGE_LOG_SQL),
+    "entity_audience_overlap": (lambda s, r: A.entity_audience_overlap(s, r, AS_OF), A.ENTITY_OVERLAP_SQL),
     "interest_profile_daily": (lambda s, r: I.interest_profile_daily(s, r, AS_OF, table="t_interest_profile"), I.INTEREST_PROFILE_SQL),
     "device_interest_profile": (lambda s, r: I.device_interest_profile(s, r, AS_OF), I.DEVICE_INTEREST_PROFILE_SQL),
     "horizon_interest_profile": (lambda s, r: I.horizon_interest_profile(s, r, AS_OF), I.HORIZON_PROFILE_SQL),
@@ -51,5 +59,5 @@ def test_matches_reference_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
     job, sql = CASES[name]
     got = spark_rows(job(spark, root))
-    expected = sql_rows(duck(root), render(sql, **PARAMS))
+    expected = sql_rows(duck(root), render(sql, **PARAMS_BY_NAME.get(name, PARAMS)))
     assert got == expected, diff(got, expected)
