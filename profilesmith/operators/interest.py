@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilesmith.config import ABSENT_MARKER, HORIZONS, LINE_FIELDS, PROFILE_DIMENSIONS
+from profilesmith.config import ABSENT_MARKER, HORIZONS, PROFILE_DIMENSIONS
 from profilesmith.functions.dates import in_window, shift_day
 from profilesmith.operators.tags import rank_windows, windowed_tag_sums
 from profilesmith.sources.interest_log import kept_lines
@@ -51,8 +51,23 @@ def interest_profile(
     lines without valid tokens give ``[]``.
     """
     windows = horizon_predicates(as_of, horizons)
-    names = [h for h, _ in horizons]
     sums = windowed_tag_sums(kept, keys, windows)
+    return profile_from_sums(sums, keys, [h for h, _ in horizons], dims, name, absent)
+
+
+def profile_from_sums(
+    sums: DataFrame,
+    keys: Sequence[str],
+    names: Sequence[str],
+    dims: Sequence[str] = PROFILE_DIMENSIONS,
+    name: Callable[[str, str], str] = profile_column,
+    absent: bool = True,
+) -> DataFrame:
+    """Wide profile from per (keys, dim, tag) window sums and presence markers.
+
+    ``sums`` has ``w_<window>`` sums and ``seen_<window>`` flags as produced by
+    :func:`windowed_tag_sums`; marker rows carry a NULL tag.
+    """
     ranked = rank_windows(sums, keys, names)
     gathered = ranked.groupBy(*keys).agg(
         *[F.max(f"seen_{h}").alias(f"seen_{h}") for h in names],
@@ -73,6 +88,42 @@ def interest_profile(
     return gathered.select(*keys, *cols)
 
 
+def profile_from_daily_state(
+    daily_sums: DataFrame, presence: DataFrame, as_of: str, horizons: Sequence[tuple[str, int]] = HORIZONS
+) -> DataFrame:
+    """The daily interest profile rebuilt from stored per-day state.
+
+    ``daily_sums`` holds ``dt, user_pin, dim, tag, weight`` (valid tokens summed
+    per day) and ``presence`` holds ``dt, user_pin`` for every user with a kept
+    line that day. Only the stored days of the longest horizon are read.
+    """
+    longest = max(n for _, n in horizons)
+    preds = horizon_predicates(as_of, horizons)
+    sums = daily_sums.where(in_window(as_of, longest)).select(
+        "user_pin",
+        "dim",
+        "tag",
+        *[F.when(p, F.col("weight")).alias(f"w_{h}") for h, p in preds],
+        *[F.lit(None).cast("boolean").alias(f"seen_{h}") for h, _ in preds],
+    )
+    seen = presence.where(in_window(as_of, longest)).select(
+        "user_pin", *[p.alias(f"seen_{h}") for h, p in preds]
+    )
+    markers = seen.select(
+        "user_pin",
+        F.explode(F.array(*[F.lit(d) for d in PROFILE_DIMENSIONS])).alias("dim"),
+        F.lit(None).cast("string").alias("tag"),
+        *[F.lit(None).cast("bigint").alias(f"w_{h}") for h, _ in preds],
+        *[F.col(f"seen_{h}") for h, _ in preds],
+    )
+    rows = sums.unionByName(markers)
+    per_tag = rows.groupBy("user_pin", "dim", "tag").agg(
+        *[F.sum(f"w_{h}").alias(f"w_{h}") for h, _ in preds],
+        *[F.max(f"seen_{h}").alias(f"seen_{h}") for h, _ in preds],
+    )
+    return profile_from_sums(per_tag, ["user_pin"], [h for h, _ in horizons])
+
+
 def daily_interest_profile(lines: DataFrame, as_of: str, keys: Sequence[str] = ("user_pin",)) -> DataFrame:
     """The published interest profile of ``as_of`` from raw log rows.
 
@@ -116,15 +167,3 @@ def raw_history(lines: DataFrame, as_of: str, lookback: int) -> DataFrame:
         F.count("*").alias("lines"), *[F.sort_array(F.collect_list(d)).alias(d) for d in dims]
     )
 
-
-__all__ = [
-    "LINE_FIELDS",
-    "daily_interest_profile",
-    "horizon_predicates",
-    "interest_profile",
-    "profile_column",
-    "raw_history",
-    "single_horizon_profile",
-    "user_tag_weights",
-    "window_lines",
-]

@@ -493,7 +493,7 @@ def approx_distinct_users_per_entity(spark: SparkSession, root: str, as_of: str
     day = resolve_as_of(spark, root, as_of)
     paths = _paths(spark, root, day, attrs=(), keep_ids=True).where(F.col("bpin").isNotNull())
     return paths.groupBy("bpin").agg(
-        F.approx_count_distinct("user_pin", rsd=0.01).cast("double").alias("users_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_pin", 14)).cast("double").alias("users_est"),
         F.count("*").alias("paths"),
     )
 

@@ -20,6 +20,7 @@ from profilesmith.config import (
 )
 from profilesmith.functions.dates import compact_day, day_range, in_window, shift_day
 from profilesmith.operators import interest as itr
+from profilesmith.operators import sketches as sk
 from profilesmith.operators import tags
 from profilesmith.plans.context import resolve_as_of, table_location
 from profilesmith.plans.sql import kept_lines_sql, valid_tokens_sql
@@ -28,7 +29,9 @@ from profilesmith.sinks.tables import (
     expire_partition,
     overwrite_days,
     overwrite_partition,
+    partition_row_counts,
     publish_partition,
+    recover_partitions,
     registered_days,
     replace_table,
 )
@@ -172,9 +175,22 @@ DEVICE_USER_SWITCH_SQL = (
 # Files landing more than 48 hours after their day starts.
 LATE_FILES_SQL = (
     "SELECT dt, file_name, max(landed_at) AS landed_at, "
-    "CAST(floor(epoch(max(landed_at) - CAST(dt AS TIMESTAMPTZ)) / 3600) AS BIGINT) AS delay_hours, "
+    "CAST(floor((epoch(max(landed_at)) - epoch(CAST(dt AS DATE))) / 3600) AS BIGINT) AS delay_hours, "
     "count(*) AS lines FROM interest_lines GROUP BY dt, file_name "
-    "HAVING max(landed_at) > CAST(dt AS TIMESTAMPTZ) + INTERVAL 48 HOUR"
+    "HAVING epoch(max(landed_at)) - epoch(CAST(dt AS DATE)) > 48 * 3600"
+)
+
+# Lines, usable lines, files and late lines per calendar day of the window.
+DAY_COVERAGE_SQL = (
+    "WITH days AS (SELECT CAST(CAST(DATE '$as_of' - CAST(i AS INTEGER) AS DATE) AS VARCHAR) AS dt, CAST(i AS INTEGER) AS days_before "
+    "FROM range(0, 366) t(i)),\n"
+    "s AS (SELECT dt, count(*) AS lines, "
+    "count(*) FILTER (WHERE len(string_split(regexp_replace(line, '\\t+\\z', ''), chr(9))) = 9) AS kept_lines, "
+    "count(DISTINCT file_name) AS files, "
+    "count(*) FILTER (WHERE epoch(landed_at) - epoch(CAST(dt AS DATE)) > 48 * 3600) AS late_lines "
+    "FROM interest_lines GROUP BY dt)\n"
+    "SELECT d.dt, d.days_before, coalesce(s.lines, 0) AS lines, coalesce(s.kept_lines, 0) AS kept_lines, "
+    "coalesce(s.files, 0) AS files, coalesce(s.late_lines, 0) AS late_lines FROM days d LEFT JOIN s USING (dt)"
 )
 
 # Per-day line and token quality counts.
@@ -376,22 +392,26 @@ def interest_line_quality(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _day_start(dt: str = "dt"):
-    return F.to_utc_timestamp(F.to_timestamp(F.col(dt), "yyyy-MM-dd"), "UTC")
+def _hours_after_day_start(ts: str = "landed_at", dt: str = "dt"):
+    """Micro-seconds from ``dt`` 00:00 UTC to ``ts``, independent of the session time zone."""
+    day_start = F.unix_date(F.to_date(F.col(dt), "yyyy-MM-dd")).cast("bigint") * 86_400_000_000
+    return F.unix_micros(F.col(ts)) - day_start
+
+
+_HOUR = 3_600_000_000
 
 
 def late_file_report(spark: SparkSession, root: str, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Files whose latest row landed more than 48 hours after the start of their day."""
+    """Files whose latest row landed more than 48 hours after the start of their day (UTC)."""
     files = _lines(spark, root).groupBy("dt", "file_name").agg(
         F.max("landed_at").alias("landed_at"), F.count("*").alias("lines")
     )
-    start = F.to_timestamp(F.col("dt"), "yyyy-MM-dd")
-    delay_seconds = F.unix_micros(F.col("landed_at")) - F.unix_micros(start)
-    return files.where(delay_seconds > late_after_hours * 3600 * 1_000_000).select(
+    delay = _hours_after_day_start()
+    return files.where(delay > late_after_hours * _HOUR).select(
         "dt",
         "file_name",
         "landed_at",
-        F.floor(delay_seconds / (3600 * 1_000_000)).cast("bigint").alias("delay_hours"),
+        F.floor(delay / _HOUR).cast("bigint").alias("delay_hours"),
         "lines",
     )
 
@@ -402,8 +422,7 @@ def interest_day_coverage(
     """Per calendar day of the 366-day window: lines, usable lines, files and late lines."""
     day = resolve_as_of(spark, root, as_of)
     lines = _lines(spark, root).where(in_window(day, LONGEST_LOOKBACK))
-    start = F.to_timestamp(F.col("dt"), "yyyy-MM-dd")
-    late = F.unix_micros(F.col("landed_at")) - F.unix_micros(start) > late_after_hours * 3600 * 1_000_000
+    late = _hours_after_day_start() > late_after_hours * _HOUR
     stats = parse_log_lines(lines).groupBy("dt").agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("field_count") == 9).alias("kept_lines"),
@@ -605,3 +624,129 @@ def interest_profile_backfill(
     out = spark.read.parquet(target).where(F.col("dt").cast("string").isin(days))
     return out.select(F.col("dt").cast("string").alias("dt"), "user_pin", *PROFILE_COLUMNS)
 
+# Brand pairs held by most users in the long horizon.
+BRAND_PAIRS_SQL = (
+    f"WITH {_LONG_KEPT}, tok AS ({valid_tokens_sql('kept', 'dt, user_pin')}),\n"
+    "b AS (SELECT DISTINCT user_pin, tag FROM tok WHERE dim = 'brand_id' AND user_pin <> ''),\n"
+    "p AS (SELECT x.tag AS brand_a, y.tag AS brand_b, count(*) AS users FROM b x JOIN b y "
+    "ON x.user_pin = y.user_pin AND x.tag < y.tag GROUP BY x.tag, y.tag)\n"
+    "SELECT CAST(row_number() OVER (ORDER BY users DESC, brand_a, brand_b) AS INTEGER) AS rank, "
+    "brand_a, brand_b, users FROM p ORDER BY users DESC, brand_a, brand_b LIMIT $k"
+)
+
+
+def brand_cooccurrence(spark: SparkSession, root: str, as_of: str | None = None, k: int = 100) -> DataFrame:
+    """The ``k`` brand pairs held by most (non-empty) users in the long horizon.
+
+    Pairs come from a self-join of distinct (user, brand) rows on the user,
+    counted with partial aggregation; only the top ``k`` are ranked globally.
+    """
+    day = resolve_as_of(spark, root, as_of)
+    kept = _kept_long(spark, root, day, keep=()).where(F.col("user_pin") != "")
+    brands = (
+        tags.valid_tokens(kept, ("user_pin",), dims=("brand_id",))
+        .select("user_pin", F.col("tag").alias("brand"))
+        .distinct()
+    )
+    x, y = brands.alias("x"), brands.alias("y")
+    pairs = (
+        x.join(y, (F.col("x.user_pin") == F.col("y.user_pin")) & (F.col("x.brand") < F.col("y.brand")))
+        .groupBy(F.col("x.brand").alias("brand_a"), F.col("y.brand").alias("brand_b"))
+        .agg(F.count("*").alias("users"))
+    )
+    order = [F.desc("users"), "brand_a", "brand_b"]
+    top = pairs.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "brand_a", "brand_b", "users"
+    )
+
+
+def approx_distinct_tags_per_dimension(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """HyperLogLog estimate of distinct valid tags per dimension and horizon."""
+    day = resolve_as_of(spark, root, as_of)
+    valid = tags.valid_tokens(_kept_long(spark, root, day), ("dt",))
+    preds = itr.horizon_predicates(day)
+    # DataSketches HLL with 2^16 buckets: about 0.4% relative standard error,
+    # and each task ships one fixed-size sketch per dimension and horizon.
+    est = valid.groupBy("dim").agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.when(p, F.col("tag")), 16)).alias(h) for h, p in preds]
+    )
+    return est.unpivot(["dim"], [h for h, _ in preds], "horizon", "tags_est").select(
+        "dim", "horizon", F.col("tags_est").cast("double").alias("tags_est")
+    )
+
+
+def approx_top_search_words(
+    spark: SparkSession, root: str, as_of: str | None = None, k: int = 100, capacity: int = 4000
+) -> DataFrame:
+    """Heaviest search words of the long horizon from a mergeable weighted summary.
+
+    No exact per-word total is built: each task keeps at most ``capacity``
+    counters, so estimates are within ``total / capacity`` of the true weight.
+    """
+    day = resolve_as_of(spark, root, as_of)
+    words = tags.valid_tokens(_kept_long(spark, root, day, keep=()), ("user_pin",), dims=("search_word",))
+    top = sk.heavy_hitters(words.select("tag", "weight"), "tag", "weight", capacity=capacity, keep=k)
+    return top.select("tag", "weight_est")
+
+
+def interest_profile_incremental(
+    spark: SparkSession,
+    root: str,
+    as_of: str | None = None,
+    sums_table: str = "interest_state_sums",
+    presence_table: str = "interest_state_presence",
+    table: str = "interest_profile_incremental",
+) -> DataFrame:
+    """Publish the day's profile from stored daily state instead of 366 days of raw log.
+
+    The state is the per-day tag-sum table and a per-day table of users with a
+    kept line. Day D is (re)computed from the log and replaces its partition in
+    both; days missing from the state are filled from the log once. The
+    profile then reads only the state.
+    """
+    day = resolve_as_of(spark, root, as_of)
+    lines = _lines(spark, root)
+
+    def state(days: list[str]) -> tuple[DataFrame, DataFrame]:
+        kept = kept_lines(lines.where(F.col("dt").isin(days)))
+        sums = tags.tag_sums(kept, ("dt", "user_pin"))
+        return sums.select("user_pin", "dim", "tag", "weight", "tokens", "dt"), kept.select("user_pin", "dt").distinct()
+
+    names = (sums_table, presence_table)
+    for df, name in zip(state([day]), names):
+        ensure_partitioned_table(spark, name, df.schema, location=table_location(spark, name))
+    stored = set(registered_days(spark, sums_table)) & set(registered_days(spark, presence_table))
+    window = day_range(shift_day(day, -LONGEST_LOOKBACK), day)
+    todo = [d for d in window if d not in stored or d == day]
+    for df, name in zip(state(todo), names):
+        overwrite_days(df, name, todo)
+    profile = itr.profile_from_daily_state(spark.table(sums_table), spark.table(presence_table), day)
+    return publish_partition(profile, table, day, table_location(spark, table))
+
+
+def upsert_daily_sums(all_lines: DataFrame, increment: DataFrame, table: str) -> DataFrame:
+    """Merge newly landed rows into the per-day tag-sum table.
+
+    Every day present in ``increment`` is recomputed from all rows of that day
+    and replaces its partition; other days are untouched. The day list is the
+    increment's distinct ``dt`` values, a few hundred strings at most. Running
+    it twice, or again after a stop, gives the same table.
+    """
+    days = sorted(r["dt"] for r in increment.select("dt").distinct().collect())
+    if days:
+        sums = daily_tag_sums(all_lines.where(F.col("dt").isin(days)))
+        overwrite_days(sums, table, days)
+    return all_lines.sparkSession.table(table).select("dt", "user_pin", "dim", "tag", "weight", "tokens")
+
+
+def expire_profile(spark: SparkSession, table: str, as_of: str, days: int = RETENTION_DAYS) -> DataFrame:
+    """Apply the retention rule for ``as_of`` and return ``dt, rows`` of the partitions left."""
+    expire_partition(spark, table, as_of, days)
+    return partition_row_counts(spark, table)
+
+
+def repair_profile_table(spark: SparkSession, table: str) -> DataFrame:
+    """Register every ``dt=`` folder under the table's location; return ``dt, rows`` per partition."""
+    recover_partitions(spark, table)
+    return partition_row_counts(spark, table)

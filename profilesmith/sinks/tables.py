@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,19 @@ from pyspark.sql.types import StructType
 
 from profilesmith.functions.dates import parse_day, shift_day
 
+@contextmanager
+def _session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 _IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 
 
@@ -157,14 +172,23 @@ def overwrite_days(df: DataFrame, table: str, days: list[str] | None = None) ->
     """
     spark = df.sparkSession
     cols = spark.table(_table(table)).columns
-    for day in sorted(set(days or ())):
-        drop_partition(spark, table, day)
+    stale = sorted(set(days or ()) & set(registered_days(spark, table)))
+    if stale:
+        specs = ", ".join(f"PARTITION (dt = '{parse_day(d).isoformat()}')" for d in stale)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     # Rebalancing on dt groups each day's rows into few files; adaptive
-    # execution still splits a large day over several tasks.
-    (
-        df.select(*cols)
-        .hint("rebalance", "dt")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
-    )
+    # execution still splits a large day over several tasks. Dynamic mode is
+    # set for this statement only: in static mode the same statement would
+    # clear every partition of the table.
+    view = f"_days_{uuid.uuid4().hex}"
+    df.select(*cols).createOrReplaceTempView(view)
+    names = ", ".join(f"`{c}`" for c in cols)
+    try:
+        with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (dt) "
+                f"SELECT /*+ REBALANCE(dt) */ {names} FROM {view}"
+            )
+    finally:
+        spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(table)

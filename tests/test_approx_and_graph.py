@@ -128,3 +128,49 @@ def test_sampled_profile_is_repeatable_and_close(spark, sf001):
         assert key in exact
         if sizes[r["bpin"]] >= 10000:
             assert abs(r["share_est"] - exact[key]) <= 0.02
+
+
+def _valid_tokens(con, dims, where):
+    from profilesmith.plans.sql import kept_lines_sql, valid_tokens_sql
+
+    sql = (
+        f"WITH kept AS ({kept_lines_sql(where)}) SELECT dim, tag, weight FROM ({valid_tokens_sql('kept', 'dt, user_pin')}) "
+        f"WHERE dim IN ({', '.join(repr(d) for d in dims)})"
+    )
+    return con.execute(sql).fetchall()
+
+
+def test_approx_distinct_tags_within_two_percent(spark, sf001):
+    from profilesmith.plans import interest_jobs as I
+
+    con = duck(sf001)
+    got = {(r["dim"], r["horizon"]): r["tags_est"] for r in I.approx_distinct_tags_per_dimension(spark, sf001, AS_OF).collect()}
+    assert len(got) == 21
+    for horizon, n in (("long", 365), ("mid", 90), ("short", 30)):
+        where = f"dt BETWEEN CAST(DATE '{AS_OF}' - {n} AS VARCHAR) AND '{AS_OF}'"
+        exact = defaultdict(set)
+        for dim, tag, _ in _valid_tokens(con, ("brand_id", "cid1", "cid2", "cid3", "blc", "product", "search_word"), where):
+            exact[dim].add(tag)
+        for dim, tagset in exact.items():
+            assert abs(got[(dim, horizon)] - len(tagset)) <= 0.02 * len(tagset), (dim, horizon)
+
+
+def test_approx_top_search_words_bounds(spark, sf001):
+    from profilesmith.plans import interest_jobs as I
+
+    con = duck(sf001)
+    where = f"dt BETWEEN CAST(DATE '{AS_OF}' - 365 AS VARCHAR) AND '{AS_OF}'"
+    totals = defaultdict(int)
+    for _, tag, w in _valid_tokens(con, ("search_word",), where):
+        totals[tag] += w
+    n = sum(totals.values())
+    ranked = sorted(totals.values(), reverse=True)
+    kth = ranked[99] if len(ranked) >= 100 else 0
+    got = {r["tag"]: r["weight_est"] for r in I.approx_top_search_words(spark, sf001, AS_OF).collect()}
+    assert len(got) <= 100
+    for tag, est in got.items():
+        assert abs(est - totals[tag]) <= 0.001 * n
+        assert totals[tag] >= kth - 0.002 * n
+    for tag, w in totals.items():
+        if w > 0.01 * n:
+            assert tag in got

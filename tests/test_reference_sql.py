@@ -45,6 +45,13 @@ CASES = {
     "top_active_users": (lambda s, r: I.top_active_users(s, r, AS_OF), I.TOP_ACTIVE_USERS_SQL),
     "device_user_switch": (lambda s, r: I.device_user_switch(s, r, AS_OF), I.DEVICE_USER_SWITCH_SQL),
     "late_file_report": (I.late_file_report, I.LATE_FILES_SQL),
+    "brand_cooccurrence": (lambda s, r: I.brand_cooccurrence(s, r, AS_OF), I.BRAND_PAIRS_SQL),
+    "interest_profile_incremental": (
+        lambda s, r: I.interest_profile_incremental(
+            s, r, AS_OF, sums_table="t_state_sums", presence_table="t_state_presence", table="t_profile_incremental"
+        ),
+        I.INTEREST_PROFILE_SQL,
+    ),
     "interest_line_quality": (I.interest_line_quality, I.LINE_QUALITY_SQL),
 }
 

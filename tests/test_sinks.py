@@ -66,3 +66,18 @@ def test_text_export_keeps_field_positions(spark, scratch):
     df = spark.createDataFrame([("a", None, "x"), ("b", "y", None)], "k string, p string, q string")
     lines = sorted(r["line"] for r in export_text(df, os.path.join(scratch, "out")).collect())
     assert lines == ["a\t\tx", "b\ty\t"]
+
+
+def test_overwrite_days_replaces_only_listed_days(spark, scratch):
+    table = _name("days")
+    loc = os.path.join(scratch, table)
+    rows = spark.createDataFrame(
+        [("a", "2001-06-28"), ("b", "2001-06-29"), ("c", "2001-06-30")], "k string, dt string"
+    )
+    T.ensure_partitioned_table(spark, table, rows.schema, location=loc)
+    T.overwrite_days(rows, table)
+    again = spark.createDataFrame([("z", "2001-06-29")], "k string, dt string")
+    T.overwrite_days(again, table, days=["2001-06-29", "2001-06-30"])
+    got = sorted((r["dt"], r["k"]) for r in spark.table(table).collect())
+    assert got == [("2001-06-28", "a"), ("2001-06-29", "z")]
+    assert T.registered_days(spark, table) == ["2001-06-28", "2001-06-29"]
