@@ -7,11 +7,12 @@ import pytest
 from oracle import diff, duck, spark_rows, sql_rows
 from profilesmith.plans import audience_jobs as A
 from profilesmith.plans import interest_jobs as I
+from profilesmith.plans import segment_jobs as S
 from profilesmith.plans.sql import render
 
 AS_OF = "2025-12-31"
 PARAMS = {"as_of": AS_OF, "k": 100, "n": 20}
-PARAMS_BY_NAME = {"entity_audience_overlap": {"as_of": AS_OF, "k": 10}}
+PARAMS_BY_NAME = {"entity_audience_overlap": {"as_of": AS_OF, "k": 10}, "entity_interest_profile": {"as_of": AS_OF, "k": 20}}
 
 CASES = {
     "audience_profile_daily": (lambda s, r: A.audience_profile_daily(s, r, AS_OF, table="t_audience_profile"), A.AUDIENCE_PROFILE_SQL),
@@ -45,6 +46,9 @@ CASES = {
     "top_active_users": (lambda s, r: I.top_active_users(s, r, AS_OF), I.TOP_ACTIVE_USERS_SQL),
     "device_user_switch": (lambda s, r: I.device_user_switch(s, r, AS_OF), I.DEVICE_USER_SWITCH_SQL),
     "late_file_report": (I.late_file_report, I.LATE_FILES_SQL),
+    "entity_interest_profile": (lambda s, r: S.entity_interest_profile(s, r, AS_OF), S.ENTITY_INTERESTS_SQL),
+    "tag_segment_audience_profile": (lambda s, r: S.tag_segment_audience_profile(s, r, AS_OF), S.SEGMENT_PROFILE_SQL),
+    "interest_day_coverage": (lambda s, r: I.interest_day_coverage(s, r, AS_OF), I.DAY_COVERAGE_SQL),
     "brand_cooccurrence": (lambda s, r: I.brand_cooccurrence(s, r, AS_OF), I.BRAND_PAIRS_SQL),
     "interest_profile_incremental": (
         lambda s, r: I.interest_profile_incremental(
