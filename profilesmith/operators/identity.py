@@ -53,3 +53,57 @@ def component_nodes(edges: DataFrame) -> DataFrame:
         F.count_if(F.col("node_type") == "device").alias("devices"),
     )
     return nodes.join(sizes, "component").select("node_type", "node_id", "component", "users", "devices")
+
+
+def propagate_attributes(edges: DataFrame, values: DataFrame, max_rounds: int = 50) -> DataFrame:
+    """Fill missing attribute values from accounts that share a device, until nothing changes.
+
+    ``edges`` holds ``device_id, pin`` links; ``values`` holds ``user_pin,
+    attribute, value`` with NULL for a missing value. Each round, every
+    device tallies the known values of its accounts, and an account missing a
+    value takes the value with the highest tally over all its devices (the
+    smallest value on ties). Filled values count as known in the next round.
+    Tallies go through devices, so no account pairs are ever formed.
+
+    Returns ``user_pin, attribute, value, filled_round`` (NULL round for a
+    value that was already known, NULL value when none could be found).
+    """
+    spark = edges.sparkSession
+    shared_dir(spark)
+    links = edges.select("device_id", F.col("pin").alias("user_pin")).distinct().checkpoint()
+    state = values.select(
+        "user_pin", "attribute", "value", F.lit(None).cast("int").alias("filled_round")
+    ).checkpoint()
+    for round_no in range(1, max_rounds + 1):
+        known = state.where(F.col("value").isNotNull()).select("user_pin", "attribute", "value")
+        tallies = (
+            links.join(known, "user_pin")
+            .groupBy("device_id", "attribute", "value")
+            .agg(F.count("*").alias("n"))
+        )
+        missing = state.where(F.col("value").isNull()).select("user_pin", "attribute")
+        votes = (
+            links.join(missing, "user_pin")
+            .join(tallies, ["device_id", "attribute"])
+            .groupBy("user_pin", "attribute", "value")
+            .agg(F.sum("n").alias("n"))
+        )
+        best = votes.groupBy("user_pin", "attribute").agg(
+            F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("_best")
+        ).select("user_pin", "attribute", F.col("_best.v").alias("fill"))
+        updated = (
+            state.join(best, ["user_pin", "attribute"], "left")
+            .select(
+                "user_pin",
+                "attribute",
+                F.coalesce("value", "fill").alias("value"),
+                F.when(F.col("value").isNull() & F.col("fill").isNotNull(), F.lit(round_no))
+                .otherwise(F.col("filled_round"))
+                .alias("filled_round"),
+            )
+            .checkpoint()
+        )
+        state = updated
+        if updated.where(F.col("filled_round") == round_no).isEmpty():
+            break
+    return state

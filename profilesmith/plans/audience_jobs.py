@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profilesmith.config import ATTRIBUTES, HISTOGRAM_COLUMNS, SPEND_ATTRIBUTE
+from profilesmith.functions.attributes import first_value
 from profilesmith.functions.dates import day_range, shift_day
 from profilesmith.operators import audience as aud
 from profilesmith.operators import identity as ident
@@ -554,3 +555,24 @@ def sampled_audience_profile(
         F.col("count").alias("sampled"),
         (F.col("count") / F.sum("count").over(per_attribute)).alias("share_est"),
     )
+
+
+def household_attribute_propagation(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Day-D first attribute values with gaps filled from accounts sharing a device.
+
+    One row per (user, attribute) of the day's profiled accounts; filled values
+    carry the round in which they were found.
+    """
+    day = resolve_as_of(spark, root, as_of)
+    _, du, up = audience_inputs(spark, root)
+    edges = du.where(
+        (F.col("dt") == day) & F.col("device_id").isNotNull() & F.col("pin").isNotNull() & (F.col("pin") != "")
+    ).select("device_id", "pin")
+    firsts = (
+        up.where((F.col("dt") == day) & F.col("user_pin").isNotNull() & (F.col("user_pin") != ""))
+        .select("user_pin", *[first_value(a).alias(a) for a in ATTRIBUTES])
+        .unpivot(["user_pin"], list(ATTRIBUTES), "attribute", "value")
+        .groupBy("user_pin", "attribute")
+        .agg(F.min("value").alias("value"))
+    )
+    return ident.propagate_attributes(edges, firsts)
