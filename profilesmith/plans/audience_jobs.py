@@ -19,6 +19,7 @@ from profilesmith.operators import identity as ident
 from profilesmith.operators import sketches as sk
 from profilesmith.operators import snapshots as snap
 from profilesmith.plans.context import audience_inputs, require_day, resolve_as_of, table_location
+from profilesmith.sources.tables import earliest_common_day
 from profilesmith.plans.sql import paths_sql
 from profilesmith.session import workspace_path
 from profilesmith.sinks.tables import (
@@ -53,6 +54,13 @@ def _profile_sql() -> str:
 # Daily audience profile: one histogram per attribute, computed attribute by attribute and joined.
 AUDIENCE_PROFILE_SQL = _profile_sql()
 
+# Profile rows as tab-joined text lines, a NULL field written empty.
+TEXT_EXPORT_SQL = (
+    "SELECT concat_ws(chr(9), coalesce(bpin, ''), "
+    + ", ".join(f"coalesce({c}, '')" for c, _ in HISTOGRAM_COLUMNS)
+    + f") AS line FROM ({AUDIENCE_PROFILE_SQL})"
+)
+
 # Age histogram per entity.
 AGE_MIX_SQL = f"WITH paths AS ({PATHS_SQL})\n{_histogram_sql('age', 'age_count_map')}"
 
@@ -252,7 +260,7 @@ def shared_device_report(spark: SparkSession, root: str, as_of: str | None = Non
 def audience_profile_backfill(
     spark: SparkSession,
     root: str,
-    first: str = "2025-12-29",
+    first: str | None = None,
     last: str | None = None,
     table: str = "audience_profile_backfill",
     location: str | None = None,
@@ -260,14 +268,18 @@ def audience_profile_backfill(
 ) -> DataFrame:
     """Rebuild partitions ``first .. last`` one day at a time; return their rows with ``dt``.
 
+    ``last`` defaults to D and ``first`` to the oldest day all three inputs hold.
+
     Each day is an ordinary daily run whose partition is replaced. With
     ``resume`` a restart skips days already registered, which are complete
     because a partition is registered only when its write commits. A day
     without join paths gets no partition.
     """
     end = resolve_as_of(spark, root, last)
-    days = day_range(first, end)
     ed, du, up = audience_inputs(spark, root)
+    if first is None:
+        first = earliest_common_day(ed, du, up) or end
+    days = day_range(first, end)
     profiles = {day: aud.daily_audience_profile(ed, du, up, day) for day in days}
     ensure_partitioned_table(
         spark, table, profiles[days[0]].schema, location=location or table_location(spark, table)

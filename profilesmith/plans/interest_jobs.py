@@ -23,7 +23,7 @@ from profilesmith.operators import interest as itr
 from profilesmith.operators import sketches as sk
 from profilesmith.operators import tags
 from profilesmith.plans.context import resolve_as_of, table_location
-from profilesmith.plans.sql import kept_lines_sql, valid_tokens_sql
+from profilesmith.plans.sql import TOKEN_RE, kept_lines_sql, tokens_sql, valid_tokens_sql
 from profilesmith.sinks.tables import (
     ensure_partitioned_table,
     expire_partition,
@@ -594,7 +594,7 @@ def interest_profile_diff(spark: SparkSession, root: str, as_of: str | None = No
 def interest_profile_backfill(
     spark: SparkSession,
     root: str,
-    first: str = "2025-12-25",
+    first: str | None = None,
     last: str | None = None,
     table: str = "interest_profile_backfill",
     location: str | None = None,
@@ -603,12 +603,15 @@ def interest_profile_backfill(
 ) -> DataFrame:
     """Rebuild profile partitions ``first .. last`` one day at a time, with retention after each.
 
+    ``last`` defaults to D and ``first`` to the oldest day retention keeps
+    (``last - retention_days + 1``).
+
     With ``resume`` a restart skips days already registered. Returns the rows
     of the rebuilt days with ``dt``, read from the table before retention of
     later days removed any of them.
     """
     end = resolve_as_of(spark, root, last)
-    days = day_range(first, end)
+    days = day_range(first or shift_day(end, 1 - retention_days), end)
     lines = _lines(spark, root)
     target = location or table_location(spark, table)
     schema = itr.daily_interest_profile(lines, days[0]).schema
@@ -750,3 +753,83 @@ def repair_profile_table(spark: SparkSession, table: str) -> DataFrame:
     """Register every ``dt=`` folder under the table's location; return ``dt, rows`` per partition."""
     recover_partitions(spark, table)
     return partition_row_counts(spark, table)
+
+
+# Ranked merged tags per user and dimension over all days.
+MERGED_TAGS_SQL = (
+    f"WITH {_ALL_KEPT},\n"
+    "users AS (SELECT DISTINCT user_pin FROM kept),\n"
+    "dims AS (SELECT unnest(['brand_id', 'cid1', 'cid2', 'cid3', 'blc', 'product', 'search_word']) AS dim),\n"
+    f"s AS (SELECT user_pin, dim, tag, CAST(sum(weight) AS BIGINT) AS w FROM ({valid_tokens_sql('kept', 'dt, user_pin')}) "
+    "GROUP BY user_pin, dim, tag),\n"
+    "l AS (SELECT user_pin, dim, list(tag || ';' || CAST(w AS VARCHAR) ORDER BY w DESC, tag) AS tags FROM s GROUP BY user_pin, dim)\n"
+    "SELECT u.user_pin, d.dim, coalesce(l.tags, CAST([] AS VARCHAR[])) AS tags FROM users u CROSS JOIN dims d "
+    "LEFT JOIN l ON l.user_pin = u.user_pin AND l.dim = d.dim"
+)
+
+# Every non-empty token of kept lines with its parse.
+TOKEN_AUDIT_SQL = (
+    f"WITH {_ALL_KEPT}\n"
+    f"SELECT dt, user_pin, dim, token, regexp_matches(token, '{TOKEN_RE}') AS valid, "
+    f"CASE WHEN regexp_matches(token, '{TOKEN_RE}') THEN regexp_extract(token, '{TOKEN_RE}', 1) END AS tag, "
+    f"CASE WHEN regexp_matches(token, '{TOKEN_RE}') THEN CAST(regexp_extract(token, '{TOKEN_RE}', 2) AS BIGINT) END AS weight "
+    f"FROM ({tokens_sql('kept', 'dt, user_pin')}) WHERE token <> ''"
+)
+
+# Parsed nine-field lines.
+LOG_PARSE_SQL = (
+    f"WITH {_ALL_KEPT} SELECT dt, file_name, device_id, user_pin, brand_id, cid1, cid2, cid3, blc, product, "
+    "search_word FROM kept"
+)
+
+# Raw field values per user over the 31-day window.
+RAW_HISTORY_SQL = (
+    f"WITH kept AS ({kept_lines_sql(_window_sql(30))})\n"
+    "SELECT user_pin, count(*) AS lines, "
+    + ", ".join(f"list_sort(list({d})) AS {d}" for d in ("brand_id", "cid1", "cid2", "cid3", "blc", "product", "search_word"))
+    + " FROM kept GROUP BY user_pin"
+)
+
+
+def _named_profile_sql() -> str:
+    label = {d: f"{d}_interest_tag" for d in PROFILE_DIMENSIONS}
+    label["brand_id"] = "brand_interest_tag"
+    label["search_word"] = "search_word_tag"
+    cols = ", ".join(
+        f"{itr.profile_column(h, d)} AS {h}_{label[d]}" for h, _ in HORIZONS for d in PROFILE_DIMENSIONS
+    )
+    return f"SELECT user_pin, {cols} FROM ({INTEREST_PROFILE_SQL})"
+
+
+# Daily profile with descriptive names.
+NAMED_PROFILE_SQL = _named_profile_sql()
+
+# Users whose top short-horizon tag differs from their top long-horizon tag.
+INTEREST_DRIFT_SQL = (
+    f"WITH {_LONG_KEPT}, tok AS ({valid_tokens_sql('kept', 'dt, user_pin')}),\n"
+    "l AS (SELECT user_pin, dim, tag, CAST(sum(weight) AS BIGINT) AS w FROM tok GROUP BY ALL),\n"
+    "s AS (SELECT user_pin, dim, tag, CAST(sum(weight) AS BIGINT) AS w FROM tok "
+    "WHERE dt >= CAST(DATE '$as_of' - 30 AS VARCHAR) GROUP BY ALL),\n"
+    "lt AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_pin, dim ORDER BY w DESC, tag) AS rn FROM l) WHERE rn = 1),\n"
+    "st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_pin, dim ORDER BY w DESC, tag) AS rn FROM s) WHERE rn = 1)\n"
+    "SELECT st.user_pin, st.dim, st.tag AS top_short, st.w AS short_weight, lt.tag AS top_long, lt.w AS long_weight "
+    "FROM st JOIN lt USING (user_pin, dim) WHERE st.tag <> lt.tag"
+)
+
+
+def _diff_sql() -> str:
+    now = INTEREST_PROFILE_SQL
+    before = INTEREST_PROFILE_SQL.replace("$as_of", "$prev")
+    changed = " + ".join(f"CAST(a.{c} <> b.{c} AS INTEGER)" for c in PROFILE_COLUMNS)
+    return (
+        f"WITH a AS ({now}), b AS ({before}),\n"
+        "d AS (SELECT coalesce(a.user_pin, b.user_pin) AS user_pin, "
+        "CASE WHEN b.user_pin IS NULL THEN 'added' WHEN a.user_pin IS NULL THEN 'removed' ELSE 'changed' END AS status, "
+        f"CASE WHEN a.user_pin IS NOT NULL AND b.user_pin IS NOT NULL THEN CAST({changed} AS INTEGER) END AS changed_columns "
+        "FROM a FULL OUTER JOIN b ON a.user_pin = b.user_pin)\n"
+        "SELECT * FROM d WHERE status <> 'changed' OR changed_columns > 0"
+    )
+
+
+# Users added, removed or changed between the profiles of $prev and $as_of.
+PROFILE_DIFF_SQL = _diff_sql()

@@ -31,19 +31,29 @@ def snapshot(df: DataFrame, as_of: str, dt: str = "dt") -> DataFrame:
     return df.where(F.col(dt) == F.lit(as_of))
 
 
+def _common_days(frames, dt: str) -> DataFrame | None:
+    days = None
+    for df in frames:
+        d = df.select(dt).where(F.col(dt).isNotNull()).distinct()
+        days = d if days is None else days.join(d, dt)
+    return days
+
+
+def earliest_common_day(*frames: DataFrame, dt: str = "dt") -> str | None:
+    """The earliest ``dt`` present in every frame, or None."""
+    days = _common_days(frames, dt)
+    row = days.agg(F.min(dt).alias("d")).first() if days is not None else None
+    return row["d"] if row else None
+
+
 def latest_common_day(*frames: DataFrame, dt: str = "dt") -> str | None:
     """The latest ``dt`` present in every frame, or None.
 
     Each frame contributes its distinct days only, so this reads the ``dt``
     column (or the partition listing) and ships a few hundred strings at most.
     """
-    days = None
-    for df in frames:
-        d = df.select(dt).where(F.col(dt).isNotNull()).distinct()
-        days = d if days is None else days.join(d, dt)
-    if days is None:
-        return None
-    row = days.agg(F.max(dt).alias("d")).first()
+    days = _common_days(frames, dt)
+    row = days.agg(F.max(dt).alias("d")).first() if days is not None else None
     return row["d"] if row else None
 
 

@@ -11,7 +11,7 @@ from profilesmith.plans import segment_jobs as S
 from profilesmith.plans.sql import render
 
 AS_OF = "2025-12-31"
-PARAMS = {"as_of": AS_OF, "k": 100, "n": 20}
+PARAMS = {"as_of": AS_OF, "k": 100, "n": 20, "prev": "2025-12-30"}
 PARAMS_BY_NAME = {"entity_audience_overlap": {"as_of": AS_OF, "k": 10}, "entity_interest_profile": {"as_of": AS_OF, "k": 20}}
 
 CASES = {
@@ -49,6 +49,15 @@ CASES = {
     "entity_interest_profile": (lambda s, r: S.entity_interest_profile(s, r, AS_OF), S.ENTITY_INTERESTS_SQL),
     "tag_segment_audience_profile": (lambda s, r: S.tag_segment_audience_profile(s, r, AS_OF), S.SEGMENT_PROFILE_SQL),
     "interest_day_coverage": (lambda s, r: I.interest_day_coverage(s, r, AS_OF), I.DAY_COVERAGE_SQL),
+    "merge_weighted_tags": (I.merge_weighted_tags, I.MERGED_TAGS_SQL),
+    "tag_token_audit": (lambda s, r: I.tag_token_audit(s, r, quarantine="t_token_quarantine"), I.TOKEN_AUDIT_SQL),
+    "interest_log_parse": (lambda s, r: I.interest_log_parse(s, r, table="t_parsed", quarantine="t_rejected"), I.LOG_PARSE_SQL),
+    "user_raw_history": (lambda s, r: I.user_raw_history(s, r, AS_OF), I.RAW_HISTORY_SQL),
+    "interest_profile_named": (lambda s, r: I.interest_profile_named(s, r, AS_OF), I.NAMED_PROFILE_SQL),
+    "interest_profile_dated_table": (lambda s, r: I.interest_profile_dated_table(s, r, AS_OF, prefix="t_dated_"), I.INTEREST_PROFILE_SQL),
+    "user_interest_drift": (lambda s, r: I.user_interest_drift(s, r, AS_OF), I.INTEREST_DRIFT_SQL),
+    "interest_profile_diff": (lambda s, r: I.interest_profile_diff(s, r, AS_OF), I.PROFILE_DIFF_SQL),
+    "audience_text_export": (lambda s, r: A.audience_text_export(s, r, AS_OF), A.TEXT_EXPORT_SQL),
     "brand_cooccurrence": (lambda s, r: I.brand_cooccurrence(s, r, AS_OF), I.BRAND_PAIRS_SQL),
     "interest_profile_incremental": (
         lambda s, r: I.interest_profile_incremental(
@@ -72,3 +81,22 @@ def test_matches_reference_sql(spark, name, folder):
     got = spark_rows(job(spark, root))
     expected = sql_rows(duck(root), render(sql, **PARAMS_BY_NAME.get(name, PARAMS)))
     assert got == expected, diff(got, expected)
+
+
+def _per_day(sql, days):
+    return "\nUNION ALL\n".join(f"SELECT '{d}' AS dt, * FROM ({render(sql, as_of=d)})" for d in days)
+
+
+@pytest.mark.parametrize(
+    "job,sql,days",
+    [
+        (lambda s, r: A.audience_profile_backfill(s, r, last=AS_OF, table="t_aud_backfill"), A.AUDIENCE_PROFILE_SQL,
+         ["2025-12-29", "2025-12-30", "2025-12-31"]),
+        (lambda s, r: I.interest_profile_backfill(s, r, last=AS_OF, table="t_int_backfill"), I.INTEREST_PROFILE_SQL,
+         [f"2025-12-{d}" for d in range(25, 32)]),
+    ],
+)
+def test_backfills_equal_daily_runs(spark, sf001, job, sql, days):
+    got = spark_rows(job(spark, sf001))
+    expected = sql_rows(duck(sf001), _per_day(sql, days))
+    assert got == expected, diff(got, expected)
