@@ -89,12 +89,12 @@ def audience_profile(
     """One row per non-NULL entity with a ``value:count`` string per attribute."""
     attrs = [a for _, a in columns]
     hist = attribute_histograms(value_counts(paths, attrs))
-    return hist.groupBy("bpin").agg(
-        *[
-            F.first(F.when(F.col("attribute") == a, F.col("histogram")), ignorenulls=True).alias(c)
-            for c, a in columns
-        ]
-    )
+    # One entry per attribute and entity; collect_list keeps this a hash aggregation.
+    gathered = hist.groupBy("bpin").agg(F.collect_list(F.struct("attribute", "histogram")).alias("_h"))
+    def pick(attr: str):
+        return F.get(F.filter("_h", lambda e: e["attribute"] == attr), 0)["histogram"]
+
+    return gathered.select("bpin", *[pick(a).alias(c) for c, a in columns])
 
 
 def daily_audience_profile(

@@ -69,19 +69,21 @@ def profile_from_sums(
     :func:`windowed_tag_sums`; marker rows carry a NULL tag.
     """
     ranked = rank_windows(sums, keys, names)
+    # At most one entry per dimension is gathered per key; collect_list keeps
+    # this a hash aggregation where first() over arrays would need a sort.
+    entries = F.collect_list(F.struct("dim", *[F.col(f"r_{h}") for h in names]))
     gathered = ranked.groupBy(*keys).agg(
-        *[F.max(f"seen_{h}").alias(f"seen_{h}") for h in names],
-        *[
-            F.first(F.when(F.col("dim") == d, F.col(f"r_{h}")), ignorenulls=True).alias(f"_{h}__{d}")
-            for h in names
-            for d in dims
-        ],
+        *[F.max(f"seen_{h}").alias(f"seen_{h}") for h in names], entries.alias("_dims")
     )
+
+    def pick(h: str, d: str):
+        return F.get(F.filter("_dims", lambda e: e["dim"] == d), 0)[f"r_{h}"]
+
     empty = F.array().cast("array<string>")
     cols = []
     for h in names:
         for d in dims:
-            arr = F.coalesce(F.col(f"_{h}__{d}"), empty)
+            arr = F.coalesce(pick(h, d), empty)
             if absent:
                 arr = F.when(F.col(f"seen_{h}"), arr).otherwise(F.array(F.lit(ABSENT_MARKER)))
             cols.append(arr.alias(name(h, d)))

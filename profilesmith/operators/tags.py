@@ -42,14 +42,16 @@ def token_rows(dims: Sequence[str] = DIMENSIONS, markers: bool = False) -> Colum
 def parse_tokens(tokens: DataFrame, token: str = "token") -> DataFrame:
     """Add ``valid``, ``tag`` and ``weight`` to rows holding a ``token``.
 
-    ``tag`` and ``weight`` are NULL for an invalid token. A valid weight always
-    has at least one digit, so an empty extraction means no match.
+    One regular-expression test decides validity; the parts of a valid token
+    are then cut at its first two colons, which is cheaper than extracting
+    regex groups. ``tag`` and ``weight`` are NULL for an invalid token.
     """
-    weight_text = F.regexp_extract(F.col(token), TOKEN_PATTERN, 2)
-    valid = F.coalesce(weight_text != "", F.lit(False))
+    tok = F.col(token)
+    valid = F.coalesce(tok.rlike(TOKEN_PATTERN), F.lit(False))
+    weight_text = F.substring_index(F.substring_index(tok, ":", 2), ":", -1)
     return (
         tokens.withColumn("valid", valid)
-        .withColumn("tag", F.when(F.col("valid"), F.regexp_extract(F.col(token), TOKEN_PATTERN, 1)))
+        .withColumn("tag", F.when(F.col("valid"), F.substring_index(tok, ":", 1)))
         .withColumn("weight", F.when(F.col("valid"), weight_text.try_cast("long")))
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from oracle import diff, duck, spark_rows, sql_rows
@@ -14,6 +16,10 @@ AS_OF = "2025-12-31"
 PARAMS = {"as_of": AS_OF, "k": 100, "n": 20, "prev": "2025-12-30"}
 PARAMS_BY_NAME = {"entity_audience_overlap": {"as_of": AS_OF, "k": 10}, "entity_interest_profile": {"as_of": AS_OF, "k": 20}}
 
+def _suffix(root: str) -> str:
+    return "".join(ch if ch.isalnum() else "_" for ch in os.path.basename(root))
+
+
 CASES = {
     "audience_profile_daily": (lambda s, r: A.audience_profile_daily(s, r, AS_OF, table="t_audience_profile"), A.AUDIENCE_PROFILE_SQL),
     "audience_stage_refresh": (lambda s, r: A.audience_stage_refresh(s, r, AS_OF, table="t_audience_stage"), A.AUDIENCE_STAGE_SQL),
@@ -60,8 +66,14 @@ CASES = {
     "audience_text_export": (lambda s, r: A.audience_text_export(s, r, AS_OF), A.TEXT_EXPORT_SQL),
     "brand_cooccurrence": (lambda s, r: I.brand_cooccurrence(s, r, AS_OF), I.BRAND_PAIRS_SQL),
     "interest_profile_incremental": (
+        # The stored state belongs to one log, so each folder gets its own tables.
         lambda s, r: I.interest_profile_incremental(
-            s, r, AS_OF, sums_table="t_state_sums", presence_table="t_state_presence", table="t_profile_incremental"
+            s,
+            r,
+            AS_OF,
+            sums_table=f"t_state_sums_{_suffix(r)}",
+            presence_table=f"t_state_presence_{_suffix(r)}",
+            table=f"t_profile_incremental_{_suffix(r)}",
         ),
         I.INTEREST_PROFILE_SQL,
     ),
