@@ -23,6 +23,7 @@ from profilesmith.operators import interest as itr
 from profilesmith.operators import sketches as sk
 from profilesmith.operators import tags
 from profilesmith.plans.context import resolve_as_of, table_location
+from profilesmith.session import shared_dir
 from profilesmith.plans.sql import TOKEN_RE, kept_lines_sql, tokens_sql, valid_tokens_sql
 from profilesmith.sinks.tables import (
     ensure_partitioned_table,
@@ -35,7 +36,10 @@ from profilesmith.sinks.tables import (
     registered_days,
     replace_table,
 )
+from profilesmith.functions.lines import line_fields
+from profilesmith.functions.tokens import TOKEN_PATTERN
 from profilesmith.sources.interest_log import kept_lines, parse_log_lines, read_log_lines
+from profilesmith.sources.tables import spread
 
 PROFILE_COLUMNS = [itr.profile_column(h, d) for h, _ in HORIZONS for d in PROFILE_DIMENSIONS]
 
@@ -357,38 +361,37 @@ def interest_log_parse(
 
 
 def interest_line_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Per log day: lines, usable and malformed lines, empty-user and repeated lines, token validity."""
-    lines = _lines(spark, root)
-    per_line = parse_log_lines(lines).select(
-        "dt", "file_name", "line", (F.col("field_count") == 9).alias("kept"), "fields"
-    )
-    kept = per_line.where("kept").select(
-        "dt", *[F.get("fields", i).alias(n) for i, n in enumerate(LINE_FIELDS)]
-    )
-    tok = tags.all_tokens(kept, ("dt",)).groupBy("dt").agg(
-        F.count_if("valid").alias("valid_tokens"), F.count_if(~F.col("valid")).alias("invalid_tokens")
-    )
-    # Repeats: rows minus distinct (file, line) pairs, counted per pair first.
-    pairs = lines.groupBy("dt", "file_name", "line").agg(F.count("*").alias("n"))
-    repeats = pairs.groupBy("dt").agg(F.sum(F.col("n") - 1).alias("repeated_lines"))
-    counts = per_line.groupBy("dt").agg(
-        F.count("*").alias("lines"),
-        F.count_if("kept").alias("kept_lines"),
-        F.count_if(F.col("kept") & (F.get("fields", 1) == "")).alias("empty_user_lines"),
+    """Per log day: lines, usable and malformed lines, empty-user and repeated lines, token validity.
+
+    Rows are first counted per distinct ``(dt, file_name, line)``, so each
+    distinct line is split and its tokens checked once, and repeats fall out
+    of the same aggregation.
+    """
+    pairs = spread(_lines(spark, root).select("dt", "file_name", "line")).groupBy("dt", "file_name", "line").agg(
+        F.count("*").alias("n")
+    )
+    fields = line_fields("line")
+    kept = F.size("_f") == len(LINE_FIELDS)
+    pieces = F.flatten(F.transform(F.slice("_f", 3, len(LINE_FIELDS) - 2), lambda d: F.split(d, ",")))
+    non_empty = F.filter(pieces, lambda t: t != "")
+    valid = F.size(F.filter(non_empty, lambda t: t.rlike(TOKEN_PATTERN)))
+    per_line = pairs.select("dt", "n", fields.alias("_f")).select(
+        "dt",
+        "n",
+        kept.alias("kept"),
+        (kept & (F.get("_f", 1) == "")).alias("empty_user"),
+        F.when(kept, valid).otherwise(0).alias("valid"),
+        F.when(kept, F.size(non_empty) - valid).otherwise(0).alias("invalid"),
     )
-    return (
-        counts.join(repeats, "dt", "left")
-        .join(tok, "dt", "left")
-        .select(
-            "dt",
-            "lines",
-            "kept_lines",
-            (F.col("lines") - F.col("kept_lines")).alias("bad_field_count"),
-            "empty_user_lines",
-            F.coalesce("repeated_lines", F.lit(0)).cast("bigint").alias("repeated_lines"),
-            F.coalesce("valid_tokens", F.lit(0)).cast("bigint").alias("valid_tokens"),
-            F.coalesce("invalid_tokens", F.lit(0)).cast("bigint").alias("invalid_tokens"),
-        )
+    n = F.col("n")
+    return per_line.groupBy("dt").agg(
+        F.sum(n).alias("lines"),
+        F.sum(F.when(F.col("kept"), n).otherwise(0)).alias("kept_lines"),
+        F.sum(F.when(~F.col("kept"), n).otherwise(0)).alias("bad_field_count"),
+        F.sum(F.when(F.col("empty_user"), n).otherwise(0)).alias("empty_user_lines"),
+        F.sum(n - 1).alias("repeated_lines"),
+        F.sum(F.col("valid") * n).cast("bigint").alias("valid_tokens"),
+        F.sum(F.col("invalid") * n).cast("bigint").alias("invalid_tokens"),
     )
 
 
@@ -604,29 +607,34 @@ def interest_profile_backfill(
     """Rebuild profile partitions ``first .. last`` one day at a time, with retention after each.
 
     ``last`` defaults to D and ``first`` to the oldest day retention keeps
-    (``last - retention_days + 1``).
-
+    (``last - retention_days + 1``). The log is read once: per-day tag sums and
+    presence for every day any rebuilt profile needs are checkpointed to the
+    shared folder, and each day's profile is summed from that compact state.
     With ``resume`` a restart skips days already registered. Returns the rows
-    of the rebuilt days with ``dt``, read from the table before retention of
-    later days removed any of them.
+    of the rebuilt days with ``dt``.
     """
     end = resolve_as_of(spark, root, last)
     days = day_range(first or shift_day(end, 1 - retention_days), end)
-    lines = _lines(spark, root)
+    shared_dir(spark)
+    kept = kept_lines(_lines(spark, root).where(F.col("dt").between(shift_day(days[0], -LONGEST_LOOKBACK), end)))
+    sums = tags.tag_sums(kept, ("dt", "user_pin")).checkpoint()
+    presence = kept.select("user_pin", "dt").distinct().checkpoint()
     target = location or table_location(spark, table)
-    schema = itr.daily_interest_profile(lines, days[0]).schema
-    ensure_partitioned_table(spark, table, schema, location=target)
+    ensure_partitioned_table(
+        spark, table, itr.profile_from_daily_state(sums, presence, days[0]).schema, location=target
+    )
     done = set(registered_days(spark, table)) if resume else set()
     for day in days:
         if day not in done:
-            overwrite_partition(itr.daily_interest_profile(lines, day), table, day)
+            overwrite_partition(itr.profile_from_daily_state(sums, presence, day), table, day)
         expire_partition(spark, table, day, retention_days)
     spark.catalog.refreshTable(table)
-    # Retention only removes days older than the range's last week; read every
+    # Retention removes days older than the range's last week; read every
     # rebuilt day from its files so the result covers the whole range.
     out = spark.read.parquet(target).where(F.col("dt").cast("string").isin(days))
     return out.select(F.col("dt").cast("string").alias("dt"), "user_pin", *PROFILE_COLUMNS)
 
+
 # Brand pairs held by most users in the long horizon.
 BRAND_PAIRS_SQL = (
     f"WITH {_LONG_KEPT}, tok AS ({valid_tokens_sql('kept', 'dt, user_pin')}),\n"
