@@ -66,7 +66,8 @@ def profile_from_sums(
     """Wide profile from per (keys, dim, tag) window sums and presence markers.
 
     ``sums`` has ``w_<window>`` sums and ``seen_<window>`` flags as produced by
-    :func:`windowed_tag_sums`; marker rows carry a NULL tag.
+    :func:`windowed_tag_sums`; marker rows carry a NULL tag (and usually a NULL
+    dimension). A dimension without ranked tags comes out as ``[]``.
     """
     ranked = rank_windows(sums, keys, names)
     # At most one entry per dimension is gathered per key; collect_list keeps
@@ -90,40 +91,63 @@ def profile_from_sums(
     return gathered.select(*keys, *cols)
 
 
-def profile_from_daily_state(
-    daily_sums: DataFrame, presence: DataFrame, as_of: str, horizons: Sequence[tuple[str, int]] = HORIZONS
+def profiles_from_daily_state(
+    daily_sums: DataFrame,
+    presence: DataFrame,
+    days: Sequence[str],
+    horizons: Sequence[tuple[str, int]] = HORIZONS,
 ) -> DataFrame:
-    """The daily interest profile rebuilt from stored per-day state.
+    """Interest profiles of several processing days at once, from stored per-day state.
 
     ``daily_sums`` holds ``dt, user_pin, dim, tag, weight`` (valid tokens summed
     per day) and ``presence`` holds ``dt, user_pin`` for every user with a kept
-    line that day. Only the stored days of the longest horizon are read.
+    line that day. Each state row is sent to every processing day whose
+    longest horizon covers it, so all days are ranked in one job keyed by
+    ``(as_of, user_pin)``. Returns ``as_of`` followed by the profile columns.
     """
     longest = max(n for _, n in horizons)
-    preds = horizon_predicates(as_of, horizons)
-    sums = daily_sums.where(in_window(as_of, longest)).select(
+    first, last = min(days), max(days)
+    targets = F.array(*[F.lit(d) for d in sorted(days)])
+
+    def age(a: Column) -> Column:
+        return F.datediff(F.to_date(a), F.to_date(F.col("dt")))
+
+    def spread_days(df: DataFrame) -> DataFrame:
+        covering = F.filter(targets, lambda a: (age(a) >= 0) & (age(a) <= longest))
+        rows = df.where(F.col("dt").between(shift_day(first, -longest), last))
+        return rows.withColumn("as_of", F.explode(covering)).withColumn(
+            "_age", F.datediff(F.to_date("as_of"), F.to_date("dt"))
+        )
+
+    inside = [(h, F.col("_age") <= n) for h, n in horizons]
+    sums = spread_days(daily_sums).select(
+        "as_of",
         "user_pin",
         "dim",
         "tag",
-        *[F.when(p, F.col("weight")).alias(f"w_{h}") for h, p in preds],
-        *[F.lit(None).cast("boolean").alias(f"seen_{h}") for h, _ in preds],
+        *[F.when(p, F.col("weight")).alias(f"w_{h}") for h, p in inside],
+        *[F.lit(None).cast("boolean").alias(f"seen_{h}") for h, _ in inside],
     )
-    seen = presence.where(in_window(as_of, longest)).select(
-        "user_pin", *[p.alias(f"seen_{h}") for h, p in preds]
-    )
-    markers = seen.select(
+    markers = spread_days(presence).select(
+        "as_of",
         "user_pin",
-        F.explode(F.array(*[F.lit(d) for d in PROFILE_DIMENSIONS])).alias("dim"),
+        F.lit(None).cast("string").alias("dim"),
         F.lit(None).cast("string").alias("tag"),
-        *[F.lit(None).cast("bigint").alias(f"w_{h}") for h, _ in preds],
-        *[F.col(f"seen_{h}") for h, _ in preds],
+        *[F.lit(None).cast("bigint").alias(f"w_{h}") for h, _ in inside],
+        *[p.alias(f"seen_{h}") for h, p in inside],
     )
-    rows = sums.unionByName(markers)
-    per_tag = rows.groupBy("user_pin", "dim", "tag").agg(
-        *[F.sum(f"w_{h}").alias(f"w_{h}") for h, _ in preds],
-        *[F.max(f"seen_{h}").alias(f"seen_{h}") for h, _ in preds],
+    per_tag = sums.unionByName(markers).groupBy("as_of", "user_pin", "dim", "tag").agg(
+        *[F.sum(f"w_{h}").alias(f"w_{h}") for h, _ in inside],
+        *[F.max(f"seen_{h}").alias(f"seen_{h}") for h, _ in inside],
     )
-    return profile_from_sums(per_tag, ["user_pin"], [h for h, _ in horizons])
+    return profile_from_sums(per_tag, ["as_of", "user_pin"], [h for h, _ in horizons])
+
+
+def profile_from_daily_state(
+    daily_sums: DataFrame, presence: DataFrame, as_of: str, horizons: Sequence[tuple[str, int]] = HORIZONS
+) -> DataFrame:
+    """The daily interest profile of ``as_of`` rebuilt from stored per-day state."""
+    return profiles_from_daily_state(daily_sums, presence, [as_of], horizons).drop("as_of")
 
 
 def daily_interest_profile(lines: DataFrame, as_of: str, keys: Sequence[str] = ("user_pin",)) -> DataFrame:

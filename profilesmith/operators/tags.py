@@ -22,20 +22,23 @@ def _pieces(dim: str) -> Column:
     )
 
 
-def _marker(dim: str) -> Column:
-    return F.struct(F.lit(dim).alias("dim"), F.lit(None).cast("string").alias("token"))
+def _marker(dim: str | None) -> Column:
+    return F.struct(F.lit(dim).cast("string").alias("dim"), F.lit(None).cast("string").alias("token"))
 
 
-def token_rows(dims: Sequence[str] = DIMENSIONS, markers: bool = False) -> Column:
+def token_rows(
+    dims: Sequence[str] = DIMENSIONS, markers: bool = False, marker_dims: Sequence[str | None] = (None,)
+) -> Column:
     """Generator producing ``dim, token`` for every comma piece of every dimension.
 
-    With ``markers`` each line also yields one ``(dim, NULL)`` row per
-    dimension, which records that the line exists even when none of its
-    tokens is valid.
+    With ``markers`` each line also yields a ``(dim, NULL)`` row for each of
+    ``marker_dims``, which records that the line exists even when none of its
+    tokens is valid. One marker with a NULL dimension is enough for presence;
+    a marker per dimension makes every (key, dimension) group exist.
     """
     parts = [_pieces(d) for d in dims]
     if markers:
-        parts.append(F.array(*[_marker(d) for d in dims]))
+        parts.append(F.array(*[_marker(d) for d in marker_dims]))
     return F.inline(F.flatten(F.array(*parts)))
 
 
@@ -87,19 +90,20 @@ def windowed_tag_sums(
     windows: Sequence[tuple[str, Column | None]],
     dims: Sequence[str] = DIMENSIONS,
     markers: bool = True,
+    marker_dims: Sequence[str | None] = (None,),
 ) -> DataFrame:
     """Per keys, dim and tag: one summed weight per window, plus line presence.
 
     ``windows`` pairs an output name with a row predicate (None for every row).
     A window's sum is NULL when the tag has no valid token in it, because 0 is a
-    real sum. With ``markers`` every (keys, dim) group also gets a row with a
-    NULL tag whose ``seen_<window>`` flags say whether the keys have any line in
-    that window, valid tokens or not.
+    real sum. With ``markers`` each key also gets rows with a NULL tag (one per
+    ``marker_dims`` entry) whose ``seen_<window>`` flags say whether the key has
+    any line in that window, valid tokens or not.
     """
     rows = kept.select(
         *keys,
         *[(F.lit(True) if pred is None else pred).alias(f"_in_{name}") for name, pred in windows],
-        token_rows(dims, markers=markers),
+        token_rows(dims, markers=markers, marker_dims=marker_dims),
     )
     parsed = parse_tokens(rows).where(F.col("valid") | F.col("token").isNull())
     aggs = []
@@ -131,7 +135,7 @@ def merge_weighted_tags(kept: DataFrame, keys: Sequence[str] = ("user_pin",)) ->
     Every key with a line gets all seven dimensions; a dimension without a
     valid token gives ``[]``.
     """
-    sums = windowed_tag_sums(kept, keys, [("all", None)])
+    sums = windowed_tag_sums(kept, keys, [("all", None)], marker_dims=DIMENSIONS)
     return rank_windows(sums, keys, ["all"]).select(
         *keys, "dim", F.col("r_all").alias("tags")
     )

@@ -35,6 +35,7 @@ from profilesmith.sinks.tables import (
     recover_partitions,
     registered_days,
     replace_table,
+    table_exists,
 )
 from profilesmith.functions.lines import line_fields
 from profilesmith.functions.tokens import TOKEN_PATTERN
@@ -602,33 +603,38 @@ def interest_profile_backfill(
     table: str = "interest_profile_backfill",
     location: str | None = None,
     resume: bool = False,
-    retention_days: int = RETENTION_DAYS,
+    retention_days: int | None = RETENTION_DAYS,
 ) -> DataFrame:
-    """Rebuild profile partitions ``first .. last`` one day at a time, with retention after each.
+    """Rebuild the profile partitions of ``first .. last``, applying retention for each day.
 
     ``last`` defaults to D and ``first`` to the oldest day retention keeps
-    (``last - retention_days + 1``). The log is read once: per-day tag sums and
-    presence for every day any rebuilt profile needs are checkpointed to the
-    shared folder, and each day's profile is summed from that compact state.
-    With ``resume`` a restart skips days already registered. Returns the rows
-    of the rebuilt days with ``dt``.
+    (``last - retention_days + 1``); ``retention_days=None`` keeps every day.
+    The log is read once: per-day tag sums and presence for every day any
+    rebuilt profile needs are checkpointed to the shared folder, all days'
+    profiles are ranked in one job from that compact state, each day is
+    written as its own partition in one dynamic-partition write, and the
+    retention rule then runs for each day in order. With ``resume`` a restart
+    skips days already registered. Returns the rows of the rebuilt days with
+    ``dt``.
     """
     end = resolve_as_of(spark, root, last)
-    days = day_range(first or shift_day(end, 1 - retention_days), end)
+    days = day_range(first or shift_day(end, 1 - (retention_days or RETENTION_DAYS)), end)
     shared_dir(spark)
     kept = kept_lines(_lines(spark, root).where(F.col("dt").between(shift_day(days[0], -LONGEST_LOOKBACK), end)))
     sums = tags.tag_sums(kept, ("dt", "user_pin")).checkpoint()
     presence = kept.select("user_pin", "dt").distinct().checkpoint()
     target = location or table_location(spark, table)
-    ensure_partitioned_table(
-        spark, table, itr.profile_from_daily_state(sums, presence, days[0]).schema, location=target
-    )
-    done = set(registered_days(spark, table)) if resume else set()
-    for day in days:
-        if day not in done:
-            overwrite_partition(itr.profile_from_daily_state(sums, presence, day), table, day)
-        expire_partition(spark, table, day, retention_days)
-    spark.catalog.refreshTable(table)
+    done = set()
+    if resume and table_exists(spark, table):
+        done = set(registered_days(spark, table))
+    todo = [d for d in days if d not in done]
+    if todo:
+        profiles = itr.profiles_from_daily_state(sums, presence, todo).withColumnRenamed("as_of", "dt")
+        ensure_partitioned_table(spark, table, profiles.schema, location=target)
+        overwrite_days(profiles, table, todo)
+    if retention_days is not None and table_exists(spark, table):
+        for day in days:
+            expire_partition(spark, table, day, retention_days)
     # Retention removes days older than the range's last week; read every
     # rebuilt day from its files so the result covers the whole range.
     out = spark.read.parquet(target).where(F.col("dt").cast("string").isin(days))

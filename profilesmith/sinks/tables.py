@@ -134,6 +134,10 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.recoverPartitions(_table(table))
 
 
+def table_exists(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.tableExists(_table(table))
+
+
 def registered_days(spark: SparkSession, table: str) -> list[str]:
     """Registered ``dt`` values of ``table`` (catalog metadata only)."""
     rows = spark.sql(f"SHOW PARTITIONS {_table(table)}").collect()
