@@ -5,12 +5,15 @@ from profilesmith.sinks.tables import (
     drop_partition,
     ensure_partitioned_table,
     expire_partition,
+    overwrite_days,
     overwrite_partition,
     partition_row_counts,
     publish_partition,
     recover_partitions,
     registered_days,
     replace_table,
+    table_exists,
+    write_day_folder,
 )
 from profilesmith.sinks.text import export_text
 
@@ -20,10 +23,13 @@ __all__ = [
     "ensure_partitioned_table",
     "expire_partition",
     "export_text",
+    "overwrite_days",
     "overwrite_partition",
     "partition_row_counts",
     "publish_partition",
     "recover_partitions",
     "registered_days",
     "replace_table",
+    "table_exists",
+    "write_day_folder",
 ]

@@ -69,18 +69,24 @@ def ensure_partitioned_table(
     spark.sql(ddl)
 
 
-def overwrite_partition(df: DataFrame, table: str, day: str, rebalance: bool = True) -> None:
+def overwrite_partition(
+    df: DataFrame, table: str, day: str, rebalance: bool = True, files: int | None = None
+) -> None:
     """Replace partition ``dt = day`` of ``table`` with the rows of ``df``.
 
-    Columns are matched by name. ``rebalance`` lets adaptive execution pick
-    the number of output files instead of a fixed repartition count.
+    Columns are matched by name. ``files`` fixes the number of output files
+    with a repartition; otherwise ``rebalance`` lets adaptive execution size
+    the files.
     """
     spark = df.sparkSession
     parse_day(day)
     cols = [c for c in spark.table(_table(table)).columns if c != "dt"]
     view = f"_publish_{uuid.uuid4().hex}"
-    df.select(*cols).createOrReplaceTempView(view)
-    hint = "/*+ REBALANCE */ " if rebalance else ""
+    rows = df.select(*cols)
+    if files:
+        rows = rows.repartition(files)
+    rows.createOrReplaceTempView(view)
+    hint = "/*+ REBALANCE */ " if rebalance and not files else ""
     try:
         spark.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{day}') SELECT {hint}* FROM {view}"
@@ -104,6 +110,17 @@ def publish_partition(
     return spark.table(table).where(F.col("dt") == day).drop("dt")
 
 
+def write_day_folder(df: DataFrame, root: str, day: str, fmt: str = "orc", mode: str = "overwrite") -> str:
+    """Write ``df`` straight to ``root/dt=day`` in ``fmt``; returns the folder.
+
+    The folder is not registered anywhere: follow with :func:`add_partition`
+    or :func:`recover_partitions` and refresh the table before reading it.
+    """
+    folder = f"{root.rstrip('/')}/dt={parse_day(day).isoformat()}"
+    df.write.mode(mode).format(fmt).save(folder)
+    return folder
+
+
 def add_partition(spark: SparkSession, table: str, day: str, location: str | None = None) -> None:
     """Register partition ``day`` if absent."""
     parse_day(day)

@@ -33,7 +33,8 @@ def read_log_text(
     """Text lines of the day folders ``root/first`` .. ``root/last``.
 
     Returns ``dt, file_name, line``. Only the named folders are listed, which
-    is how a folder layout without ``dt=`` is pruned. ``missing="error"``
+    is how a folder layout without ``dt=`` is pruned. Lines end at ``\n``,
+    ``\r\n`` or ``\r``, as in Hadoop text input. ``missing="error"``
     fails on an absent day; ``missing="skip"`` reads the days that exist.
     """
     if missing not in ("error", "skip"):
