@@ -652,25 +652,43 @@ BRAND_PAIRS_SQL = (
 )
 
 
-def brand_cooccurrence(spark: SparkSession, root: str, as_of: str | None = None, k: int = 100) -> DataFrame:
+def _pair_counts(holders: DataFrame) -> DataFrame:
+    """Users per brand pair (a < b) from distinct (user, brand) rows, partially aggregated."""
+    x, y = holders.alias("x"), holders.alias("y")
+    return (
+        x.join(y, (F.col("x.user_pin") == F.col("y.user_pin")) & (F.col("x.brand") < F.col("y.brand")))
+        .groupBy(F.col("x.brand").alias("brand_a"), F.col("y.brand").alias("brand_b"))
+        .agg(F.count("*").alias("users"))
+    )
+
+
+def brand_cooccurrence(
+    spark: SparkSession, root: str, as_of: str | None = None, k: int = 100, seed_brands: int = 200
+) -> DataFrame:
     """The ``k`` brand pairs held by most (non-empty) users in the long horizon.
 
-    Pairs come from a self-join of distinct (user, brand) rows on the user,
-    counted with partial aggregation; only the top ``k`` are ranked globally.
+    Exact, with frequency pruning: a pair is held by at most as many users as
+    hold its rarer brand. The pairs among the ``seed_brands`` most widely held
+    brands give a lower bound on the k-th pair count; only brands held by at
+    least that many users can belong to a top pair, so the self-join on the
+    user runs over those brands only and a user's long tail of rare brands
+    never forms pairs.
     """
     day = resolve_as_of(spark, root, as_of)
     kept = _kept_long(spark, root, day, keep=()).where(F.col("user_pin") != "")
-    brands = (
+    holders = (
         tags.valid_tokens(kept, ("user_pin",), dims=("brand_id",))
         .select("user_pin", F.col("tag").alias("brand"))
         .distinct()
-    )
-    x, y = brands.alias("x"), brands.alias("y")
-    pairs = (
-        x.join(y, (F.col("x.user_pin") == F.col("y.user_pin")) & (F.col("x.brand") < F.col("y.brand")))
-        .groupBy(F.col("x.brand").alias("brand_a"), F.col("y.brand").alias("brand_b"))
-        .agg(F.count("*").alias("users"))
-    )
+        .checkpoint()
+    )
+    reach = holders.groupBy("brand").agg(F.count("*").alias("holders"))
+    seeds = reach.orderBy(F.desc("holders"), "brand").limit(max(seed_brands, 2)).select("brand")
+    seed_pairs = _pair_counts(holders.join(seeds, "brand", "left_semi"))
+    kth = seed_pairs.orderBy(F.desc("users")).limit(k).agg(F.count("*").alias("n"), F.min("users").alias("low")).first()
+    bound = kth["low"] if kth["n"] == k else 1
+    frequent = reach.where(F.col("holders") >= bound).select("brand")
+    pairs = _pair_counts(holders.join(frequent, "brand", "left_semi")).where(F.col("users") >= bound)
     order = [F.desc("users"), "brand_a", "brand_b"]
     top = pairs.orderBy(*order).limit(k)
     return top.select(

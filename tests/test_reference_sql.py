@@ -112,3 +112,10 @@ def test_backfills_equal_daily_runs(spark, sf001, job, sql, days):
     got = spark_rows(job(spark, sf001))
     expected = sql_rows(duck(sf001), _per_day(sql, days))
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("seeds", [2, 20])
+def test_brand_pairs_exact_with_small_seed_sets(spark, sf001, seeds):
+    got = spark_rows(I.brand_cooccurrence(spark, sf001, AS_OF, seed_brands=seeds))
+    expected = sql_rows(duck(sf001), render(I.BRAND_PAIRS_SQL, **PARAMS))
+    assert got == expected, diff(got, expected)
