@@ -45,6 +45,28 @@ def join_paths(
     return paths.select("bpin", *ids, *attrs)
 
 
+def join_paths_days(
+    entity_device: DataFrame,
+    device_user: DataFrame,
+    user_profile: DataFrame,
+    days: Sequence[str],
+    attrs: Sequence[str] = ATTRIBUTES,
+) -> DataFrame:
+    """Join paths of several days at once: ``dt, bpin`` and first values.
+
+    Each input is scanned once for all ``days`` and the day is part of both
+    join keys, so paths never cross days.
+    """
+    wanted = F.col("dt").isin(list(days))
+    links = entity_device.where(wanted).select("dt", "bpin", "device_id")
+    owners = device_user.where(wanted).select("dt", "device_id", F.col("pin").alias("user_pin"))
+    profiles = user_profile.where(wanted).select(
+        "dt", "user_pin", *[first_value(a).alias(a) for a in attrs]
+    )
+    paths = links.join(owners, ["dt", "device_id"]).join(profiles, ["dt", "user_pin"])
+    return paths.select("dt", "bpin", *attrs)
+
+
 def entity_paths(
     entity_device: DataFrame, device_user: DataFrame, user_profile: DataFrame, as_of: str
 ) -> DataFrame:
@@ -54,22 +76,26 @@ def entity_paths(
     )
 
 
-def attribute_values(paths: DataFrame, attrs: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """Unpivot paths of non-NULL entities to ``bpin, attribute, value`` (NULL values kept)."""
+def attribute_values(
+    paths: DataFrame, attrs: Sequence[str] = ATTRIBUTES, keys: Sequence[str] = ("bpin",)
+) -> DataFrame:
+    """Unpivot paths of non-NULL entities to ``keys, attribute, value`` (NULL values kept)."""
     return (
         paths.where(F.col("bpin").isNotNull())
-        .select("bpin", *attrs)
-        .unpivot(["bpin"], list(attrs), "attribute", "value")
+        .select(*keys, *attrs)
+        .unpivot(list(keys), list(attrs), "attribute", "value")
     )
 
 
-def value_counts(paths: DataFrame, attrs: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """Paths per ``bpin, attribute, value``; NULL is its own value."""
-    return attribute_values(paths, attrs).groupBy("bpin", "attribute", "value").count()
+def value_counts(
+    paths: DataFrame, attrs: Sequence[str] = ATTRIBUTES, keys: Sequence[str] = ("bpin",)
+) -> DataFrame:
+    """Paths per ``keys, attribute, value``; NULL is its own value."""
+    return attribute_values(paths, attrs, keys).groupBy(*keys, "attribute", "value").count()
 
 
-def attribute_histograms(counts: DataFrame) -> DataFrame:
-    """Per ``bpin, attribute``: entries sorted by value in code-point order, NULL first.
+def attribute_histograms(counts: DataFrame, keys: Sequence[str] = ("bpin",)) -> DataFrame:
+    """Per ``keys, attribute``: entries sorted by value in code-point order, NULL first.
 
     Returns both the typed entries and the rendered ``value:count`` string.
     Grouping by attribute as well as entity spreads a large entity over 16
@@ -77,24 +103,27 @@ def attribute_histograms(counts: DataFrame) -> DataFrame:
     """
     entries = F.sort_array(F.collect_list(F.struct("value", "count")))
     return (
-        counts.groupBy("bpin", "attribute")
+        counts.groupBy(*keys, "attribute")
         .agg(entries.alias("entries"))
         .withColumn("histogram", render_histogram("entries"))
     )
 
 
 def audience_profile(
-    paths: DataFrame, columns: Sequence[tuple[str, str]] = HISTOGRAM_COLUMNS
+    paths: DataFrame,
+    columns: Sequence[tuple[str, str]] = HISTOGRAM_COLUMNS,
+    keys: Sequence[str] = ("bpin",),
 ) -> DataFrame:
-    """One row per non-NULL entity with a ``value:count`` string per attribute."""
+    """One row per non-NULL entity (per ``keys``) with a ``value:count`` string per attribute."""
     attrs = [a for _, a in columns]
-    hist = attribute_histograms(value_counts(paths, attrs))
+    hist = attribute_histograms(value_counts(paths, attrs, keys), keys)
     # One entry per attribute and entity; collect_list keeps this a hash aggregation.
-    gathered = hist.groupBy("bpin").agg(F.collect_list(F.struct("attribute", "histogram")).alias("_h"))
+    gathered = hist.groupBy(*keys).agg(F.collect_list(F.struct("attribute", "histogram")).alias("_h"))
+
     def pick(attr: str):
         return F.get(F.filter("_h", lambda e: e["attribute"] == attr), 0)["histogram"]
 
-    return gathered.select("bpin", *[pick(a).alias(c) for c, a in columns])
+    return gathered.select(*keys, *[pick(a).alias(c) for c, a in columns])
 
 
 def daily_audience_profile(

@@ -24,10 +24,11 @@ from profilesmith.plans.sql import paths_sql
 from profilesmith.session import workspace_path
 from profilesmith.sinks.tables import (
     ensure_partitioned_table,
-    overwrite_partition,
+    overwrite_days,
     publish_partition,
     registered_days,
     replace_table,
+    table_exists,
 )
 from profilesmith.sinks.text import export_text
 
@@ -266,47 +267,45 @@ def audience_profile_backfill(
     location: str | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Rebuild partitions ``first .. last`` one day at a time; return their rows with ``dt``.
-
-    ``last`` defaults to D and ``first`` to the oldest day all three inputs hold.
-
-    Each day is an ordinary daily run whose partition is replaced. With
-    ``resume`` a restart skips days already registered, which are complete
-    because a partition is registered only when its write commits. A day
-    without join paths gets no partition.
+    """Rebuild the audience partitions of ``first .. last``; return their rows with ``dt``.
+
+    ``last`` defaults to D and ``first`` to the oldest day all three inputs
+    hold. All days are joined and counted in one job with the day in every
+    key, and each day is written as its own partition in one write; a day
+    without join paths ends up with no rows. With ``resume`` a restart skips
+    days already registered, which are complete because a partition is
+    registered only when its write commits.
     """
     end = resolve_as_of(spark, root, last)
     ed, du, up = audience_inputs(spark, root)
     if first is None:
         first = earliest_common_day(ed, du, up) or end
     days = day_range(first, end)
-    profiles = {day: aud.daily_audience_profile(ed, du, up, day) for day in days}
-    ensure_partitioned_table(
-        spark, table, profiles[days[0]].schema, location=location or table_location(spark, table)
-    )
-    done = set(registered_days(spark, table)) if resume else set()
-    for day in days:
-        if day not in done:
-            # An empty result still replaces the day, leaving it without rows.
-            overwrite_partition(profiles[day], table, day)
-    spark.catalog.refreshTable(table)
+    target = location or table_location(spark, table)
+    done = set()
+    if resume and table_exists(spark, table):
+        done = set(registered_days(spark, table))
+    todo = [d for d in days if d not in done]
+    profiles = aud.audience_profile(aud.join_paths_days(ed, du, up, todo or days), keys=("dt", "bpin"))
+    ensure_partitioned_table(spark, table, profiles.schema, location=target)
+    if todo:
+        overwrite_days(profiles, table, todo)
     out = spark.table(table).where(F.col("dt").isin(days))
     return out.select("dt", *[c for c in out.columns if c != "dt"])
 
 
 def audience_profile_day_change(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """Per entity, attribute and value: path counts on D and D - 1 and their difference."""
+    """Per entity, attribute and value: path counts on D and D - 1 and their difference.
+
+    Both days are joined in one pass with the day in the join keys.
+    """
     day = resolve_as_of(spark, root, as_of)
     prev = shift_day(day, -1)
-    now = aud.value_counts(_paths(spark, root, day)).select(
-        "bpin", "attribute", "value", F.col("count").alias("count_d"), F.lit(0).cast("bigint").alias("count_prev")
-    )
-    before = aud.value_counts(_paths(spark, root, prev)).select(
-        "bpin", "attribute", "value", F.lit(0).cast("bigint").alias("count_d"), F.col("count").alias("count_prev")
-    )
-    # A union then grouping keeps NULL values as ordinary keys, which an outer join would not.
-    both = now.unionByName(before).groupBy("bpin", "attribute", "value").agg(
-        F.sum("count_d").alias("count_d"), F.sum("count_prev").alias("count_prev")
+    ed, du, up = audience_inputs(spark, root)
+    counts = aud.value_counts(aud.join_paths_days(ed, du, up, [prev, day]), keys=("dt", "bpin"))
+    both = counts.groupBy("bpin", "attribute", "value").agg(
+        F.sum(F.when(F.col("dt") == day, F.col("count")).otherwise(0)).alias("count_d"),
+        F.sum(F.when(F.col("dt") == prev, F.col("count")).otherwise(0)).alias("count_prev"),
     )
     return both.withColumn("delta", F.col("count_d") - F.col("count_prev"))
 
