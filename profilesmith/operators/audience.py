@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilesmith.config import ATTRIBUTES, HISTOGRAM_COLUMNS
@@ -133,18 +133,25 @@ def daily_audience_profile(
     return audience_profile(join_paths(entity_device, device_user, user_profile, as_of))
 
 
+def with_shares(counts: DataFrame, count: str = "count", share: str = "share") -> DataFrame:
+    """Add each value's share of its ``(bpin, attribute)`` total.
+
+    The totals are a partially aggregated sum joined back on its keys, so a
+    large entity's values are never gathered into one task.
+    """
+    totals = counts.groupBy("bpin", "attribute").agg(F.sum(count).alias("_total"))
+    return counts.join(totals, ["bpin", "attribute"]).withColumn(
+        share, F.col(count) / F.col("_total")
+    ).drop("_total")
+
+
 def histogram_long(paths: DataFrame) -> DataFrame:
-    """Typed profile: per entity, attribute and value, the path count and its share."""
-    # Counts of one attribute add up to the entity's paths, so the share needs
-    # no second pass over the paths: a window over (bpin, attribute) suffices.
-    per_attribute = Window.partitionBy("bpin", "attribute")
-    return value_counts(paths).select(
-        "bpin",
-        "attribute",
-        "value",
-        "count",
-        (F.col("count") / F.sum("count").over(per_attribute)).alias("share"),
-    )
+    """Typed profile: per entity, attribute and value, the path count and its share.
+
+    Counts of one attribute add up to the entity's paths, so the share needs
+    no second pass over the paths.
+    """
+    return with_shares(value_counts(paths)).select("bpin", "attribute", "value", "count", "share")
 
 
 def entities(paths: DataFrame) -> DataFrame:

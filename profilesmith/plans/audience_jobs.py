@@ -8,7 +8,7 @@ read back through the catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilesmith.config import ATTRIBUTES, HISTOGRAM_COLUMNS, SPEND_ATTRIBUTE
@@ -18,6 +18,7 @@ from profilesmith.operators import audience as aud
 from profilesmith.operators import identity as ident
 from profilesmith.operators import sketches as sk
 from profilesmith.operators import snapshots as snap
+from profilesmith.operators.ranking import top_k_per_group
 from profilesmith.plans.context import audience_inputs, require_day, resolve_as_of, table_location
 from profilesmith.sources.tables import earliest_common_day
 from profilesmith.plans.sql import paths_sql
@@ -485,8 +486,7 @@ def entity_audience_overlap(spark: SparkSession, root: str, as_of: str | None =
         .groupBy(F.col("a.bpin").alias("bpin"), F.col("b.bpin").alias("partner"))
         .agg(F.count("*").alias("shared"))
     )
-    rank = F.row_number().over(Window.partitionBy("bpin").orderBy(F.desc("shared"), "partner"))
-    top = shared.withColumn("rank", rank).where(F.col("rank") <= k)
+    top = top_k_per_group(shared, ["bpin"], [F.desc("shared"), F.col("partner")], k, spread_by=["partner"])
     return (
         top.join(sizes, "bpin")
         .join(sizes.withColumnsRenamed({"bpin": "partner", "n": "n_partner"}), "partner")
@@ -558,13 +558,9 @@ def sampled_audience_profile(
     """Attribute shares per entity estimated from a random sample of the day's paths."""
     day = resolve_as_of(spark, root, as_of)
     sample = _paths(spark, root, day).where(F.col("bpin").isNotNull()).sample(fraction=rate, seed=seed)
-    per_attribute = Window.partitionBy("bpin", "attribute")
-    return aud.value_counts(sample).select(
-        "bpin",
-        "attribute",
-        "value",
-        F.col("count").alias("sampled"),
-        (F.col("count") / F.sum("count").over(per_attribute)).alias("share_est"),
+    counts = aud.value_counts(sample).withColumnRenamed("count", "sampled")
+    return aud.with_shares(counts, count="sampled", share="share_est").select(
+        "bpin", "attribute", "value", "sampled", "share_est"
     )
 
 

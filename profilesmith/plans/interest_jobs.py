@@ -20,6 +20,7 @@ from profilesmith.config import (
 )
 from profilesmith.functions.dates import compact_day, day_range, in_window, shift_day
 from profilesmith.operators import interest as itr
+from profilesmith.operators.ranking import top_k_per_group
 from profilesmith.operators import sketches as sk
 from profilesmith.operators import tags
 from profilesmith.plans.context import resolve_as_of, table_location
@@ -451,10 +452,8 @@ def top_tags_per_dimension(spark: SparkSession, root: str, as_of: str | None = N
     per_tag = valid.groupBy("dim", "tag").agg(
         F.sum("weight").alias("weight"), F.countDistinct("user_pin").alias("users")
     )
-    rank = F.row_number().over(Window.partitionBy("dim").orderBy(F.desc("weight"), "tag"))
-    return per_tag.withColumn("rank", rank).where(F.col("rank") <= k).select(
-        "dim", "rank", "tag", "weight", "users"
-    )
+    top = top_k_per_group(per_tag, ["dim"], [F.desc("weight"), F.col("tag")], k, spread_by=["tag"])
+    return top.select("dim", "rank", "tag", "weight", "users")
 
 
 def interest_user_reach(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
