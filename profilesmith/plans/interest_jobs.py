@@ -30,7 +30,6 @@ from profilesmith.sinks.tables import (
     ensure_partitioned_table,
     expire_partition,
     overwrite_days,
-    overwrite_partition,
     partition_row_counts,
     publish_partition,
     recover_partitions,
