@@ -18,11 +18,11 @@ from profilesmith.operators import audience as aud
 from profilesmith.operators import identity as ident
 from profilesmith.operators import sketches as sk
 from profilesmith.operators import snapshots as snap
-from profilesmith.operators.ranking import top_k_per_group
+from profilesmith.operators.overlap import top_partners
 from profilesmith.plans.context import audience_inputs, require_day, resolve_as_of, table_location
 from profilesmith.sources.tables import earliest_common_day
 from profilesmith.plans.sql import paths_sql
-from profilesmith.session import workspace_path
+from profilesmith.session import shared_dir, workspace_path
 from profilesmith.sinks.tables import (
     ensure_partitioned_table,
     overwrite_days,
@@ -469,35 +469,24 @@ def identity_components(spark: SparkSession, root: str, as_of: str | None = None
     return ident.component_nodes(edges)
 
 
-def entity_audience_overlap(spark: SparkSession, root: str, as_of: str | None = None, k: int = 10) -> DataFrame:
+def entity_audience_overlap(
+    spark: SparkSession, root: str, as_of: str | None = None, k: int = 10, heavy_threshold: int = 1000
+) -> DataFrame:
     """Per entity, the ``k`` entities sharing most of its distinct users, with Jaccard similarity.
 
-    Exact: shared counts come from a self-join of the distinct (entity, user)
-    pairs on the user, partially aggregated per entity pair. The work grows
-    with the sum over users of their entity count squared.
+    Exact. Users linked to more than ``heavy_threshold`` entities never enter
+    the pair-forming self-join; their contribution is added from per-entity
+    signatures (see :mod:`profilesmith.operators.overlap`).
     """
     day = resolve_as_of(spark, root, as_of)
-    members = _paths(spark, root, day, attrs=(), keep_ids=True).where(F.col("bpin").isNotNull())
-    members = members.select("bpin", "user_pin").distinct()
-    sizes = members.groupBy("bpin").agg(F.count("*").alias("n"))
-    a, b = members.alias("a"), members.alias("b")
-    shared = (
-        a.join(b, (F.col("a.user_pin") == F.col("b.user_pin")) & (F.col("a.bpin") != F.col("b.bpin")))
-        .groupBy(F.col("a.bpin").alias("bpin"), F.col("b.bpin").alias("partner"))
-        .agg(F.count("*").alias("shared"))
-    )
-    top = top_k_per_group(shared, ["bpin"], [F.desc("shared"), F.col("partner")], k, spread_by=["partner"])
-    return (
-        top.join(sizes, "bpin")
-        .join(sizes.withColumnsRenamed({"bpin": "partner", "n": "n_partner"}), "partner")
-        .select(
-            "bpin",
-            "rank",
-            "partner",
-            "shared",
-            (F.col("shared") / (F.col("n") + F.col("n_partner") - F.col("shared"))).alias("jaccard"),
-        )
+    shared_dir(spark)
+    members = (
+        _paths(spark, root, day, attrs=(), keep_ids=True)
+        .where(F.col("bpin").isNotNull())
+        .select("bpin", "user_pin")
+        .distinct()
     )
+    return top_partners(members, "bpin", "user_pin", k, heavy_threshold)
 
 
 def approx_distinct_users_per_entity(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

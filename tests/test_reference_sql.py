@@ -119,3 +119,14 @@ def test_brand_pairs_exact_with_small_seed_sets(spark, sf001, seeds):
     got = spark_rows(I.brand_cooccurrence(spark, sf001, AS_OF, seed_brands=seeds))
     expected = sql_rows(duck(sf001), render(I.BRAND_PAIRS_SQL, **PARAMS))
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("threshold", [1, 2, 5])
+def test_entity_overlap_exact_with_heavy_users_split_off(spark, folder, threshold):
+    from conftest import data_root
+
+    root = os.path.join(data_root(), folder)
+    got = spark_rows(A.entity_audience_overlap(spark, root, AS_OF, heavy_threshold=threshold))
+    expected = sql_rows(duck(root), render(A.ENTITY_OVERLAP_SQL, as_of=AS_OF, k=10))
+    assert got == expected, diff(got, expected)
