@@ -78,3 +78,31 @@ def test_propagation_follows_shared_devices(spark):
     )
     got = {r["user_pin"]: (r["value"], r["filled_round"]) for r in propagate_attributes(edges, values).collect()}
     assert got == {"u1": ("A", None), "u2": ("A", 1), "u3": ("A", 2), "u4": (None, None)}
+
+
+def test_embeddings_place_cooccurring_terms_closer_than_random(spark, sf001):
+    import random
+
+    rows = D.tag_embeddings(spark, sf001, AS_OF).collect()
+    vec = {r["term"]: r["vector"] for r in rows}
+    con = duck(sf001)
+    sql = (
+        f"WITH kept AS ({kept_lines_sql(LONG)}) SELECT device_id, user_pin, dt, brand_id, cid1 FROM kept"
+    )
+    pairs = []
+    for _, _, _, brand, cid1 in con.execute(sql).fetchall():
+        b = [f"brand_id={t.split(':')[0]}" for t in brand.split(",") if ":" in t]
+        c = [f"cid1={t.split(':')[0]}" for t in cid1.split(",") if ":" in t]
+        pairs += [(x, y) for x in b for y in c if x in vec and y in vec]
+
+    def cos(a, b):
+        va, vb = vec[a], vec[b]
+        num = sum(x * y for x, y in zip(va, vb))
+        den = math.sqrt(sum(x * x for x in va) * sum(y * y for y in vb)) or 1.0
+        return num / den
+
+    rng = random.Random(3)
+    terms = sorted(vec)
+    together = [cos(a, b) for a, b in pairs[:2000]]
+    apart = [cos(rng.choice(terms), rng.choice(terms)) for _ in range(2000)]
+    assert together and sum(together) / len(together) > sum(apart) / len(apart)
