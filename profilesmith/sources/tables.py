@@ -64,7 +64,11 @@ def spread(df: DataFrame) -> DataFrame:
     which would then also run all the parsing fused into that stage. Large
     inputs already have more splits than cores and pass through unshuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's partitioning (Spark
+        # Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
