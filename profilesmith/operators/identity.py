@@ -8,37 +8,73 @@ from pyspark.sql import functions as F
 from profilesmith.session import shared_dir
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach every neighbour larger than a node to the node's smallest neighbour-or-self."""
+    low = edges.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    return (
+        edges.where(F.col("dst") > F.col("src"))
+        .join(low, "src")
+        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach a node and its smaller neighbours to the smallest of them."""
+    down = edges.where(F.col("dst") <= F.col("src"))
+    low = down.groupBy("src").agg(F.min("dst").alias("m"))
+    members = down.select("src", F.col("dst").alias("v")).unionByName(
+        low.select("src", F.col("src").alias("v"))
+    )
+    return (
+        members.join(low, "src")
+        .where(F.col("v") != F.col("m"))
+        .select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    )
+
+
+def _symmetric(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return both.where(F.col("src") != F.col("dst")).distinct()
+
+
 def account_components(edges: DataFrame, max_rounds: int = 200) -> tuple[DataFrame, DataFrame]:
     """Label every account and device with the smallest account id of its component.
 
-    ``edges`` holds ``device_id, pin`` pairs. Each round sends the smallest
-    label over two hops (account -> device -> account) with partially
-    aggregated ``min``; it stops when no label shrinks. Labels are
-    checkpointed to the shared folder every round, so the plan stays short and
-    a lost executor only repeats the current round.
+    ``edges`` holds ``device_id, pin`` pairs. Accounts and devices share one
+    node space in which every account sorts before every device, so a
+    component's smallest node is its smallest account. Alternating large-star
+    and small-star rounds (each a partially aggregated ``min`` and a join)
+    turn every component into a star around that node in a logarithmic number
+    of rounds. Edges are checkpointed to the shared folder every round, so the
+    plan stays short and a lost executor only repeats the current round.
 
     Returns ``(accounts, devices)`` as ``(node_id, component)`` frames.
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    pairs = edges.select(F.col("device_id").alias("d"), F.col("pin").alias("u")).distinct().checkpoint()
-    labels = pairs.select("u").distinct().withColumn("label", F.col("u"))
-    devices = None
+    account = F.concat(F.lit("0"), F.col("pin"))
+    device = F.concat(F.lit("1"), F.col("device_id"))
+    current = _symmetric(edges.select(account.alias("src"), device.alias("dst"))).checkpoint()
     for _ in range(max_rounds):
-        devices = pairs.join(labels, "u").groupBy("d").agg(F.min("label").alias("label"))
-        reached = pairs.join(devices, "d").groupBy("u").agg(F.min("label").alias("label"))
-        updated = reached.join(labels.withColumnRenamed("label", "_old"), "u").select(
-            "u", F.least("label", "_old").alias("label"), (F.col("label") < F.col("_old")).alias("_moved")
-        ).checkpoint()
-        labels = updated.select("u", "label")
-        if updated.where("_moved").isEmpty():
+        after = _symmetric(_small_star(_symmetric(_large_star(current)))).checkpoint()
+        changed = after.join(current, ["src", "dst"], "left_anti").union(
+            current.join(after, ["src", "dst"], "left_anti")
+        )
+        current = after
+        if changed.isEmpty():
             break
     else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    devices = pairs.join(labels, "u").groupBy("d").agg(F.min("label").alias("label"))
+        raise RuntimeError(f"components still changing after {max_rounds} rounds")
+    # Converged: every node is linked to its component's smallest node.
+    nodes = current.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("root"))
+    labelled = nodes.select(
+        F.substring("src", 1, 1).alias("kind"),
+        F.expr("substring(src, 2)").alias("node_id"),
+        F.expr("substring(root, 2)").alias("component"),
+    )
     return (
-        labels.select(F.col("u").alias("node_id"), F.col("label").alias("component")),
-        devices.select(F.col("d").alias("node_id"), F.col("label").alias("component")),
+        labelled.where(F.col("kind") == "0").select("node_id", "component"),
+        labelled.where(F.col("kind") == "1").select("node_id", "component"),
     )
 
 

@@ -174,3 +174,16 @@ def test_approx_top_search_words_bounds(spark, sf001):
     for tag, w in totals.items():
         if w > 0.01 * n:
             assert tag in got
+
+
+def test_identity_components_on_a_long_chain(spark):
+    from profilesmith.operators.identity import component_nodes
+
+    # Made-up chain: account i and i+1 share device i, so everything is one component.
+    n = 80
+    rows = [(f"d{i:03d}", f"u{i:03d}") for i in range(n)] + [(f"d{i:03d}", f"u{i + 1:03d}") for i in range(n)]
+    edges = spark.createDataFrame(rows, "device_id string, pin string")
+    got = component_nodes(edges).collect()
+    assert len(got) == 2 * n + 1
+    assert {r["component"] for r in got} == {"u000"}
+    assert {(r["users"], r["devices"]) for r in got} == {(n + 1, n)}
