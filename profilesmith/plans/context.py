@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profilesmith.functions.dates import parse_day
 from profilesmith.session import AS_OF_CONF, workspace_path
@@ -44,8 +47,10 @@ def resolve_as_of(spark: SparkSession, root: str, as_of: str | None = None) -> s
 
 
 def require_day(frames: dict[str, DataFrame], day: str) -> None:
-    """Fail when any input has no row for ``day``; reads at most one row per input."""
-    missing = [name for name, df in frames.items() if snapshot(df, day).isEmpty()]
+    """Fail when any input has no row for ``day``; one job reading at most one row per input."""
+    probes = [snapshot(df, day).select(F.lit(name).alias("input")).limit(1) for name, df in frames.items()]
+    present = {r["input"] for r in reduce(DataFrame.unionByName, probes).collect()}
+    missing = [name for name in frames if name not in present]
     if missing:
         raise ValueError(f"inputs without rows for {day}: {', '.join(missing)}")
 

@@ -81,3 +81,14 @@ def test_overwrite_days_replaces_only_listed_days(spark, scratch):
     got = sorted((r["dt"], r["k"]) for r in spark.table(table).collect())
     assert got == [("2001-06-28", "a"), ("2001-06-29", "z")]
     assert T.registered_days(spark, table) == ["2001-06-28", "2001-06-29"]
+
+
+def test_daily_runs_fail_before_publishing_when_an_input_lacks_the_day(spark, sf001):
+    import pytest
+
+    from profilesmith.plans import audience_jobs as A
+
+    with pytest.raises(ValueError, match="inputs without rows"):
+        A.audience_profile_daily(spark, sf001, "2025-12-20", table=_name("never"))
+    with pytest.raises(ValueError, match="inputs without rows"):
+        A.audience_input_check(spark, sf001, "2025-12-20")
