@@ -37,39 +37,42 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def account_components(edges: DataFrame, max_rounds: int = 200) -> tuple[DataFrame, DataFrame]:
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node, root`` of every linked node: ``root`` is its component's smallest node.
+
+    ``edges`` holds ``src, dst`` pairs in any direction. Alternating large-star
+    and small-star rounds (each a partially aggregated ``min`` and a join) turn
+    every component into a star around its smallest node in a logarithmic
+    number of rounds. Edges are checkpointed to the shared folder every round,
+    so the plan stays short and a lost executor only repeats the current round.
+    """
+    shared_dir(edges.sparkSession)
+    current = _symmetric(edges.select("src", "dst")).checkpoint()
+    changed = not current.isEmpty()
+    while changed:
+        after = _symmetric(_small_star(_symmetric(_large_star(current)))).checkpoint()
+        moved = after.join(current, ["src", "dst"], "left_anti").union(
+            current.join(after, ["src", "dst"], "left_anti")
+        )
+        changed = not moved.isEmpty()
+        current = after
+    return current.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("root"))
+
+
+def account_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label every account and device with the smallest account id of its component.
 
     ``edges`` holds ``device_id, pin`` pairs. Accounts and devices share one
     node space in which every account sorts before every device, so a
-    component's smallest node is its smallest account. Alternating large-star
-    and small-star rounds (each a partially aggregated ``min`` and a join)
-    turn every component into a star around that node in a logarithmic number
-    of rounds. Edges are checkpointed to the shared folder every round, so the
-    plan stays short and a lost executor only repeats the current round.
+    component's smallest node is its smallest account.
 
     Returns ``(accounts, devices)`` as ``(node_id, component)`` frames.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
     account = F.concat(F.lit("0"), F.col("pin"))
     device = F.concat(F.lit("1"), F.col("device_id"))
-    current = _symmetric(edges.select(account.alias("src"), device.alias("dst"))).checkpoint()
-    for _ in range(max_rounds):
-        after = _symmetric(_small_star(_symmetric(_large_star(current)))).checkpoint()
-        changed = after.join(current, ["src", "dst"], "left_anti").union(
-            current.join(after, ["src", "dst"], "left_anti")
-        )
-        current = after
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components still changing after {max_rounds} rounds")
-    # Converged: every node is linked to its component's smallest node.
-    nodes = current.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("root"))
-    labelled = nodes.select(
-        F.substring("src", 1, 1).alias("kind"),
-        F.expr("substring(src, 2)").alias("node_id"),
+    labelled = component_roots(edges.select(account.alias("src"), device.alias("dst"))).select(
+        F.substring("node", 1, 1).alias("kind"),
+        F.expr("substring(node, 2)").alias("node_id"),
         F.expr("substring(root, 2)").alias("component"),
     )
     return (
