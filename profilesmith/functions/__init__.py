@@ -1,27 +1 @@
 """Column expressions used by the operators. All are JVM built-ins."""
-
-from profilesmith.functions.attributes import first_value, render_histogram
-from profilesmith.functions.dates import days_before, parse_day, shift_day
-from profilesmith.functions.tokens import (
-    TOKEN_PATTERN,
-    is_valid_token,
-    render_ranked,
-    token_tag,
-    token_weight,
-)
-from profilesmith.functions.lines import line_fields, strip_trailing_tabs
-
-__all__ = [
-    "TOKEN_PATTERN",
-    "days_before",
-    "first_value",
-    "is_valid_token",
-    "line_fields",
-    "parse_day",
-    "render_histogram",
-    "render_ranked",
-    "shift_day",
-    "strip_trailing_tabs",
-    "token_tag",
-    "token_weight",
-]

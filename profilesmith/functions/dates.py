@@ -33,12 +33,6 @@ def compact_day(day: str) -> str:
     return parse_day(day).strftime("%Y%m%d")
 
 
-def days_before(as_of: str, dt: str | Column = "dt") -> Column:
-    """Whole days from ``dt`` to ``as_of``; 0 on ``as_of`` and negative after it."""
-    col = F.col(dt) if isinstance(dt, str) else dt
-    return F.datediff(F.lit(parse_day(as_of)), F.to_date(col, "yyyy-MM-dd"))
-
-
 def in_window(as_of: str, lookback: int, dt: str = "dt") -> Column:
     """``dt`` between ``as_of - lookback`` and ``as_of``, both ends included.
 

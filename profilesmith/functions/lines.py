@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from profilesmith.config import LINE_FIELDS
-
 
 def strip_trailing_tabs(line: str | Column) -> Column:
     """Drop tab characters at the very end of the line (a final ``\\r`` stays)."""
@@ -21,9 +19,3 @@ def line_fields(line: str | Column) -> Column:
     field is empty loses that field and so no longer has nine.
     """
     return F.split(strip_trailing_tabs(line), "\t")
-
-
-def field(fields: str | Column, name: str) -> Column:
-    """Named field of a kept nine-field line."""
-    arr = F.col(fields) if isinstance(fields, str) else fields
-    return F.get(arr, LINE_FIELDS.index(name))

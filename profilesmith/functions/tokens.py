@@ -19,24 +19,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_valid_token(token: str | Column) -> Column:
-    return _col(token).rlike(TOKEN_PATTERN)
-
-
-def token_tag(token: str | Column) -> Column:
-    """Tag of a valid token, NULL otherwise."""
-    tok = _col(token)
-    return F.when(tok.rlike(TOKEN_PATTERN), F.regexp_extract(tok, TOKEN_PATTERN, 1))
-
-
-def token_weight(token: str | Column) -> Column:
-    """Decimal weight of a valid token as a 64-bit integer (``007`` is 7), NULL otherwise."""
-    tok = _col(token)
-    return F.when(
-        tok.rlike(TOKEN_PATTERN), F.regexp_extract(tok, TOKEN_PATTERN, 2).try_cast("long")
-    )
-
-
 def rank_key(tag: str | Column, weight: str | Column) -> Column:
     """Struct whose ascending order is weight descending, then tag ascending in code points."""
     w = _col(weight)

@@ -67,15 +67,6 @@ def join_paths_days(
     return paths.select("dt", "bpin", *attrs)
 
 
-def entity_paths(
-    entity_device: DataFrame, device_user: DataFrame, user_profile: DataFrame, as_of: str
-) -> DataFrame:
-    """Paths of non-NULL entities with device and user ids but no attributes."""
-    return join_paths(entity_device, device_user, user_profile, as_of, attrs=(), keep_ids=True).where(
-        F.col("bpin").isNotNull()
-    )
-
-
 def attribute_values(
     paths: DataFrame, attrs: Sequence[str] = ATTRIBUTES, keys: Sequence[str] = ("bpin",)
 ) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilesmith.session import shared_dir
+from profilesmith.session import shared_dir, workspace_path
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def component_nodes(edges: DataFrame) -> DataFrame:
     return nodes.join(sizes, "component").select("node_type", "node_id", "component", "users", "devices")
 
 
-def propagate_attributes(edges: DataFrame, values: DataFrame, max_rounds: int = 50) -> DataFrame:
+def propagate_attributes(edges: DataFrame, values: DataFrame) -> DataFrame:
     """Fill missing attribute values from accounts that share a device, until nothing changes.
 
     ``edges`` holds ``device_id, pin`` links; ``values`` holds ``user_pin,
@@ -108,12 +111,12 @@ def propagate_attributes(edges: DataFrame, values: DataFrame, max_rounds: int =
     value that was already known, NULL value when none could be found).
     """
     spark = edges.sparkSession
-    shared_dir(spark)
+    rounds = workspace_path(spark, f"attribute-rounds-{uuid.uuid4().hex}")
     links = edges.select("device_id", F.col("pin").alias("user_pin")).distinct().checkpoint()
     state = values.select(
         "user_pin", "attribute", "value", F.lit(None).cast("int").alias("filled_round")
     ).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         known = state.where(F.col("value").isNotNull()).select("user_pin", "attribute", "value")
         tallies = (
             links.join(known, "user_pin")
@@ -140,9 +143,11 @@ def propagate_attributes(edges: DataFrame, values: DataFrame, max_rounds: int =
                 .otherwise(F.col("filled_round"))
                 .alias("filled_round"),
             )
-            .checkpoint()
         )
+        # Files rather than a checkpoint: their sizes are known, while size estimates
+        # of joined checkpoints multiply from round to round.
+        updated.write.parquet(f"{rounds}/{round_no}")
+        updated = spark.read.parquet(f"{rounds}/{round_no}")
         state = updated
         if updated.where(F.col("filled_round") == round_no).isEmpty():
-            break
-    return state
+            return state

@@ -47,15 +47,17 @@ def parse_tokens(tokens: DataFrame, token: str = "token") -> DataFrame:
 
     One regular-expression test decides validity; the parts of a valid token
     are then cut at its first two colons, which is cheaper than extracting
-    regex groups. ``tag`` and ``weight`` are NULL for an invalid token.
+    regex groups. ``tag`` and ``weight`` are NULL for an invalid token; a valid
+    weight beyond 64 bits raises an error instead of going missing.
     """
     tok = F.col(token)
     valid = F.coalesce(tok.rlike(TOKEN_PATTERN), F.lit(False))
     weight_text = F.substring_index(F.substring_index(tok, ":", 2), ":", -1)
+    too_large = F.raise_error(F.concat(F.lit("tag weight beyond 64 bits: "), tok)).cast("long")
     return (
         tokens.withColumn("valid", valid)
         .withColumn("tag", F.when(F.col("valid"), F.substring_index(tok, ":", 1)))
-        .withColumn("weight", F.when(F.col("valid"), weight_text.try_cast("long")))
+        .withColumn("weight", F.when(F.col("valid"), F.coalesce(weight_text.try_cast("long"), too_large)))
     )
 
 

@@ -544,9 +544,17 @@ def approx_entity_overlap(
 def sampled_audience_profile(
     spark: SparkSession, root: str, as_of: str | None = None, rate: float = 0.1, seed: int = 17
 ) -> DataFrame:
-    """Attribute shares per entity estimated from a random sample of the day's paths."""
+    """Attribute shares per entity estimated from a random sample of the day's paths.
+
+    A hash of the path, its repeat number and the seed decides, so the same
+    seed gives the same sample however the rows are partitioned.
+    """
     day = resolve_as_of(spark, root, as_of)
-    sample = _paths(spark, root, day).where(F.col("bpin").isNotNull()).sample(fraction=rate, seed=seed)
+    paths = _paths(spark, root, day).where(F.col("bpin").isNotNull())
+    repeats = paths.groupBy(*paths.columns).agg(F.count("*").alias("_n"))
+    numbered = repeats.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    draw = F.pmod(F.xxhash64(*paths.columns, "_i", F.lit(seed)), F.lit(1_000_000))
+    sample = numbered.where(draw < round(rate * 1_000_000)).select(*paths.columns)
     counts = aud.value_counts(sample).withColumnRenamed("count", "sampled")
     return aud.with_shares(counts, count="sampled", share="share_est").select(
         "bpin", "attribute", "value", "sampled", "share_est"

@@ -40,7 +40,6 @@ from profilesmith.sinks.tables import (
 from profilesmith.functions.lines import line_fields
 from profilesmith.functions.tokens import TOKEN_PATTERN
 from profilesmith.sources.interest_log import kept_lines, parse_log_lines, read_log_lines
-from profilesmith.sources.tables import spread
 
 PROFILE_COLUMNS = [itr.profile_column(h, d) for h, _ in HORIZONS for d in PROFILE_DIMENSIONS]
 
@@ -306,7 +305,7 @@ def interest_daily_tag_sums(
     """Write per-day tag sums of all days to a ``dt``-partitioned table and return it."""
     sums = daily_tag_sums(_lines(spark, root))
     ensure_partitioned_table(spark, table, sums.schema, location=location or table_location(spark, table))
-    overwrite_days(sums, table)
+    overwrite_days(sums, table, registered_days(spark, table))
     return spark.table(table).select("dt", "user_pin", "dim", "tag", "weight", "tokens")
 
 
@@ -315,6 +314,11 @@ def daily_tag_sums(lines: DataFrame) -> DataFrame:
     return tags.tag_sums(kept_lines(lines), keys=("dt", "user_pin"))
 
 
+def log_days(lines: DataFrame) -> list[str]:
+    """The distinct days of log lines, a few hundred strings."""
+    return sorted(r["dt"] for r in lines.select("dt").distinct().collect())
+
+
 def tag_token_audit(
     spark: SparkSession, root: str, quarantine: str = "interest_token_quarantine", location: str | None = None
 ) -> DataFrame:
@@ -323,11 +327,12 @@ def tag_token_audit(
     Invalid tokens are also written, with their line's day and user, to a
     quarantine table partitioned by ``dt``.
     """
-    audit = tags.all_tokens(kept_lines(_lines(spark, root)), ("dt", "user_pin"))
+    lines = _lines(spark, root)
+    audit = tags.all_tokens(kept_lines(lines), ("dt", "user_pin"))
     audit = audit.select("dt", "user_pin", "dim", "token", "valid", "tag", "weight")
     bad = audit.where(~F.col("valid")).select("user_pin", "dim", "token", "dt")
     ensure_partitioned_table(spark, quarantine, bad.schema, location=location or table_location(spark, quarantine))
-    overwrite_days(bad, quarantine)
+    overwrite_days(bad, quarantine, log_days(lines))
     return audit
 
 
@@ -347,6 +352,7 @@ def interest_log_parse(
     lines = _lines(spark, root)
     if days:
         lines = lines.where(F.col("dt").isin(days))
+    days = days or log_days(lines)
     parsed = parse_log_lines(lines)
     good = parsed.where(F.col("field_count") == 9).select(
         "file_name", *[F.get("fields", i).alias(n) for i, n in enumerate(LINE_FIELDS)], "dt"
@@ -355,35 +361,29 @@ def interest_log_parse(
     for df, name in ((good, table), (bad, quarantine)):
         ensure_partitioned_table(spark, name, df.schema, location=table_location(spark, name))
         overwrite_days(df, name, days)
-    out = spark.table(table)
-    if days:
-        out = out.where(F.col("dt").isin(days))
-    return out.select("dt", "file_name", *LINE_FIELDS)
+    return spark.table(table).where(F.col("dt").isin(days)).select("dt", "file_name", *LINE_FIELDS)
 
 
 def interest_line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per log day: lines, usable and malformed lines, empty-user and repeated lines, token validity.
 
-    Rows are first counted per distinct ``(dt, file_name, line)``, so each
-    distinct line is split and its tokens checked once, and repeats fall out
-    of the same aggregation.
+    Tokens are counted where the lines are read. Only the counts and a 256-bit
+    digest of each line are shuffled, by which repeated lines are found.
     """
-    pairs = spread(_lines(spark, root).select("dt", "file_name", "line")).groupBy("dt", "file_name", "line").agg(
-        F.count("*").alias("n")
-    )
-    fields = line_fields("line")
     kept = F.size("_f") == len(LINE_FIELDS)
     pieces = F.flatten(F.transform(F.slice("_f", 3, len(LINE_FIELDS) - 2), lambda d: F.split(d, ",")))
     non_empty = F.filter(pieces, lambda t: t != "")
     valid = F.size(F.filter(non_empty, lambda t: t.rlike(TOKEN_PATTERN)))
-    per_line = pairs.select("dt", "n", fields.alias("_f")).select(
+    counted = _lines(spark, root).select("dt", "file_name", F.sha2("line", 256).alias("digest"), line_fields("line").alias("_f"))
+    per_line = counted.select(
         "dt",
-        "n",
+        "file_name",
+        "digest",
         kept.alias("kept"),
         (kept & (F.get("_f", 1) == "")).alias("empty_user"),
         F.when(kept, valid).otherwise(0).alias("valid"),
         F.when(kept, F.size(non_empty) - valid).otherwise(0).alias("invalid"),
-    )
+    ).groupBy("dt", "file_name", "digest", "kept", "empty_user", "valid", "invalid").agg(F.count("*").alias("n"))
     n = F.col("n")
     return per_line.groupBy("dt").agg(
         F.sum(n).alias("lines"),
@@ -733,27 +733,37 @@ def interest_profile_incremental(
 ) -> DataFrame:
     """Publish the day's profile from stored daily state instead of 366 days of raw log.
 
-    The state is the per-day tag-sum table and a per-day table of users with a
-    kept line. Day D is (re)computed from the log and replaces its partition in
-    both; days missing from the state are filled from the log once. The
-    profile then reads only the state.
+    The state is the per-day tag-sum table, a per-day table of users with a
+    kept line, and a mark of the log that each day was computed from: its
+    folder, number of lines and latest landing time. A day whose mark differs
+    from the log as it is now, because files landed late, lines were withdrawn
+    or another folder is read, is computed again. The profile then reads only
+    the state.
     """
     day = resolve_as_of(spark, root, as_of)
     lines = _lines(spark, root)
+    marks_table = f"{sums_table}_marks"
+    window = day_range(shift_day(day, -LONGEST_LOOKBACK), day)
+    mark = [F.lit(root).alias("root"), F.count("*").alias("lines"), F.max("landed_at").cast("string").alias("landed")]
+    # Reads two narrow columns of the log and gives one row per day.
+    now = lines.where(F.col("dt").isin(window)).groupBy("dt").agg(*mark).select("root", "lines", "landed", "dt").collect()
+    marks = spark.createDataFrame(now, "root string, lines long, landed string, dt string")
 
     def state(days: list[str]) -> tuple[DataFrame, DataFrame]:
         kept = kept_lines(lines.where(F.col("dt").isin(days)))
         sums = tags.tag_sums(kept, ("dt", "user_pin"))
         return sums.select("user_pin", "dim", "tag", "weight", "tokens", "dt"), kept.select("user_pin", "dt").distinct()
 
-    names = (sums_table, presence_table)
-    for df, name in zip(state([day]), names):
+    names = (sums_table, presence_table, marks_table)
+    for df, name in zip((*state([day]), marks), names):
         ensure_partitioned_table(spark, name, df.schema, location=table_location(spark, name))
-    stored = set(registered_days(spark, sums_table)) & set(registered_days(spark, presence_table))
-    window = day_range(shift_day(day, -LONGEST_LOOKBACK), day)
-    todo = [d for d in window if d not in stored or d == day]
-    for df, name in zip(state(todo), names):
-        overwrite_days(df, name, todo)
+    before = {tuple(r) for r in spark.table(marks_table).select("root", "lines", "landed", "dt").collect()}
+    changed = {r["dt"] for r in now if tuple(r) not in before} | ({r[3] for r in before} - {r["dt"] for r in now})
+    todo = sorted(changed & set(window))
+    if todo:
+        # The marks come last, so a stopped run leaves its days to be computed again.
+        for df, name in zip((*state(todo), marks.where(F.col("dt").isin(todo))), names):
+            overwrite_days(df, name, todo)
     profile = itr.profile_from_daily_state(spark.table(sums_table), spark.table(presence_table), day)
     return publish_partition(profile, table, day, table_location(spark, table))
 

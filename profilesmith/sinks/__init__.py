@@ -1,35 +1 @@
 """Publishing to ``dt``-partitioned catalog tables, retention and exports."""
-
-from profilesmith.sinks.tables import (
-    add_partition,
-    drop_partition,
-    ensure_partitioned_table,
-    expire_partition,
-    overwrite_days,
-    overwrite_partition,
-    partition_row_counts,
-    publish_partition,
-    recover_partitions,
-    registered_days,
-    replace_table,
-    table_exists,
-    write_day_folder,
-)
-from profilesmith.sinks.text import export_text
-
-__all__ = [
-    "add_partition",
-    "drop_partition",
-    "ensure_partitioned_table",
-    "expire_partition",
-    "export_text",
-    "overwrite_days",
-    "overwrite_partition",
-    "partition_row_counts",
-    "publish_partition",
-    "recover_partitions",
-    "registered_days",
-    "replace_table",
-    "table_exists",
-    "write_day_folder",
-]

@@ -1,18 +1 @@
 """Readers for the snapshot tables and the raw interest log."""
-
-from profilesmith.sources.tables import read_input, snapshot
-from profilesmith.sources.interest_log import (
-    kept_lines,
-    parse_log_lines,
-    read_log_lines,
-    read_log_text,
-)
-
-__all__ = [
-    "kept_lines",
-    "parse_log_lines",
-    "read_input",
-    "read_log_lines",
-    "read_log_text",
-    "snapshot",
-]

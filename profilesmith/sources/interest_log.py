@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from profilesmith.config import LINE_FIELDS
 from profilesmith.functions.dates import day_range
 from profilesmith.functions.lines import line_fields
-from profilesmith.sources.tables import read_input, spread
+from profilesmith.sources.tables import read_input
 
 LOG_TABLE = "interest_lines"
 FIELD_COUNT = len(LINE_FIELDS)
@@ -70,7 +70,7 @@ def kept_lines(lines: DataFrame, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
     empty field is ``''``, never NULL.
     """
     fields = line_fields("line")
-    parsed = spread(lines.select(*keep, "line")).select(*keep, fields.alias("_f"))
+    parsed = lines.select(*keep, "line").select(*keep, fields.alias("_f"))
     return parsed.where(F.size("_f") == FIELD_COUNT).select(
         *keep, *[F.get("_f", i).alias(name) for i, name in enumerate(LINE_FIELDS)]
     )

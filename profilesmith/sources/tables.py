@@ -55,20 +55,3 @@ def latest_common_day(*frames: DataFrame, dt: str = "dt") -> str | None:
     days = _common_days(frames, dt)
     row = days.agg(F.max(dt).alias("d")).first() if days is not None else None
     return row["d"] if row else None
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan with fewer partitions than the session has cores.
-
-    A table stored as one large file (or row group) is read by a single task,
-    which would then also run all the parsing fused into that stage. Large
-    inputs already have more splits than cores and pass through unshuffled.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's partitioning (Spark
-        # Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df

@@ -11,12 +11,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from data_folder import data_root
 
 
 @pytest.fixture(scope="session")

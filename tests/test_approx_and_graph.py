@@ -15,7 +15,7 @@ AS_OF = "2025-12-31"
 
 
 def _root(folder):
-    from conftest import data_root
+    from data_folder import data_root
 
     return os.path.join(data_root(), folder)
 

@@ -86,7 +86,7 @@ CASES = {
 def test_matches_reference_sql(spark, name, folder):
     import os
 
-    from conftest import data_root
+    from data_folder import data_root
 
     root = os.path.join(data_root(), folder)
     job, sql = CASES[name]
@@ -124,7 +124,7 @@ def test_brand_pairs_exact_with_small_seed_sets(spark, sf001, seeds):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("threshold", [1, 2, 5])
 def test_entity_overlap_exact_with_heavy_users_split_off(spark, folder, threshold):
-    from conftest import data_root
+    from data_folder import data_root
 
     root = os.path.join(data_root(), folder)
     got = spark_rows(A.entity_audience_overlap(spark, root, AS_OF, heavy_threshold=threshold))
