@@ -115,9 +115,10 @@ def probe_masks(both: np.ndarray, n: int, distance: int) -> list[int]:
     parts and their thresholds minimise rows to shuffle and pairs to compare;
     the pairs are estimated from how often each bit is set.
     """
-    share = np.diag(both) / max(n, 1)
+    n = max(n, 1)
+    share = np.diag(both) / n
     spread = np.sqrt(np.outer(share * (1 - share), share * (1 - share))) + 1e-9
-    correlation = np.abs(both / max(n, 1) - np.outer(share, share)) / spread
+    correlation = np.abs(both / n - np.outer(share, share)) / spread
     np.fill_diagonal(correlation, 0)
     plans = []
     for parts in range(1, distance + 2):

@@ -65,7 +65,7 @@ def extra_copies(cells: Column, part: Column) -> Column:
 
     ``cells`` is sorted by falling size. Each entry takes the share ``part`` of
     its documents and makes up for the words that the entries before it took too
-    many or too few, so the error ends near the smallest size.
+    many or too few; what remains at the end is less than half a long document.
     """
     entry = "struct<size:bigint,extra:bigint>"
     start = F.struct(F.lit(0.0).alias("short"), F.array().cast(f"array<{entry}>").alias("taken"))

@@ -209,37 +209,44 @@ def telling_grams(rows: list[tuple[str, int]]) -> set[str]:
     most documents have is taken first and settles the words that contain it,
     so endings that merely go with a telling stem are not taken.
     """
-    texts = dict(rows)
-    sets = [(frozenset(g for w in words(text) for g in grams(w)), toxic) for text, toxic in texts.items()]
-    clean = Counter(g for s, y in sets if not y for g in s)
-    share = min(0.999, max(1e-3, sum(y for _, y in sets) / max(1, len(sets))))
-    left, telling = [s for s, y in sets if y], set()
+    texts, numbers, of_word = dict(rows), {}, {}
+
+    def numbered(text: str) -> np.ndarray:
+        new = [w for w in words(text) if w not in of_word]
+        of_word.update((w, np.array([numbers.setdefault(g, len(numbers)) for g in grams(w)], np.int32)) for w in new)
+        return np.unique(np.concatenate([np.empty(0, np.int32), *map(of_word.__getitem__, words(text))]))
+
+    sets = [numbered(text) for text in texts]
+    toxic = np.array(list(texts.values()), bool)
+    count = lambda chosen: np.bincount(np.concatenate([np.empty(0, np.int32), *chosen]), minlength=len(numbers))
+    clean = count(s for s, y in zip(sets, toxic) if not y)
+    share = min(0.999, max(1e-3, float(toxic.mean()) if len(toxic) else 0))
+    left, telling = np.flatnonzero(toxic), np.empty(0, np.int64)
     for _ in range(2):
-        toxic = Counter(g for s in left for g in s)
-        needed = log(max(2, len(toxic))) + 1
-        telling = {g for g, n in toxic.items() if n > 1000 * clean[g] and surprise(n, clean[g], share) > needed}
-        left = [s for s in left if len(s & telling) <= COPIED]
-    found = [
-        (i, runs) for i, (text, toxic) in enumerate(texts.items()) if toxic
-        for runs in [[grams(w) & telling for w in words(text)]] if len(set().union(*runs)) <= COPIED
-        for runs in runs if runs
-    ]
-    chosen: set[str] = set()
-    all_sets = [s for s, _ in sets]
+        having = count(sets[i] for i in left)
+        needed = log(max(2, np.count_nonzero(having))) + 1
+        telling = np.array([
+            g for g in np.flatnonzero(having > 1000 * clean) if surprise(int(having[g]), int(clean[g]), share) > needed
+        ], np.int64)
+        left = [i for i in left if np.isin(sets[i], telling).sum() <= COPIED]
+
+    known, order = set(telling.tolist()), list(texts)
+    found = [(i, runs) for i in left for w in words(order[i]) if (runs := known.intersection(of_word[w].tolist()))]
+    chosen: set[int] = set()
     while found:
         documents = Counter(g for _, g in {(i, g) for i, runs in found for g in runs})
         best = max(documents, key=lambda g: (documents[g], g), default=None)
-        if best is None or surprise(documents[best], clean[best], share) <= needed:
+        if best is None or surprise(documents[best], int(clean[best]), share) <= needed:
             break
         # A copy of the document before it is no further evidence.
-        having = [all_sets[i] for i in sorted({i for i, runs in found if best in runs})]
-        own = 1 + sum(2 * len(a & b) < min(len(a), len(b)) for a, b in zip(having, having[1:]))
-        if surprise(own, clean[best], share) > needed:
+        supporters = [sets[i] for i in sorted({i for i, runs in found if best in runs})]
+        own = 1 + sum(2 * np.isin(a, b).sum() < min(len(a), len(b)) for a, b in zip(supporters, supporters[1:]))
+        if surprise(own, int(clean[best]), share) > needed:
             chosen.add(best)
             found = [(i, runs) for i, runs in found if best not in runs]
         else:
             found = [(i, runs - {best}) for i, runs in found]
-    return chosen
+    return {g for g, number in numbers.items() if number in chosen}
 
 
 def train(docs: DataFrame, labels: DataFrame, most_per_class: int = 2000, landmarks: int = 160) -> ToxicityModel:
