@@ -165,11 +165,14 @@ def test_nearest_directory_states_the_licence(spark):
     assert license_scan.scan_licenses(files.limit(0)).count() == 0
 
 
-def test_backoff_scores(spark, docs, none):
+@pytest.mark.parametrize("block_bytes", [3, 1000])
+def test_backoff_scores(spark, docs, none, block_bytes):
     texts = {1: "a b a b", 2: "a b c", 3: "c c z", 4: None, 5: ""}
     words = {i: (t or "").split() for i, t in texts.items()}
     total = sum(map(len, words.values()))
-    found = {r["doc_id"]: r for r in ngram_scores.backoff_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    found = {r["doc_id"]: r for r in ngram_scores.backoff_scores(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), block_bytes=block_bytes
+    ).collect()}
     for i, own in words.items():
         others = [w for j, w in words.items() if j != i]
         ones, twos = Counter(w for o in others for w in o), Counter(p for o in others for p in zip([None, *o], o))
