@@ -160,6 +160,19 @@ USER_ACTIVITY_SQL = (
     "count(*) AS lines_long, min(dt) AS first_dt, max(dt) AS last_dt FROM kept GROUP BY user_pin"
 )
 
+# Users of each month cohort who are active in the months after it.
+USER_RETENTION_SQL = (
+    f"WITH kept AS ({kept_lines_sql()}),\n"
+    "active AS (SELECT DISTINCT user_pin, CAST(substr(dt, 1, 4) AS INTEGER) * 12 + CAST(substr(dt, 6, 2) AS INTEGER) AS m, "
+    "substr(dt, 1, 7) AS month FROM kept WHERE user_pin <> ''),\n"
+    "first AS (SELECT user_pin, min(m) AS m0, min(month) AS cohort_month FROM active GROUP BY user_pin),\n"
+    "sizes AS (SELECT cohort_month, m0, count(*) AS cohort_users FROM first GROUP BY ALL),\n"
+    "grid AS (SELECT *, unnest(range((SELECT max(m) FROM active) - m0 + 1)) AS months_since FROM sizes),\n"
+    "seen AS (SELECT m0, m - m0 AS months_since, count(*) AS n FROM active JOIN first USING (user_pin) GROUP BY ALL)\n"
+    "SELECT cohort_month, CAST(months_since AS INTEGER) AS months_since, cohort_users, coalesce(n, 0) AS active_users, "
+    "coalesce(n, 0) / cohort_users AS retention FROM grid LEFT JOIN seen USING (m0, months_since)"
+)
+
 # The most active users of the long horizon.
 TOP_ACTIVE_USERS_SQL = (
     f"WITH {_LONG_KEPT},\n"
@@ -509,6 +522,41 @@ def user_activity_days(spark: SparkSession, root: str, as_of: str | None = None)
     )
 
 
+def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first activity: how many of its users are active in each later month.
+
+    Months without any activity count 0, up to the last month with an active
+    user. Users without an id are left out.
+    """
+    month = F.substring("dt", 1, 7)
+    active = kept_lines(_lines(spark, root)).where("user_pin <> ''").select("user_pin", month.alias("month"))
+    # A user's months are as few as the log's.
+    months = active.groupBy("user_pin").agg(F.collect_set("month").alias("months"))
+    number = lambda m: F.substring(m, 1, 4).cast("int") * 12 + F.substring(m, 6, 2).cast("int")
+    counts = (
+        months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("n"))
+        .withColumn("since", number("month") - number("cohort_month"))
+    )
+    cohorts = counts.groupBy("cohort_month").agg(
+        F.max(number("month")).alias("last"), F.map_from_entries(F.collect_list(F.struct("since", "n"))).alias("active")
+    )
+    last = F.max("last").over(Window.partitionBy())  # over one row per month
+    share = F.col("active_users") / F.col("cohort_users")
+    return (
+        cohorts.withColumn("last", last)
+        .withColumn("months_since", F.explode(F.sequence(F.lit(0), F.col("last") - number("cohort_month"))))
+        .select(
+            "cohort_month",
+            "months_since",
+            F.try_element_at("active", F.lit(0)).alias("cohort_users"),
+            F.coalesce(F.try_element_at("active", F.col("months_since")), F.lit(0)).alias("active_users"),
+        )
+        .withColumn("retention", share)
+    )
+
+
 def top_active_users(spark: SparkSession, root: str, as_of: str | None = None, k: int = 100) -> DataFrame:
     """The ``k`` users with most kept lines in the long horizon."""
     day = resolve_as_of(spark, root, as_of)

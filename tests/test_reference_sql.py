@@ -48,6 +48,7 @@ CASES = {
     "interest_user_reach": (lambda s, r: I.interest_user_reach(s, r, AS_OF), I.USER_REACH_SQL),
     "user_tag_weights": (lambda s, r: I.user_tag_weights(s, r, AS_OF), I.USER_TAG_WEIGHTS_SQL),
     "tag_momentum": (lambda s, r: I.tag_momentum(s, r, AS_OF), I.TAG_MOMENTUM_SQL),
+    "user_retention_cohorts": (I.user_retention_cohorts, I.USER_RETENTION_SQL),
     "user_activity_days": (lambda s, r: I.user_activity_days(s, r, AS_OF), I.USER_ACTIVITY_SQL),
     "top_active_users": (lambda s, r: I.top_active_users(s, r, AS_OF), I.TOP_ACTIVE_USERS_SQL),
     "device_user_switch": (lambda s, r: I.device_user_switch(s, r, AS_OF), I.DEVICE_USER_SWITCH_SQL),
