@@ -57,7 +57,7 @@ class WordValues(dict):
         self.marks: dict[str, Any] = {}
 
     def of_piece(self, piece: str) -> Any:
-        """The value of one pre-tokenization piece."""
+        """The value of one piece of letters, with or without a space before it."""
         raise NotImplementedError
 
     def of_text(self, text: str) -> Any:
@@ -81,11 +81,10 @@ class WordValues(dict):
         return self.marks[mark]
 
     def __missing__(self, word: str) -> Any:
-        start = word.rstrip(".,")
-        if len(start) < len(word) and start[-1:].isalnum():
-            value = self[start] + self.mark(word[len(start) :])
-        elif word.isalpha():
+        if word.isalpha():
             value = self.of_piece(" " + word)
+        elif (start := word.rstrip(".,")) != word and start[-1:].isalnum():
+            value = self[start] + self.mark(word[len(start) :])
         elif word[:1] == "\n":
             value = self.mark("\n") + (self.of_piece if word[1:].isalpha() else self.of_text)(word[1:])
         else:
@@ -96,9 +95,13 @@ class WordValues(dict):
         return value
 
 
+# Most words have few tokens.
+_PACK_FEW = [struct.Struct(f"<{n}I").pack for n in range(16)]
+
+
 def packed(ids: list[int]) -> bytes:
     """``ids`` as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return _PACK_FEW[len(ids)](*ids) if len(ids) < 16 else struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder(WordValues):
@@ -109,12 +112,16 @@ class Encoder(WordValues):
         with open(path, encoding="utf-8") as f:
             text = f.read()
         self.tokenizer = Tokenizer.from_str(text)
+        self.tokenize = self.tokenizer.model.tokenize
         self.by_word = splits_before_words(json.loads(text))
         self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
 
     def of_piece(self, piece: str) -> bytes:
-        symbols = piece.encode().decode("latin-1").translate(self.symbols)
-        return packed([t.id for t in self.tokenizer.model.tokenize(symbols)])
+        if piece.isascii():  # letters stand for themselves
+            symbols = piece.replace(" ", self.symbols[32])
+        else:
+            symbols = piece.encode().decode("latin-1").translate(self.symbols)
+        return packed([t.id for t in self.tokenize(symbols)])
 
     def of_text(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
