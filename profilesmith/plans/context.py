@@ -13,8 +13,6 @@ from profilesmith.sources.tables import latest_common_day, read_input, snapshot
 
 AUDIENCE_INPUTS = ("entity_device", "device_user", "user_profile")
 
-_resolved: dict[tuple[str, str], str] = {}
-
 
 def audience_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``entity_device, device_user, user_profile`` below ``root``."""
@@ -37,13 +35,10 @@ def resolve_as_of(spark: SparkSession, root: str, as_of: str | None = None) -> s
     if configured:
         parse_day(configured)
         return configured
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _resolved:
-        day = latest_common_day(*audience_inputs(spark, root))
-        if day is None:
-            raise ValueError(f"no day is present in all of {AUDIENCE_INPUTS} under {root}")
-        _resolved[key] = day
-    return _resolved[key]
+    day = latest_common_day(*audience_inputs(spark, root))
+    if day is None:
+        raise ValueError(f"no day is present in all of {AUDIENCE_INPUTS} under {root}")
+    return day
 
 
 def require_day(frames: dict[str, DataFrame], day: str) -> None:

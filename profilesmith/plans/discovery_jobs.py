@@ -15,6 +15,7 @@ from profilesmith.operators import interest as itr
 from profilesmith.operators import tags
 from profilesmith.plans.context import audience_inputs, resolve_as_of
 from profilesmith.plans.model_jobs import interest_features
+from profilesmith.session import shared_dir
 from profilesmith.sources.interest_log import read_log_lines
 
 
@@ -54,7 +55,8 @@ def lookalike_audience(
             return spark.createDataFrame([], "bpin string, rank int, user_pin string, score double")
         bpin = top["bpin"]
     audience = members.where(F.col("bpin") == bpin).select("user_pin")
-    vectors = _user_tag_vectors(spark, root, day)
+    shared_dir(spark)
+    vectors = _user_tag_vectors(spark, root, day).checkpoint()
     size = audience.count()
     centroid = (
         vectors.join(audience, "user_pin", "left_semi")
@@ -80,12 +82,12 @@ def lookalike_audience(
 def user_interest_clusters(
     spark: SparkSession, root: str, as_of: str | None = None, clusters: int = 12, seed: int = 11
 ) -> DataFrame:
-    """K-means segments of users by their long-horizon tags (hashed, L2-normalised)."""
+    """K-means segments of users by their long-horizon tag weights (log-scaled, hashed, L2-normalised)."""
     day = resolve_as_of(spark, root, as_of)
     features = interest_features(spark, root, day).where(F.size("terms") > 0)
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 12, binary=True),
+            HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 12),
             Normalizer(inputCol="tf", outputCol="features"),
             KMeans(k=clusters, seed=seed, maxIter=30),
         ]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profilesmith.config import (
+    DIMENSIONS,
     HORIZONS,
     LATE_AFTER_HOURS,
     LINE_FIELDS,
@@ -597,36 +598,40 @@ def user_interest_drift(spark: SparkSession, root: str, as_of: str | None = None
         [("long", None), ("short", F.col("dt") >= shift_day(day, -30))],
         markers=False,
     )
-    long_top = _top_tag(sums, "w_long")
-    short_top = _top_tag(sums.where(F.col("w_short").isNotNull()), "w_short")
-    return (
-        short_top.withColumnsRenamed({"tag": "top_short", "weight": "short_weight"})
-        .join(long_top.withColumnsRenamed({"tag": "top_long", "weight": "long_weight"}), ["user_pin", "dim"])
-        .where(F.col("top_short") != F.col("top_long"))
-        .select("user_pin", "dim", "top_short", "short_weight", "top_long", "long_weight")
+    heaviest = lambda w: F.min(F.when(F.col(w).isNotNull(), F.struct((-F.col(w)).alias("neg"), "tag")))
+    tops = sums.groupBy("user_pin", "dim").agg(heaviest("w_short").alias("s"), heaviest("w_long").alias("l"))
+    return tops.where(F.col("s.tag") != F.col("l.tag")).select(
+        "user_pin",
+        "dim",
+        F.col("s.tag").alias("top_short"),
+        (-F.col("s.neg")).alias("short_weight"),
+        F.col("l.tag").alias("top_long"),
+        (-F.col("l.neg")).alias("long_weight"),
     )
 
 
-def _top_tag(sums: DataFrame, weight: str) -> DataFrame:
-    """Heaviest tag per user and dimension, ties to the smallest tag."""
-    ranked = F.min(F.struct((-F.col(weight)).alias("neg"), F.col("tag"), F.col(weight).alias("w")))
-    return (
-        sums.groupBy("user_pin", "dim")
-        .agg(ranked.alias("_top"))
-        .select("user_pin", "dim", F.col("_top.tag").alias("tag"), F.col("_top.w").alias("weight"))
-    )
+def _daily_state(spark: SparkSession, root: str, first: str, last: str) -> tuple[DataFrame, DataFrame]:
+    """Checkpointed tag sums and present users per day, for the profiles of ``first .. last``."""
+    shared_dir(spark)
+    kept = kept_lines(_lines(spark, root).where(F.col("dt").between(shift_day(first, -LONGEST_LOOKBACK), last)))
+    return tags.tag_sums(kept, ("dt", "user_pin")).checkpoint(), kept.select("user_pin", "dt").distinct().checkpoint()
 
 
 def interest_profile_diff(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """Users added, removed or changed between the profiles of D - 1 and D."""
+    """Users added, removed or changed between the profiles of D - 1 and D.
+
+    The log is read once into sums per day, from which both profiles follow.
+    """
     day = resolve_as_of(spark, root, as_of)
     prev = shift_day(day, -1)
-    lines = _lines(spark, root)
-    now = itr.daily_interest_profile(lines, day)
-    before = itr.daily_interest_profile(lines, prev)
-    n = now.select("user_pin", F.struct(*PROFILE_COLUMNS).alias("a"))
-    b = before.select("user_pin", F.struct(*PROFILE_COLUMNS).alias("b"))
-    both = n.join(b, "user_pin", "full_outer")
+    sums, presence = _daily_state(spark, root, prev, day)
+    profile = F.struct(*PROFILE_COLUMNS)
+    of_day = lambda d: F.first(F.when(F.col("as_of") == d, profile), ignorenulls=True)
+    both = (
+        itr.profiles_from_daily_state(sums, presence, [prev, day])
+        .groupBy("user_pin")
+        .agg(of_day(day).alias("a"), of_day(prev).alias("b"))
+    )
     changed = sum(
         (F.col(f"a.{c}") != F.col(f"b.{c}")).cast("int") for c in PROFILE_COLUMNS
     )
@@ -665,10 +670,7 @@ def interest_profile_backfill(
     """
     end = resolve_as_of(spark, root, last)
     days = day_range(first or shift_day(end, 1 - (retention_days or RETENTION_DAYS)), end)
-    shared_dir(spark)
-    kept = kept_lines(_lines(spark, root).where(F.col("dt").between(shift_day(days[0], -LONGEST_LOOKBACK), end)))
-    sums = tags.tag_sums(kept, ("dt", "user_pin")).checkpoint()
-    presence = kept.select("user_pin", "dt").distinct().checkpoint()
+    sums, presence = _daily_state(spark, root, days[0], end)
     target = location or table_location(spark, table)
     done = set()
     if resume and table_exists(spark, table):
@@ -743,7 +745,7 @@ def brand_cooccurrence(
 
 
 def approx_distinct_tags_per_dimension(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """HyperLogLog estimate of distinct valid tags per dimension and horizon."""
+    """HyperLogLog estimate of distinct valid tags per dimension and horizon, 0 without valid tags."""
     day = resolve_as_of(spark, root, as_of)
     valid = tags.valid_tokens(_kept_long(spark, root, day), ("dt",))
     preds = itr.horizon_predicates(day)
@@ -752,8 +754,9 @@ def approx_distinct_tags_per_dimension(spark: SparkSession, root: str, as_of: st
     est = valid.groupBy("dim").agg(
         *[F.hll_sketch_estimate(F.hll_sketch_agg(F.when(p, F.col("tag")), 16)).alias(h) for h, p in preds]
     )
-    return est.unpivot(["dim"], [h for h, _ in preds], "horizon", "tags_est").select(
-        "dim", "horizon", F.col("tags_est").cast("double").alias("tags_est")
+    dims = spark.createDataFrame([(d,) for d in DIMENSIONS], "dim string").join(est, "dim", "left")
+    return dims.unpivot(["dim"], [h for h, _ in preds], "horizon", "tags_est").select(
+        "dim", "horizon", F.coalesce("tags_est", F.lit(0)).cast("double").alias("tags_est")
     )
 
 

@@ -1,7 +1,8 @@
 """Learned profile attributes: fill gender and age from interest tags with Spark ML.
 
-Features are a user's distinct long-horizon tags, hashed into a sparse vector
-(``HashingTF``), so the feature space is fixed whatever the vocabulary size.
+Features are a user's long-horizon tag weights on a log scale, hashed into a
+sparse vector (``HashingTF``), so the feature space is fixed whatever the
+vocabulary size.
 Training, scoring and evaluation all run as Spark jobs; the driver only reads
 the two evaluation numbers.
 """
@@ -23,7 +24,7 @@ from profilesmith.functions.attributes import first_value
 from profilesmith.operators import interest as itr
 from profilesmith.operators import tags
 from profilesmith.plans.context import audience_inputs, resolve_as_of
-from profilesmith.session import workspace_path
+from profilesmith.session import shared_dir, workspace_path
 from profilesmith.sources.interest_log import read_log_lines
 
 log = logging.getLogger(__name__)
@@ -34,30 +35,34 @@ FEATURE_BITS = 18
 def interest_features(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     """``user_pin, terms`` for every non-empty user with a kept line in the long horizon.
 
-    ``terms`` are the user's distinct ``dim=tag`` strings with a valid token;
-    users whose lines hold no valid token get an empty list.
+    ``terms`` are the user's ``dim=tag`` strings, each repeated once more for
+    every doubling of its summed weight, so counting terms gives weights on a
+    log scale. Users whose lines hold no valid token get an empty list. The
+    result is checkpointed, as fitting reads it many times.
     """
+    shared_dir(spark)
     kept = itr.window_lines(read_log_lines(spark, root), as_of, LONGEST_LOOKBACK, keep=()).where(
         F.col("user_pin") != ""
     )
     users = kept.select("user_pin").distinct()
+    repeats = 1 + F.floor(F.log2(F.col("weight") + 1.0)).cast("int")
     terms = (
-        tags.valid_tokens(kept, ("user_pin",))
-        .select("user_pin", F.concat_ws("=", "dim", "tag").alias("term"))
-        .distinct()
+        tags.tag_sums(kept, ("user_pin",))
+        .select("user_pin", F.array_repeat(F.concat_ws("=", "dim", "tag"), repeats).alias("term"))
         .groupBy("user_pin")
-        .agg(F.collect_list("term").alias("terms"))
+        .agg(F.flatten(F.collect_list("term")).alias("terms"))
     )
     return users.join(terms, "user_pin", "left").select(
         "user_pin", F.coalesce("terms", F.array().cast("array<string>")).alias("terms")
-    )
+    ).checkpoint()
 
 
-def _labelled(spark: SparkSession, root: str, as_of: str, attribute: str) -> DataFrame:
-    """First value of ``attribute`` for every profile row of day D (one row per user)."""
+def _labelled(spark: SparkSession, root: str, as_of: str, attribute: str, usable: list[str]) -> DataFrame:
+    """Every user with a profile row of day D and its first ``attribute`` value, NULL if not ``usable``."""
     _, _, up = audience_inputs(spark, root)
     rows = up.where((F.col("dt") == as_of) & F.col("user_pin").isNotNull() & (F.col("user_pin") != ""))
-    return rows.groupBy("user_pin").agg(F.max(first_value(attribute)).alias("value"))
+    value = first_value(attribute)
+    return rows.groupBy("user_pin").agg(F.max(F.when(value.isin(usable), value)).alias("value"))
 
 
 def _fit_and_score(
@@ -71,7 +76,7 @@ def _fit_and_score(
     train_all = features.join(labelled, "user_pin")
     train, test = train_all.randomSplit([0.8, 0.2], seed=seed)
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc")
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << FEATURE_BITS, binary=True)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << FEATURE_BITS)
     model = Pipeline(
         stages=[indexer, hasher, LogisticRegression(maxIter=60, regParam=0.02, elasticNetParam=0.0)]
     ).fit(train)
@@ -104,9 +109,9 @@ def gender_from_interests(spark: SparkSession, root: str, as_of: str | None = No
     """Predicted gender for profiled users without an 'M'/'F' value, from their interest tags."""
     day = resolve_as_of(spark, root, as_of)
     features = interest_features(spark, root, day)
-    values = _labelled(spark, root, day, "gender")
-    known = values.where(F.col("value").isin("M", "F")).select("user_pin", F.col("value").alias("label_text"))
-    unknown = values.where(~F.coalesce(F.col("value").isin("M", "F"), F.lit(False))).select("user_pin")
+    values = _labelled(spark, root, day, "gender", ["M", "F"])
+    known = values.where("value IS NOT NULL").select("user_pin", F.col("value").alias("label_text"))
+    unknown = values.where("value IS NULL").select("user_pin")
     scored, report = _fit_and_score(spark, features, known, unknown, "gender", seed)
     female = report["labels"].index("F")
     p_female = F.col("p")[female]
@@ -134,10 +139,9 @@ def age_from_interests(
         for r in firsts.where(F.col("v").isNotNull()).groupBy("v").count().where(F.col("count") >= min_share * total).collect()
     ]
     features = interest_features(spark, root, day)
-    values = _labelled(spark, root, day, "age")
-    in_bucket = F.coalesce(F.col("value").isin(buckets), F.lit(False))
-    known = values.where(in_bucket).select("user_pin", F.col("value").alias("label_text"))
-    unknown = values.where(~in_bucket).select("user_pin")
+    values = _labelled(spark, root, day, "age", buckets)
+    known = values.where("value IS NOT NULL").select("user_pin", F.col("value").alias("label_text"))
+    unknown = values.where("value IS NULL").select("user_pin")
     scored, _ = _fit_and_score(spark, features, known, unknown, "age", seed)
     return scored.select("user_pin", "predicted", F.array_max("p").alias("confidence"))
 

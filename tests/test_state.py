@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from profilesmith.operators.identity import propagate_attributes
 from profilesmith.operators.tags import parse_tokens
 from profilesmith.plans import interest_jobs as I
+from profilesmith.plans.model_jobs import interest_features
 
 DAY = "2025-12-31"
 SCHEMA = "dt string, file_name string, line string, landed_at timestamp"
@@ -57,6 +58,22 @@ def test_withdrawn_day_leaves_daily_sums(spark, tmp_path):
     assert {r["dt"] for r in I.interest_daily_tag_sums(spark, folder, "gone_sums").collect()} == {DAY}
 
 
+def test_model_features_follow_tag_weights(spark, tmp_path):
+    folder = str(tmp_path)
+    times = lambda: interest_features(spark, folder, DAY).first()["terms"].count("brand_id=a")
+    log(spark, folder, (DAY, "a:2", 1))
+    light = times()
+    log(spark, folder, (DAY, "a:200", 1))
+    assert 0 < light < times()
+
+
+def test_dimension_without_valid_tags_counts_zero(spark, tmp_path):
+    log(spark, str(tmp_path), (DAY, "no weight", 1))
+    rows = I.approx_distinct_tags_per_dimension(spark, str(tmp_path), DAY).collect()
+    assert len(rows) == 21
+    assert {r["tags_est"] for r in rows if r["dim"] == "brand_id"} == {0.0}
+
+
 def test_weight_beyond_64_bits_is_an_error(spark):
     with pytest.raises(Exception, match="beyond 64 bits"):
         parse_tokens(spark.createDataFrame([("a:99999999999999999999",)], "token string")).collect()
