@@ -15,6 +15,11 @@ def parse_day(day: str) -> _dt.date:
     return _dt.date.fromisoformat(day)
 
 
+def yesterday() -> str:
+    """The calendar day before today."""
+    return (_dt.date.today() - _dt.timedelta(days=1)).isoformat()
+
+
 def shift_day(day: str, days: int) -> str:
     """The day ``days`` calendar days after ``day`` (negative for earlier)."""
     return (parse_day(day) + _dt.timedelta(days=days)).isoformat()

@@ -19,7 +19,7 @@ from profilesmith.config import (
     PROFILE_DIMENSIONS,
     RETENTION_DAYS,
 )
-from profilesmith.functions.dates import compact_day, day_range, in_window, shift_day
+from profilesmith.functions.dates import compact_day, day_range, in_window, shift_day, yesterday
 from profilesmith.operators import interest as itr
 from profilesmith.operators.ranking import top_k_per_group
 from profilesmith.operators import sketches as sk
@@ -40,7 +40,7 @@ from profilesmith.sinks.tables import (
 )
 from profilesmith.functions.lines import line_fields
 from profilesmith.functions.tokens import TOKEN_PATTERN
-from profilesmith.sources.interest_log import kept_lines, parse_log_lines, read_log_lines
+from profilesmith.sources.interest_log import kept_lines, parse_log_lines, read_log_lines, read_log_text
 
 PROFILE_COLUMNS = [itr.profile_column(h, d) for h, _ in HORIZONS for d in PROFILE_DIMENSIONS]
 
@@ -246,15 +246,41 @@ def interest_profile_daily(
     table: str = "interest_profile",
     location: str | None = None,
     retention_days: int = RETENTION_DAYS,
+    fmt: str = "parquet",
+    files: int | None = None,
 ) -> DataFrame:
     """Publish the day's interest profile as partition ``dt = D``, then expire ``D - 7``.
 
     The 366-day window is read once. Retention runs only after the new
     partition is written, so a failed run never loses the previous profile.
+    ``fmt`` is the format of a new table, ``files`` the number of files to write.
     """
     day = resolve_as_of(spark, root, as_of)
     profile = itr.daily_interest_profile(_lines(spark, root), day)
-    out = publish_partition(profile, table, day, location or table_location(spark, table))
+    out = publish_partition(profile, table, day, location or table_location(spark, table), fmt, files)
+    expire_partition(spark, table, day, retention_days)
+    return out
+
+
+def interest_profile_from_text_days(
+    spark: SparkSession,
+    log_root: str,
+    as_of: str | None = None,
+    files: int = 1000,
+    missing: str = "error",
+    table: str = "interest_profile_orc",
+    retention_days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Publish the interest profile of D, by default yesterday, from text files as an ORC partition.
+
+    ``log_root`` holds one ``yyyy-MM-dd`` folder of raw lines per day. An absent
+    day stops the run before anything is written unless ``missing`` is
+    ``"skip"``. Partition ``D - 7`` goes once the new one is written.
+    """
+    day = as_of or yesterday()
+    lines = read_log_text(spark, log_root, shift_day(day, -LONGEST_LOOKBACK), day, missing)
+    profile = itr.daily_interest_profile(lines, day)
+    out = publish_partition(profile, table, day, table_location(spark, table), "orc", files)
     expire_partition(spark, table, day, retention_days)
     return out
 

@@ -101,11 +101,15 @@ def publish_partition(
     day: str,
     location: str | None = None,
     fmt: str = "parquet",
+    files: int | None = None,
 ) -> DataFrame:
-    """Create the table if needed, replace partition ``day`` and return its rows."""
+    """Create the table if needed, replace partition ``day`` and return its rows.
+
+    ``files`` fixes the number of files written.
+    """
     spark = df.sparkSession
     ensure_partitioned_table(spark, table, df.schema, location=location, fmt=fmt)
-    overwrite_partition(df, table, day)
+    overwrite_partition(df, table, day, files=files)
     spark.catalog.refreshTable(table)
     return spark.table(table).where(F.col("dt") == day).drop("dt")
 
