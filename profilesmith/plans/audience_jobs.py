@@ -179,9 +179,16 @@ def age_mix_per_entity(spark: SparkSession, root: str, as_of: str | None = None)
 
 
 def audience_preview(spark: SparkSession, root: str, as_of: str | None = None, n: int = 20) -> DataFrame:
-    """The first ``n`` profile rows in entity order (a distributed top-n, no full sort)."""
+    """The first ``n`` profile rows in entity order.
+
+    The ``n`` smallest entities with an audience are found first, and only
+    their links are profiled.
+    """
     day = resolve_as_of(spark, root, as_of)
-    return _profile_for(spark, root, day).orderBy("bpin").limit(n)
+    ed, du, up = audience_inputs(spark, root)
+    entities = aud.entities(aud.join_paths(ed, du, up, day, attrs=())).where(F.col("bpin").isNotNull())
+    links = ed.join(entities.orderBy("bpin").limit(n), "bpin", "left_semi")
+    return aud.daily_audience_profile(links, du, up, day).orderBy("bpin")
 
 
 def multi_bucket_entities(spark: SparkSession, root: str, as_of: str | None = None, n: int = 10) -> DataFrame:

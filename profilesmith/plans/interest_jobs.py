@@ -687,27 +687,25 @@ def interest_profile_backfill(
     ``last`` defaults to D and ``first`` to the oldest day retention keeps
     (``last - retention_days + 1``); ``retention_days=None`` keeps every day.
     The log is read once: per-day tag sums and presence for every day any
-    rebuilt profile needs are checkpointed to the shared folder, all days'
-    profiles are ranked in one job from that compact state, each day is
-    written as its own partition in one dynamic-partition write, and the
-    retention rule then runs for each day in order. With ``resume`` a restart
-    skips days already registered. Returns the rows of the rebuilt days with
-    ``dt``.
+    rebuilt profile needs are checkpointed to the shared folder. From that
+    compact state one day after the other is published, each followed by the
+    retention rule, so a stopped run leaves its finished days in place. With
+    ``resume`` a restart over the same log skips days already registered.
+    Returns the rows of the rebuilt days with ``dt``.
     """
     end = resolve_as_of(spark, root, last)
     days = day_range(first or shift_day(end, 1 - (retention_days or RETENTION_DAYS)), end)
-    sums, presence = _daily_state(spark, root, days[0], end)
     target = location or table_location(spark, table)
     done = set()
     if resume and table_exists(spark, table):
         done = set(registered_days(spark, table))
     todo = [d for d in days if d not in done]
     if todo:
-        profiles = itr.profiles_from_daily_state(sums, presence, todo).withColumnRenamed("as_of", "dt")
-        ensure_partitioned_table(spark, table, profiles.schema, location=target)
-        overwrite_days(profiles, table, todo)
-    if retention_days is not None and table_exists(spark, table):
-        for day in days:
+        sums, presence = _daily_state(spark, root, todo[0], todo[-1])
+    for day in days:
+        if day in todo:
+            publish_partition(itr.profile_from_daily_state(sums, presence, day), table, day, target)
+        if retention_days is not None:
             expire_partition(spark, table, day, retention_days)
     # Retention removes days older than the range's last week; read every
     # rebuilt day from its files so the result covers the whole range.

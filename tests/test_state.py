@@ -58,6 +58,30 @@ def test_withdrawn_day_leaves_daily_sums(spark, tmp_path):
     assert {r["dt"] for r in I.interest_daily_tag_sums(spark, folder, "gone_sums").collect()} == {DAY}
 
 
+def test_stopped_backfill_resumes_without_rewriting(spark, tmp_path, monkeypatch):
+    folder, target = str(tmp_path / "log"), tmp_path / "profiles"
+    log(spark, folder, ("2025-12-20", "a:2", 1))
+    run = lambda: I.interest_profile_backfill(
+        spark, folder, "2025-12-28", DAY, table="stopped_backfill", location=str(target), resume=True
+    )
+    publish, written = I.publish_partition, []
+
+    def stop_after_two(df, table, day, *rest):
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        written.append(day)
+        return publish(df, table, day, *rest)
+
+    monkeypatch.setattr(I, "publish_partition", stop_after_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run()
+    monkeypatch.setattr(I, "publish_partition", publish)
+    finished = {f: f.stat().st_mtime_ns for f in target.rglob("*.parquet")}
+    assert {f.parent.name for f in finished} == {"dt=2025-12-28", "dt=2025-12-29"}
+    assert sorted(r["dt"] for r in run().collect()) == ["2025-12-28", "2025-12-29", "2025-12-30", DAY]
+    assert all(f.stat().st_mtime_ns == at for f, at in finished.items())
+
+
 def test_model_features_follow_tag_weights(spark, tmp_path):
     folder = str(tmp_path)
     times = lambda: interest_features(spark, folder, DAY).first()["terms"].count("brand_id=a")
