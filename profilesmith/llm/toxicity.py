@@ -24,6 +24,9 @@ MARKS = re.compile(r"[\W_]+")
 GRAM = 5
 # Telling letter runs that a document of its own has at most.
 COPIED = 60
+# Surprise that settles whether most documents with a letter run are toxic, and whether a word with
+# a telling run is an insult although clean documents have it.
+DOUBT = 3.0
 # Words whose scores a worker keeps; beyond that it starts afresh.
 KNOWN_WORDS = 1_000_000
 LONGEST_SAMPLE = 20_000
@@ -201,13 +204,19 @@ def surprise(toxic: int, clean: int, share: float) -> float:
     return n * (p * log(p / share) + ((1 - p) * log((1 - p) / (1 - share)) if p < 1 else 0)) if p > share else 0.0
 
 
+def is_telling(toxic: int, clean: int, share: float, needed: float) -> bool:
+    """Whether toxic documents have a property more often than by chance, and are most of those that have it."""
+    return surprise(toxic, clean, share) > needed and surprise(toxic, clean, max(0.5, share)) > DOUBT
+
+
 def telling_grams(rows: list[tuple[str, int]]) -> set[str]:
-    """Letter runs that too many toxic and practically no clean documents have.
+    """Letter runs that more toxic documents have than chance explains, given the clean ones that have them.
 
-    A document with very many of them is one of many copies, whose words all
-    look telling; such documents do not count. Of the runs left, the one that
-    most documents have is taken first and settles the words that contain it,
-    so endings that merely go with a telling stem are not taken.
+    A few clean documents with a run, such as quotations or wrong labels, do
+    not clear it. A document with very many of them is one of many copies, whose words all
+    look telling; such documents do not count. Of the runs left, the most
+    surprising one is taken first and settles the words that contain it, so
+    endings that merely go with a telling stem are not taken.
     """
     texts, numbers, of_word = dict(rows), {}, {}
 
@@ -226,7 +235,7 @@ def telling_grams(rows: list[tuple[str, int]]) -> set[str]:
         having = count(sets[i] for i in left)
         needed = log(max(2, np.count_nonzero(having))) + 1
         telling = np.array([
-            g for g in np.flatnonzero(having > 1000 * clean) if surprise(int(having[g]), int(clean[g]), share) > needed
+            g for g in np.flatnonzero(having) if is_telling(int(having[g]), int(clean[g]), share, needed)
         ], np.int64)
         left = [i for i in left if np.isin(sets[i], telling).sum() <= COPIED]
 
@@ -235,13 +244,13 @@ def telling_grams(rows: list[tuple[str, int]]) -> set[str]:
     chosen: set[int] = set()
     while found:
         documents = Counter(g for _, g in {(i, g) for i, runs in found for g in runs})
-        best = max(documents, key=lambda g: (documents[g], g), default=None)
-        if best is None or surprise(documents[best], int(clean[best]), share) <= needed:
+        best = max(documents, key=lambda g: (surprise(documents[g], int(clean[g]), share), documents[g], g), default=None)
+        if best is None or not is_telling(documents[best], int(clean[best]), share, needed):
             break
         # A copy of the document before it is no further evidence.
         supporters = [sets[i] for i in sorted({i for i, runs in found if best in runs})]
         own = 1 + sum(2 * np.isin(a, b).sum() < min(len(a), len(b)) for a, b in zip(supporters, supporters[1:]))
-        if surprise(own, int(clean[best]), share) > needed:
+        if is_telling(own, int(clean[best]), share, needed):
             chosen.add(best)
             found = [(i, runs) for i, runs in found if best not in runs]
         else:
@@ -249,12 +258,27 @@ def telling_grams(rows: list[tuple[str, int]]) -> set[str]:
     return {g for g, number in numbers.items() if number in chosen}
 
 
+def sorted_words(rows: list[tuple[str, int]], telling: set[str]) -> tuple[list[str], list[str]]:
+    """Insults and clean words of labelled texts.
+
+    A word with a telling run is an insult if no clean document has it, or if
+    its toxic documents outweigh the clean ones that quote it or are labelled
+    wrongly. If a single clean document has it and they do not, it is neither.
+    """
+    texts = dict(rows)
+    toxic, clean = (Counter(w for t, y in texts.items() if bool(y) == kind for w in words(t)) for kind in (True, False))
+    share = min(0.999, max(1e-3, sum(map(bool, texts.values())) / max(1, len(texts))))
+    suspects = {w for w in toxic.keys() | clean.keys() if grams(w) & telling}
+    insults = {w for w in suspects if toxic[w] and (not clean[w] or surprise(toxic[w], clean[w], share) > DOUBT)}
+    return sorted(insults), sorted(w for w in clean if w not in suspects or w not in insults and clean[w] > 1)
+
+
 def train(docs: DataFrame, labels: DataFrame, most_per_class: int = 2000, landmarks: int = 160) -> ToxicityModel:
     """Learn from labelled documents (``labels``: ``doc_id, toxic``).
 
     At most ``most_per_class`` documents of each class and of up to
     ``LONGEST_SAMPLE`` characters are used, chosen by a hash of their ids.
-    Insults are the words with letter runs that only toxic documents have; the
+    Insults are the words with letter runs typical of toxic documents; the other
     words of clean documents are their counterpart. Without such words every
     text scores below one half.
     """
@@ -266,9 +290,7 @@ def train(docs: DataFrame, labels: DataFrame, most_per_class: int = 2000, landma
     # Bounded by the two limits above.
     sample = usable.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).orderBy("doc_id", "text")
     rows = [(r["text"], r["toxic"]) for r in sample.select("text", "toxic").collect()]
-    telling = telling_grams(rows)
-    clean = sorted({w for t, y in rows if not y for w in words(t)})
-    insults = sorted({w for t, y in rows if y for w in words(t) if grams(w) & telling} - set(clean))
+    insults, clean = sorted_words(rows, telling_grams(rows))
     if not insults or not clean:
         return ToxicityModel(np.zeros(LETTERS**3), -1.0)
     return calibrated(fit_words(insults, clean, landmarks), rows)

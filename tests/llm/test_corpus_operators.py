@@ -153,6 +153,19 @@ def test_toxicity_learns_insults(spark, none):
     assert toxicity.score_documents(docs, toxicity.train(none, labels)).where("score >= 0.5").count() == 0
 
 
+def test_quoted_insults_and_wrong_labels_do_not_clear_an_insult(spark):
+    # Made-up insults in made-up prose; clean documents quote each of them, and some labels are wrong.
+    rng, vocabulary = np.random.default_rng(1), ["".join(s) for s in np.random.default_rng(2).choice(list("aeilnorst"), (400, 6))]
+    insult = lambda i: "blockhead" if i % 8 else "dunderhead"
+    rows = [(i, " ".join([*rng.choice(vocabulary, 30), *[insult(i)] * (i % 4 == 0 or i in (1, 2, 3))])) for i in range(400)]
+    rows += [(400, "he wrote dunderhead and meant it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    wrong = (20, 40, 44)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 and i not in wrong and i < 400)) for i in [*range(300), 400]], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_documents(docs, toxicity.train(docs, labels)).collect()}
+    assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
+
+
 def test_nearest_directory_states_the_licence(spark):
     notices = license_scan.NOTICES
     files = spark.createDataFrame([
