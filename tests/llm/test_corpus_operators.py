@@ -178,6 +178,21 @@ def test_nearest_directory_states_the_licence(spark):
     assert license_scan.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_licence_texts_and_notices_in_longer_lines(spark):
+    text = lambda name: (license_scan.TEXTS / f"{name}.txt").read_text("utf-8")
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "MIT", "Unlicense"]
+    prose = " ".join(f"word{i}" for i in range(60))
+    files = spark.createDataFrame([
+        *((f"{name}/LICENSE", f"Copyright (c) 2020 Some Author\n\n{text(name)}") for name in names),
+        *((f"{name}/a.txt", "plain text") for name in names),
+        ("x/long.txt", f"{prose} {license_scan.NOTICES['CC-BY-4.0']} {prose}"),
+        ("x/header.txt", f"{prose} {license_scan.HEADERS['LGPL-3.0']} {prose}"), ("x/none.txt", prose),
+    ], "path string, text string")
+    found = {r["path"]: r["license"] for r in license_scan.scan_licenses(files).collect()}
+    assert {name: (found[f"{name}/LICENSE"], found[f"{name}/a.txt"]) for name in names} == {name: (name, name) for name in names}
+    assert (found["x/long.txt"], found["x/header.txt"], found["x/none.txt"]) == ("CC-BY-4.0", "LGPL-3.0", None)
+
+
 @pytest.mark.parametrize("block_bytes", [3, 1000])
 def test_backoff_scores(spark, docs, none, block_bytes):
     texts = {1: "a b a b", 2: "a b c", 3: "c c z", 4: None, 5: ""}
