@@ -96,8 +96,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def page_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licence that holds for each web page."""
-    files = page_files(table(spark, root, "pages"))
-    return files.select("page_id", "path").join(scan_licenses(files.select("path", "text")), "path", "left")
+    return scan_licenses(page_files(table(spark, root, "pages"))).select("path", "page_id", "license", "similarity", "stated_in")
 
 
 def corpus_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -167,10 +167,12 @@ def ancestors(path: Column) -> Column:
 def scan_licenses(files: DataFrame, templates: Iterable[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """The licence of every file: the columns of ``files`` but its text, and ``license, similarity, stated_in``.
 
-    ``files`` has ``path`` and ``text``. A file's own notice
+    ``files`` has ``path`` and ``text``, and may have more columns that tell
+    apart files of one path, such as ``query`` for pages. A file's own notice
     counts first. Other files take the licence of the nearest directory above
     them whose licence file or index page states one; ``stated_in`` names that
-    directory, or the file itself. Files without either have NULL in all three. Rows that agree in
+    directory, or the file itself. Pages with a query do not speak for their
+    directory. Files without either have NULL in all three. Rows that agree in
     all columns but the text are one file; a NULL path inherits nothing.
     """
     own = [c for c in files.columns if c != "text"]
@@ -178,6 +180,8 @@ def scan_licenses(files: DataFrame, templates: Iterable[tuple[str, str]] | None
     stated = stored(stated_licenses(files, all_templates() if templates is None else templates, least))
     path = F.col("file.path")
     speaks = path.rlike(DIRECTORY_FILE) & path.contains("/")
+    if "query" in own:
+        speaks &= F.col("file.query").isNull()
     of_directory = (
         stated.where(speaks)
         .groupBy(F.regexp_replace(path, r"[^/]*$", "").alias("directory"))
@@ -201,5 +205,6 @@ def scan_licenses(files: DataFrame, templates: Iterable[tuple[str, str]] | None
 def page_files(pages: DataFrame) -> DataFrame:
     """Web pages as files: the path is the address without scheme, query and fragment."""
     path = F.regexp_replace(F.regexp_replace("url", r"[?#].*$", ""), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
+    query = F.regexp_extract("url", r"^[^?#]*\?([^#]+)", 1)
     text = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>", "\n"), r"<[^>]*>", "\n")
-    return pages.select("page_id", path.alias("path"), text.alias("text"))
+    return pages.select("page_id", path.alias("path"), F.nullif(query, F.lit("")).alias("query"), text.alias("text"))

@@ -193,6 +193,16 @@ def test_licence_texts_and_notices_in_longer_lines(spark):
     assert (found["x/long.txt"], found["x/header.txt"], found["x/none.txt"]) == ("CC-BY-4.0", "LGPL-3.0", None)
 
 
+def test_pages_of_one_path_keep_their_own_notices(spark):
+    mit, apache = license_scan.NOTICES["MIT"], license_scan.NOTICES["Apache-2.0"]
+    pages = spark.createDataFrame([
+        (1, "http://a.example/index.php?id=1", mit), (2, "http://a.example/index.php?id=2", apache),
+        (3, "http://a.example/index.php?id=3", "no notice"), (4, None, mit), (5, None, "no notice"),
+    ], "page_id long, url string, html string")
+    found = {r["page_id"]: r["license"] for r in license_scan.scan_licenses(license_scan.page_files(pages)).collect()}
+    assert found == {1: "MIT", 2: "Apache-2.0", 3: None, 4: "MIT", 5: None}
+
+
 @pytest.mark.parametrize("block_bytes", [3, 1000])
 def test_backoff_scores(spark, docs, none, block_bytes):
     texts = {1: "a b a b", 2: "a b c", 3: "c c z", 4: None, 5: ""}
