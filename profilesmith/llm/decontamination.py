@@ -71,12 +71,12 @@ def seeds(tokens: list[str], shortest: int) -> Iterator[tuple[str, ...]]:
     return zip(*(tokens[i:] for i in range(shortest)))
 
 
-def test_blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int, list[str]]]]:
+def test_blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int | None, list[str]]]]:
     """The test passages in blocks of at most ``block_words`` words (or one passage)."""
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
         tokens = words(row[1])
-        if not tokens or row[0] is None:
+        if not tokens:
             continue
         if block and size + len(tokens) > block_words:
             yield block
@@ -90,7 +90,7 @@ def test_blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[i
 class Tests:
     """A block of test passages, found by their shared words and then tiled."""
 
-    def __init__(self, block: list[tuple[int, list[str]]], shortest: int, coverage: float):
+    def __init__(self, block: list[tuple[int | None, list[str]]], shortest: int, coverage: float):
         self.coverage, self.shortest, self.items = coverage, shortest, block
         self.by_length: dict[int, dict[tuple[str, ...], set[int]]] = defaultdict(lambda: defaultdict(set))
         for at, (_, tokens) in enumerate(block):
@@ -99,7 +99,7 @@ class Tests:
                 self.by_length[n][seed].add(at)
         self.by_length = {n: dict(found) for n, found in self.by_length.items()}
 
-    def hits(self, text: str | None) -> list[tuple[int, float]]:
+    def hits(self, text: str | None) -> list[tuple[int | None, float]]:
         """Each passage with at least ``coverage`` of its words in ``text``, and that share."""
         tokens, shared = words(text), set()
         for n, known in self.by_length.items():
@@ -125,7 +125,8 @@ def contaminated(
 
     A passage counts when tiles of at least ``shortest`` words cover the share
     ``coverage`` of its words, in any order; a passage shorter than that must
-    occur whole. Passages without words match nothing. Tests go to the tasks in
+    occur whole. Passages without words match nothing; those without an id are
+    found too, with a NULL ``item_id``. Tests go to the tasks in
     blocks of bounded size, each block meeting every document, so neither table
     is shuffled.
     """

@@ -137,6 +137,15 @@ def test_reordered_passages_are_found(spark, docs, none):
     assert decontamination.drop_contaminated(docs, tests.limit(0)).count() == len(ROWS)
 
 
+def test_passages_without_an_id_are_found(spark):
+    passage = "alpha beta gamma delta epsilon zeta"
+    tests = spark.createDataFrame([(None, passage)], "item_id long, text string")
+    rows = spark.createDataFrame([(1, f"intro {passage} end"), (2, "nothing here")], "doc_id long, text string")
+    found = decontamination.contaminated(rows, tests).collect()
+    assert [(r["doc_id"], r["item_id"], r["coverage"]) for r in found] == [(1, None, 1.0)]
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(rows, tests).collect()] == [2]
+
+
 def test_toxicity_learns_insults(spark, none):
     # Made-up insults in made-up prose.
     rng, vocabulary = np.random.default_rng(1), ["".join(s) for s in np.random.default_rng(2).choice(list("aeilnorst"), (400, 6))]
