@@ -99,8 +99,8 @@ class Tests:
                 self.by_length[n][seed].add(at)
         self.by_length = {n: dict(found) for n, found in self.by_length.items()}
 
-    def hits(self, text: str | None) -> list[tuple[int | None, float]]:
-        """Each passage with at least ``coverage`` of its words in ``text``, and that share."""
+    def hits(self, text: str | None) -> list[tuple[int | None, float, bool]]:
+        """Each passage with at least ``coverage`` of its words in ``text``, that share, and whether it is short."""
         tokens, shared = words(text), set()
         for n, known in self.by_length.items():
             for seed in known.keys() & set(seeds(tokens, n)):
@@ -114,24 +114,25 @@ class Tests:
             ids = [numbers.setdefault(w, len(numbers) + 1) for w in test]
             share = covered(document, ids, min(self.shortest, len(test))) / len(test)
             if share >= self.coverage:
-                out.append((item_id, share))
+                out.append((item_id, share, len(test) < self.shortest))
         return out
 
 
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.5, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """``doc_id, item_id, coverage`` of each document that holds a test passage.
+    """``doc_id, item_id, coverage, short`` of each document that holds a test passage.
 
     A passage counts when tiles of at least ``shortest`` words cover the share
     ``coverage`` of its words, in any order; a passage shorter than that must
-    occur whole. Passages without words match nothing; those without an id are
+    occur whole and is marked ``short``, as such words also occur by chance.
+    Passages without words match nothing; those without an id are
     found too, with a NULL ``item_id``. Tests go to the tasks in
     blocks of bounded size, each block meeting every document, so neither table
     is shuffled.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema, found = "doc_id long, item_id long, coverage double", None
+    schema, found = "doc_id long, item_id long, coverage double, short boolean", None
     for block in test_blocks(benchmark, block_words):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
@@ -139,13 +140,13 @@ def contaminated(
             tests = Tests(shared.value, shortest, coverage)
             for batch in batches:
                 hits = [
-                    (doc_id, item_id, share)
+                    (doc_id, *hit)
                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for item_id, share in tests.hits(text)
+                    for hit in tests.hits(text)
                 ]
-                columns = list(zip(*hits)) or [(), (), ()]
-                types = (pa.int64(), pa.int64(), pa.float64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "item_id", "coverage"])
+                columns = list(zip(*hits)) or [(), (), (), ()]
+                types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "item_id", "coverage", "short"])
 
         part = rows.mapInArrow(search, schema)
         found = part if found is None else found.unionByName(part)
@@ -153,6 +154,6 @@ def contaminated(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that hold a test passage."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
+    """The rows of ``docs`` without those that hold a test passage; a short passage alone drops no document."""
+    found = contaminated(docs, benchmark).where(~F.col("short")).select(F.col("doc_id").alias("_found")).distinct()
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")

@@ -146,6 +146,15 @@ def test_passages_without_an_id_are_found(spark):
     assert [r["doc_id"] for r in decontamination.drop_contaminated(rows, tests).collect()] == [2]
 
 
+def test_short_passages_alone_drop_no_document(spark):
+    passage = "alpha beta gamma delta epsilon zeta"
+    tests = spark.createDataFrame([(1, "New York"), (2, passage)], "item_id long, text string")
+    rows = spark.createDataFrame([(1, "a day in New York"), (2, f"New York {passage}")], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["short"]) for r in decontamination.contaminated(rows, tests).collect()}
+    assert found == {(1, 1, True), (2, 1, True), (2, 2, False)}
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(rows, tests).collect()] == [1]
+
+
 def test_toxicity_learns_insults(spark, none):
     # Made-up insults in made-up prose.
     rng, vocabulary = np.random.default_rng(1), ["".join(s) for s in np.random.default_rng(2).choice(list("aeilnorst"), (400, 6))]
