@@ -54,3 +54,25 @@ def number_rows(df: DataFrame, *order: str, number: str = "row_number") -> DataF
         .withColumn(number, F.col("_offset") + F.col("_place").bitwiseAND((1 << 33) - 1))
         .drop("_part", "_place", "_offset")
     )
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, most_per_class: int, longest: int
+) -> tuple[list[tuple[str, int]], dict[int, float]]:
+    """Texts with their label 0 or 1, and how many labelled documents each of a class stands for.
+
+    At most ``most_per_class`` documents of each class and of up to ``longest``
+    characters come to the driver, chosen by a hash of their ids. NULL texts count
+    as empty; other labels and NULL ids are left out.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    usable = docs.select("doc_id", text.alias("text")).where(F.length("text") <= longest)
+    ids = stored(usable.select("doc_id").join(known, F.col("doc_id") == F.col("_id")).select("_id", "_label"))
+    order = [F.xxhash64("_id"), F.col("_id")]
+    chosen = [ids.where(F.col("_label") == y).orderBy(*order).limit(most_per_class) for y in (0, 1)]
+    # Bounded by the two limits above.
+    sample = usable.join(F.broadcast(chosen[0].unionByName(chosen[1])), F.col("doc_id") == F.col("_id")).orderBy("doc_id", "text")
+    rows = [(r["text"], r["_label"]) for r in sample.select("text", "_label").collect()]
+    total = {r["_label"]: r["count"] for r in ids.groupBy("_label").count().collect()}
+    return rows, {y: total.get(y, 0) / max(1, sum(own == y for _, own in rows)) for y in (0, 1)}

@@ -12,6 +12,8 @@ from profilesmith.llm.decontamination import contaminated
 from profilesmith.llm.exact_dedup import mark_duplicates
 from profilesmith.llm.license_scan import page_files, scan_licenses
 from profilesmith.llm.ngram_scores import backoff_scores
+from profilesmith.llm.quality import score_quality
+from profilesmith.llm.quality import train as train_quality
 from profilesmith.llm.sharding import assign_shards
 from profilesmith.llm.simhash_dedup import near_duplicates
 from profilesmith.llm.source_mixing import mix_sources
@@ -102,3 +104,13 @@ def page_licenses(spark: SparkSession, root: str) -> DataFrame:
 def corpus_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well the other documents predict each document."""
     return backoff_scores(table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of all documents, learnt from two thirds of the labelled ones."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    kept_back = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = score_quality(docs, train_quality(docs, labels.where(~kept_back)))
+    return scores.select(
+        "doc_id", F.coalesce(kept_back, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
