@@ -14,24 +14,34 @@ from profilesmith.llm.vectors import matrix
 
 # A vector with more than this share of all rows is looked up by broadcast; so there are at most as many.
 HOT_SHARE = 256
+# Tasks that add up the sums of all others.
+MERGERS = 8
 # Components whose variance is smaller than this part of the largest are rounding errors.
 FLAT = 1e-12
 
 
 def summed(rows: DataFrame, entries: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """``entries(vectors, weights)`` added up over ``vector, weight`` rows; each task sends one value per entry."""
+    """``entries(vectors, weights)`` added up over ``vector, weight`` rows.
 
-    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each task sends one row with its sums; ``MERGERS`` tasks add these up for the driver.
+    """
+
+    def add(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in batches:
-            if batch.num_rows:
-                own = entries(matrix(batch.column(0)), batch.column(1).to_numpy()).ravel()
-                total = own if total is None else total + own
+        for part in parts:
+            total = part if total is None else total + part
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "value"])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(np.array([0, len(total)], "i4"), pa.array(total))], ["sums"])
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add(entries(matrix(b.column(0)), b.column(1).to_numpy()).ravel() for b in batches if b.num_rows)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add(matrix(b.column(0)).sum(0) for b in batches if b.num_rows)
 
-    parts = rows.select("vector", "weight").mapInArrow(part, f"at long, value {kind}")
-    return np.array([r["value"] for r in parts.groupBy("at").agg(F.sum("value").alias("value")).orderBy("at").collect()])
+    schema = f"sums array<{kind}>"
+    parts = rows.select("vector", "weight").mapInArrow(multiply, schema).repartition(MERGERS).mapInArrow(merge, schema)
+    return np.sum([r["sums"] for r in parts.collect()], axis=0)
 
 
 def covariance(rows: DataFrame, centred: Callable[[np.ndarray], np.ndarray], n: int) -> np.ndarray:
