@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +34,27 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as keep it apart from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces with at most ``most_bytes`` of text in column ``text``, or one row."""
+    for batch in batches:
+        if batch.num_rows:
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            start = 0
+            while start < len(sizes):
+                full = int(np.searchsorted(sizes, most_bytes + (sizes[start - 1] if start else 0), "right"))
+                end = max(start + 1, full)
+                yield batch.slice(start, end - start)
+                start = end
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is."""
     return F.translate(text, UPPER, UPPER.lower())

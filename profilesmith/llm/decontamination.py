@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profilesmith.llm.common import free_name
+
 WORD = re.compile(r"\w+")
 BASE, PRIME = 1_000_003, (1 << 61) - 1
 # Words of test passages that one pass over the documents carries.
@@ -155,5 +157,5 @@ def contaminated(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that hold a test passage; a short passage alone drops no document."""
-    found = contaminated(docs, benchmark).where(~F.col("short")).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    found = contaminated(docs, benchmark).where(~F.col("short")).select(F.col("doc_id").alias(name := free_name(docs, "found"))).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")

@@ -17,7 +17,7 @@ from profilesmith.llm.quality import train as train_quality
 from profilesmith.llm.sharding import assign_shards
 from profilesmith.llm.simhash_dedup import near_duplicates
 from profilesmith.llm.source_mixing import mix_sources
-from profilesmith.llm.token_counts import token_counts as count_tokens
+from profilesmith.llm.token_counts import prefix_table, within_budget
 from profilesmith.llm.token_files import id_checksums, read_token_files, write_token_files
 from profilesmith.llm.toxicity import ToxicityModel, score_documents, train
 
@@ -56,8 +56,10 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Exact token counts of all documents and which of them pass the context length."""
-    return count_tokens(table(spark, root, "documents"), tokenizer_file(), CONTEXT_TOKENS)
+    """Exact token counts of all documents and which of them pass the context length, from stored prefix counts."""
+    path = run_folder(spark, "prefix-counts")
+    prefix_table(table(spark, root, "documents"), tokenizer_file()).write.option("compression", "zstd").parquet(path)
+    return within_budget(spark.read.parquet(path), CONTEXT_TOKENS)
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilesmith.llm.common import stored
+from profilesmith.llm.common import free_name, stored
 from profilesmith.operators.identity import component_roots
 
 BITS = 64
@@ -230,5 +230,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -
     Rows that repeat an id stay or go together.
     """
     kept = near_duplicates(docs, shingle, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = kept.select(F.col("doc_id").alias(name := free_name(docs, "kept"))).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profilesmith.llm.common import WORD_PATTERN, number_rows, stored
+from profilesmith.llm.common import WORD_PATTERN, free_name, number_rows, stored
 
 # Buckets that the documents of one source and length are numbered in.
 BUCKETS = 64
@@ -132,6 +132,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Rows that repeat an id are taken equally often.
     """
-    copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
-    repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    key, times, copy = (free_name(docs, name) for name in ("id", "times", "copy"))
+    copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").cast("int").alias(times))
+    repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col(key)))
+    return repeated.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)

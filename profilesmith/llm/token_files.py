@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from profilesmith.llm.common import small_batches
 from profilesmith.llm.tokens import encoder
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, token_ids array<int>"
@@ -26,7 +27,7 @@ def encode_in_order(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFr
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end, part, start = encoder(tokenizer_path), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             ids = [words.ids(t or "") + end for t in batch.column(1).to_pylist()]
             counts = np.fromiter((len(x) // 4 for x in ids), "i8", len(ids))
             ends = np.cumsum(counts)
@@ -41,7 +42,7 @@ def encode_in_order(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFr
                 ],
                 ["doc_id", "part", "part_start", "n_tokens", "token_ids"],
             )
-            start += int(ends[-1]) if len(ends) else 0
+            start += int(ends[-1])
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -47,13 +47,17 @@ class WordValues(dict):
     A key is a word without its leading space, or with its leading line break.
     Letters form one piece and the stops after them another, so ``word``,
     ``word,`` and ``word.`` share their work.
-    The mapping is emptied when it reaches ``max_words``; that costs time,
-    never a result.
+    Once the words held have ``max_letters``, they make room for new ones; those
+    seen again come back from ``before``, the words held until then. Longer words
+    than ``LONGEST_KEPT`` are not held at all. That costs time, never a result.
     """
 
-    def __init__(self, max_words: int):
+    LONGEST_KEPT = 64
+
+    def __init__(self, max_letters: int):
         super().__init__()
-        self.max_words = max_words
+        self.max_letters, self.letters = max_letters, 0
+        self.before: dict[str, Any] = {}
         self.marks: dict[str, Any] = {}
 
     def of_piece(self, piece: str) -> Any:
@@ -74,14 +78,17 @@ class WordValues(dict):
 
     def mark(self, mark: str) -> Any:
         """The value of stops or a line break."""
-        if mark not in self.marks:
-            if len(self.marks) >= self.max_words:
-                self.marks.clear()
-            self.marks[mark] = self.of_text(mark)
-        return self.marks[mark]
+        value = self.marks.get(mark)
+        if value is None:
+            value = self.of_text(mark)
+            if len(mark) <= self.LONGEST_KEPT and len(self.marks) < 10_000:
+                self.marks[mark] = value
+        return value
 
     def __missing__(self, word: str) -> Any:
-        if word.isalpha():
+        if word in self.before:
+            value = self.before[word]
+        elif word.isalpha():
             value = self.of_piece(" " + word)
         elif (start := word.rstrip(".,")) != word and start[-1:].isalnum():
             value = self[start] + self.mark(word[len(start) :])
@@ -89,9 +96,12 @@ class WordValues(dict):
             value = self.mark("\n") + (self.of_piece if word[1:].isalpha() else self.of_text)(word[1:])
         else:
             value = self.of_text(" " + word)
-        if len(self) >= self.max_words:
-            self.clear()
-        self[word] = value
+        if len(word) <= self.LONGEST_KEPT:
+            if self.letters >= self.max_letters:
+                self.before, self.letters = dict(self), 0
+                self.clear()
+            self[word] = value
+            self.letters += len(word)
         return value
 
 
@@ -107,8 +117,8 @@ def packed(ids: list[int]) -> bytes:
 class Encoder(WordValues):
     """Token ids of texts as little-endian 32-bit integers."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
-        super().__init__(max_words)
+    def __init__(self, path: str, max_letters: int = 2_400_000):
+        super().__init__(max_letters)
         with open(path, encoding="utf-8") as f:
             text = f.read()
         self.tokenizer = Tokenizer.from_str(text)

@@ -6,15 +6,15 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 from math import log
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilesmith.llm.common import stored
+from profilesmith.llm.common import labelled_sample, small_batches
 
 LETTERS = 40
 # Subsequences of three characters count within this many characters, less for every gap.
@@ -22,14 +22,16 @@ SPAN, DECAY = 7, 0.6
 SPACED_OUT = re.compile(r"(?<!\S)\w(?:\s+\w){3,}(?!\S)")
 MARKS = re.compile(r"[\W_]+")
 GRAM = 5
-# Telling letter runs that a document of its own has at most.
-COPIED = 60
+# Two documents are copies if this many of their SKETCH words with the smallest hashes agree.
+SKETCH, COPIED = 16, 12
 # Surprise that settles whether most documents with a letter run are toxic, and whether a word with
 # a telling run is an insult although clean documents have it.
 DOUBT = 3.0
 # Words whose scores a worker keeps; beyond that it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 LONGEST_SAMPLE = 20_000
+# Letters whose subsequences are held at once.
+LETTERS_AT_ONCE = 100_000
 # Examples with an inserted letter that each insult adds to the training words.
 INSERTIONS = 4
 
@@ -90,9 +92,10 @@ class ToxicityModel:
     def margins(self, items: list[str]) -> np.ndarray:
         out = np.full(len(items), self.bias)
         for places, codes in by_length(items):
-            for at in range(0, len(places), 20_000):
-                keys, values = subsequences(codes[at : at + 20_000])
-                out[places[at : at + 20_000]] += (self.weights[keys] * values).sum(1)
+            rows = max(1, LETTERS_AT_ONCE // codes.shape[1])
+            for at in range(0, len(places), rows):
+                keys, values = subsequences(codes[at : at + rows])
+                out[places[at : at + rows]] += (self.weights[keys] * values).sum(1)
         return out
 
     def highest(self, texts: list[str | None], known: dict[str, float]) -> np.ndarray:
@@ -209,53 +212,64 @@ def is_telling(toxic: int, clean: int, share: float, needed: float) -> bool:
     return surprise(toxic, clean, share) > needed and surprise(toxic, clean, max(0.5, share)) > DOUBT
 
 
+def without_copies(texts: list[set[str]]) -> list[int]:
+    """The places of texts (as sets of words) that are no copies of ones before them, also with some words changed.
+
+    Texts of fewer than ``SKETCH`` words are copies only if their words are all the same.
+    """
+    kept, holders, short = [], defaultdict(list), set()
+    for i, own in enumerate(texts):
+        if len(own) < SKETCH:
+            if (key := frozenset(own)) not in short:
+                short.add(key)
+                kept.append(i)
+            continue
+        sketch = sorted(crc32(w.encode()) for w in own)[:SKETCH]
+        if max(Counter(j for h in sketch for j in holders[h]).values(), default=0) < COPIED:
+            kept.append(i)
+            for h in sketch:
+                holders[h].append(i)
+    return kept
+
+
 def telling_grams(rows: list[tuple[str, int]]) -> set[str]:
     """Letter runs that more toxic documents have than chance explains, given the clean ones that have them.
 
     A few clean documents with a run, such as quotations or wrong labels, do
-    not clear it. A document with very many of them is one of many copies, whose words all
-    look telling; such documents do not count. Of the runs left, the most
-    surprising one is taken first and settles the words that contain it, so
-    endings that merely go with a telling stem are not taken.
+    not clear it. Copies of a toxic document are no further evidence; otherwise
+    all their words would look telling. Of the runs found, the most surprising
+    one is taken first and settles the words that contain it, so endings that
+    merely go with a telling stem are not taken.
     """
-    texts, numbers, of_word = dict(rows), {}, {}
-
-    def numbered(text: str) -> np.ndarray:
-        new = [w for w in words(text) if w not in of_word]
-        of_word.update((w, np.array([numbers.setdefault(g, len(numbers)) for g in grams(w)], np.int32)) for w in new)
-        return np.unique(np.concatenate([np.empty(0, np.int32), *map(of_word.__getitem__, words(text))]))
-
-    sets = [numbered(text) for text in texts]
-    toxic = np.array(list(texts.values()), bool)
-    count = lambda chosen: np.bincount(np.concatenate([np.empty(0, np.int32), *chosen]), minlength=len(numbers))
-    clean = count(s for s, y in zip(sets, toxic) if not y)
-    share = min(0.999, max(1e-3, float(toxic.mean()) if len(toxic) else 0))
-    left, telling = np.flatnonzero(toxic), np.empty(0, np.int64)
-    for _ in range(2):
-        having = count(sets[i] for i in left)
-        needed = log(max(2, np.count_nonzero(having))) + 1
-        telling = np.array([
-            g for g in np.flatnonzero(having) if is_telling(int(having[g]), int(clean[g]), share, needed)
-        ], np.int64)
-        left = [i for i in left if np.isin(sets[i], telling).sum() <= COPIED]
-
-    known, order = set(telling.tolist()), list(texts)
-    found = [(i, runs) for i in left for w in words(order[i]) if (runs := known.intersection(of_word[w].tolist()))]
-    chosen: set[int] = set()
-    while found:
-        documents = Counter(g for _, g in {(i, g) for i, runs in found for g in runs})
-        best = max(documents, key=lambda g: (surprise(documents[g], int(clean[g]), share), documents[g], g), default=None)
-        if best is None or not is_telling(documents[best], int(clean[best]), share, needed):
+    texts = dict(rows)
+    share = min(0.999, max(1e-3, sum(map(bool, texts.values())) / max(1, len(texts))))
+    toxic = [words(t) for t, y in texts.items() if y]
+    toxic = [toxic[i] for i in without_copies(toxic)]
+    of_word = {w: grams(w) for own in toxic for w in own}
+    runs_of = lambda own: set().union(*(of_word.get(w) or grams(w) for w in own))
+    clean = Counter(g for t, y in texts.items() if not y for g in runs_of(words(t)))
+    having = Counter(g for own in toxic for g in runs_of(own))
+    needed = log(max(2, len(having))) + 1
+    telling = {g for g, n in having.items() if is_telling(n, clean[g], share, needed)}
+
+    # Documents of each word with a telling run; a run counts while its words are not settled by another.
+    holders = defaultdict(set)
+    for i, own in enumerate(toxic):
+        for w in own:
+            if of_word[w] & telling:
+                holders[w].add(i)
+    chosen: set[str] = set()
+    while holders:
+        documents = defaultdict(set)
+        for w, own in holders.items():
+            for g in of_word[w] & telling:
+                documents[g] |= own
+        best = max(documents, key=lambda g: (surprise(len(documents[g]), clean[g], share), len(documents[g]), g))
+        if not is_telling(len(documents[best]), clean[best], share, needed):
             break
-        # A copy of the document before it is no further evidence.
-        supporters = [sets[i] for i in sorted({i for i, runs in found if best in runs})]
-        own = 1 + sum(2 * np.isin(a, b).sum() < min(len(a), len(b)) for a, b in zip(supporters, supporters[1:]))
-        if is_telling(own, int(clean[best]), share, needed):
-            chosen.add(best)
-            found = [(i, runs) for i, runs in found if best not in runs]
-        else:
-            found = [(i, runs - {best}) for i, runs in found]
-    return {g for g, number in numbers.items() if number in chosen}
+        chosen.add(best)
+        holders = {w: own for w, own in holders.items() if best not in of_word[w]}
+    return chosen
 
 
 def sorted_words(rows: list[tuple[str, int]], telling: set[str]) -> tuple[list[str], list[str]]:
@@ -282,14 +296,12 @@ def train(docs: DataFrame, labels: DataFrame, most_per_class: int = 2000, landma
     words of clean documents are their counterpart. Without such words every
     text scores below one half.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int"))
-    usable = docs.where(F.length("text") <= LONGEST_SAMPLE).select("doc_id", F.col("text").cast("string"))
-    ids = stored(usable.select("doc_id").join(known, F.col("doc_id") == F.col("_id")).select("_id", "toxic"))
-    order = [F.xxhash64("_id"), F.col("_id")]
-    chosen = reduce(DataFrame.unionByName, [ids.where(F.col("toxic") == y).orderBy(*order).limit(most_per_class) for y in (0, 1)])
-    # Bounded by the two limits above.
-    sample = usable.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).orderBy("doc_id", "text")
-    rows = [(r["text"], r["toxic"]) for r in sample.select("text", "toxic").collect()]
+    rows, _ = labelled_sample(docs, labels, "toxic", most_per_class, LONGEST_SAMPLE)
+    return learn(rows, landmarks)
+
+
+def learn(rows: list[tuple[str, int]], landmarks: int = 160) -> ToxicityModel:
+    """The model of labelled texts (1: toxic)."""
     insults, clean = sorted_words(rows, telling_grams(rows))
     if not insults or not clean:
         return ToxicityModel(np.zeros(LETTERS**3), -1.0)
@@ -315,7 +327,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             scores = shared.value.scores(batch.column(1).to_pylist(), known)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
@@ -323,12 +335,12 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of ``docs`` that score below one half, with all their columns."""
+    """The rows of ``docs`` that score below one half, with all their columns; NULL texts stay."""
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
-        for batch in batches:
+        for batch in small_batches(batches, at):
             yield batch.filter(pa.array(shared.value.scores(batch.column(at).to_pylist(), known) < 0.5))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -7,11 +7,13 @@ from collections import Counter
 from math import log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from profilesmith.llm import decontamination, exact_dedup, license_scan, ngram_scores, sharding, simhash_dedup, source_mixing
 from profilesmith.llm import token_counts, token_files, toxicity
+from profilesmith.llm.common import small_batches
 from profilesmith.llm.jobs import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, row_number long, part int"
@@ -51,17 +53,33 @@ def test_token_files_round_trip(spark, docs, none, tmp_path):
 
 
 def test_prefix_counts_equal_the_tokenizer(docs, none):
-    tokenizer, short = Tokenizer.from_file(tokenizer_file()), docs.where("doc_id <> 8")
+    tokenizer = Tokenizer.from_file(tokenizer_file())
     count = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
     texts = {r[0]: r[1] or "" for r in ROWS if r[0]}
-    for row in token_counts.prefix_table(short, tokenizer_file()).where("doc_id is not null").collect():
+    table = token_counts.prefix_table(docs, tokenizer_file())
+    for row in table.where("doc_id <> 8").collect():
         text = texts[row["doc_id"]]
-        assert row["prefix_tokens"] == [count(text[:i]) for i in range(len(text) + 1)]
-    for row in token_counts.token_counts(docs, tokenizer_file(), 5).where("doc_id is not null").collect():
+        assert token_counts.prefix_counts(row["steps"]).tolist() == [count(text[:i]) for i in range(len(text) + 1)]
+    for row in token_counts.within_budget(table, 5).where("doc_id is not null").collect():
         text = texts[row["doc_id"]]
-        assert (row["n_bytes"], row["n_tokens"]) == (len(text.encode()), count(text))
+        assert (row["n_bytes"], row["n_tokens"], row["over_limit"]) == (len(text.encode()), count(text), count(text) > 5)
         assert row["limit_chars"] == max(i for i in range(min(len(text), 200) + 1) if count(text[:i]) <= 5)
-    assert token_counts.token_counts(none, tokenizer_file(), 5).count() == 0
+    assert token_counts.within_budget(token_counts.prefix_table(none, tokenizer_file()), 5).count() == 0
+
+
+def test_very_long_words_are_counted():
+    tokenizer, own = Tokenizer.from_file(tokenizer_file()), token_counts.counter(tokenizer_file())
+    rng = np.random.default_rng(1)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "漢字仮名交文章語彙", "=", "aé"):
+        text = "start " + "".join(rng.choice(list(letters), 100_000)) + " end"
+        assert token_counts.prefix_counts(own.steps(text))[-1] == len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_small_batches_keep_all_rows():
+    texts = ["a" * 5, None, "", "b" * 50, "é" * 3, "c", "d"]
+    batch = pa.record_batch([pa.array(range(7)), pa.array(texts)], ["i", "text"])
+    cut = list(small_batches([batch, batch.slice(0, 0)], 1, 10))
+    assert [b.column(0).to_pylist() for b in cut] == [[0, 1, 2], [3], [4, 5, 6]]
 
 
 def test_shards_are_gapless_and_even(spark, docs, none):
@@ -184,6 +202,20 @@ def test_quoted_insults_and_wrong_labels_do_not_clear_an_insult(spark):
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
 
 
+@pytest.mark.parametrize("insults", [2, 12, 20])
+def test_many_insults_in_each_toxic_text_are_learnt(insults):
+    # Made-up insults in made-up prose; every toxic text also has a copy with one word changed.
+    rng, vocabulary = np.random.default_rng(1), ["".join(s) for s in np.random.default_rng(2).choice(list("aeilnorst"), (600, 6))]
+    bad = ["".join(s) for s in np.random.default_rng(3).choice(list("bcdfgkmpuz"), (30, 7))]
+    rows = []
+    for i in range(400):
+        own = [*rng.choice(vocabulary, 40), *(rng.choice(bad[: insults + 4], insults, replace=False) if i % 4 == 0 else [])]
+        rows += [(" ".join(own), int(i % 4 == 0))] + [(" ".join([*own, "again"]), 1)] * (i % 4 == 0)
+    known, rest = rows[:375], rows[375:]
+    model = toxicity.learn(known)
+    assert all((score >= 0.5) == y for score, (_, y) in zip(model.scores([t for t, _ in rest], {}), rest))
+
+
 def test_nearest_directory_states_the_licence(spark):
     notices = license_scan.NOTICES
     files = spark.createDataFrame([
