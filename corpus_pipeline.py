@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, root)`` and returns a table; ``run`` writes it
 as parquet in the session's shared folder and the next stage reads that. All
-stages but the last return the columns of ``documents``.
+stages but the last return the columns of ``documents``; the last one has
+written its files itself.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the ``documents`` of the folder ``root``."""
     docs = table(spark, root, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         path = run_folder(spark, "corpus")
         stage(spark, docs, root).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return STAGES[-1][1](spark, docs, root)
