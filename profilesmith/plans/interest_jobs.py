@@ -45,6 +45,18 @@ from profilesmith.sources.interest_log import kept_lines, parse_log_lines, read_
 PROFILE_COLUMNS = [itr.profile_column(h, d) for h, _ in HORIZONS for d in PROFILE_DIMENSIONS]
 
 
+# Daily users of each tag against its 28 days before, joined day by day.
+TAG_SPIKES_SQL = (
+    f"WITH kept AS ({kept_lines_sql()}),\n"
+    f"d AS (SELECT dt::DATE AS d, dim, tag, count(DISTINCT user_pin) AS users FROM ({valid_tokens_sql('kept', 'dt, user_pin')})\n"
+    "WHERE user_pin <> '' GROUP BY ALL)\n"
+    "SELECT a.d::VARCHAR AS dt, a.dim, a.tag, a.users, coalesce(sum(b.users), 0) / 28 AS daily_average\n"
+    "FROM d a LEFT JOIN d b ON a.dim = b.dim AND a.tag = b.tag AND b.d BETWEEN a.d - 28 AND a.d - 1\n"
+    "WHERE a.users >= 5 AND a.d >= (SELECT min(dt)::DATE + 28 FROM interest_lines)\n"
+    "GROUP BY ALL HAVING a.users * 28 > 3 * coalesce(sum(b.users), 0)"
+)
+
+
 def _window_sql(lookback: int) -> str:
     return f"dt BETWEEN CAST(DATE '$as_of' - {lookback} AS VARCHAR) AND '$as_of'"
 
@@ -517,6 +529,28 @@ def tag_trend_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def tag_spikes(spark: SparkSession, root: str, min_users: int = 5, factor: int = 3) -> DataFrame:
+    """Tags that more than ``factor`` times as many users show on a day as on an average day of the four weeks before.
+
+    Days without the tag count as zero, so the average is the sum over a range
+    of 28 calendar days, compared as whole numbers. The log's first 28 days only
+    serve as history.
+    """
+    lines = _lines(spark, root)
+    kept = kept_lines(lines).where("user_pin <> ''")
+    shown = tags.valid_tokens(kept, ("dt", "user_pin")).select("dt", "dim", "tag", "user_pin").distinct()
+    number = F.datediff(F.to_date("dt"), F.lit("1970-01-01").cast("date"))
+    daily = shown.groupBy("dt", "dim", "tag").agg(F.count("*").alias("users")).withColumn("_day", number)
+    before = Window.partitionBy("dim", "tag").orderBy("_day").rangeBetween(-28, -1)
+    first = lines.agg(F.min("dt").alias("dt")).select(number.alias("_first"))
+    return (
+        daily.withColumn("_sum", F.coalesce(F.sum("users").over(before), F.lit(0)))
+        .where((F.col("users") >= min_users) & (F.col("users") * 28 > F.col("_sum") * factor))
+        .join(F.broadcast(first), F.col("_day") >= F.col("_first") + 28)  # one row
+        .select("dt", "dim", "tag", "users", (F.col("_sum") / 28).alias("daily_average"))
+    )
+
+
 def tag_momentum(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Each tag's short-horizon daily average relative to its long-horizon daily average."""
     day = resolve_as_of(spark, root, as_of)

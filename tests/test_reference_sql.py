@@ -7,9 +7,11 @@ import os
 import pytest
 
 from oracle import diff, duck, spark_rows, sql_rows
+from profilesmith.plans import account_jobs as C
 from profilesmith.plans import audience_jobs as A
 from profilesmith.plans import interest_jobs as I
 from profilesmith.plans import segment_jobs as S
+from profilesmith.plans import targeting_jobs as T
 from profilesmith.plans.sql import render
 
 AS_OF = "2025-12-31"
@@ -79,6 +81,12 @@ CASES = {
         I.INTEREST_PROFILE_SQL,
     ),
     "interest_line_quality": (I.interest_line_quality, I.LINE_QUALITY_SQL),
+    "entity_cross_device_targets": (lambda s, r: T.entity_cross_device_targets(s, r, AS_OF), T.CROSS_DEVICE_SQL),
+    "entity_interest_affinity": (lambda s, r: T.entity_interest_affinity(s, r, AS_OF), T.AFFINITY_SQL),
+    "audience_crosstabs": (lambda s, r: T.audience_crosstabs(s, r, AS_OF), T.CROSSTABS_SQL),
+    "user_master_profile": (lambda s, r: C.user_master_profile(s, r, AS_OF), C.MASTER_PROFILE_SQL),
+    "logged_out_interests": (lambda s, r: C.logged_out_interests(s, r, AS_OF), C.LOGGED_OUT_SQL),
+    "tag_spikes": (I.tag_spikes, I.TAG_SPIKES_SQL),
 }
 
 
