@@ -44,41 +44,49 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
     return weighted.select("source", "source_size", F.least(full, level * F.col("weight")).alias("target"))
 
 
-def balanced_rates(targets: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """Add ``rate``, the copies per document that meet each source's target in expectation.
-
-    Entropy balancing keeps the mix as close to the corpus as the targets
-    allow: the rates are ``exp(tilt)``, and the tilts minimise the convex dual
-    ``sum(words * exp(tilt)) - sum(target * tilt)``. Newton's method runs on all
-    sources at once, each round one pass over their table. Sources without words
-    have rate 0.
-    """
-    taken = F.col("source_size") * F.exp("tilt")
-    state = stored(targets.withColumn("tilt", F.when((F.col("source_size") > 0) & (F.col("target") > 0), F.lit(0.0))))
-    while state.where(F.abs(taken - F.col("target")) > tolerance * F.col("target")).limit(1).count():
-        state = stored(state.withColumn("tilt", F.col("tilt") - (taken - F.col("target")) / taken))
-    return state.withColumn("rate", F.coalesce(F.exp("tilt"), F.lit(0.0))).drop("tilt")
+def rate(tilt: Column, size: Column, most: float) -> Column:
+    """Copies of a document of ``size`` words in expectation: exponential in its size, and at most ``most``."""
+    return F.least(F.lit(float(most)), F.exp(tilt * size))
 
 
-def extra_copies(cells: Column, part: Column) -> Column:
-    """How many of the ``n`` documents of each ``size`` take one copy more, as ``size, extra`` entries.
+def balanced_tilts(lengths: DataFrame, targets: DataFrame, most: float, tolerance: float = 1e-7) -> DataFrame:
+    """Add ``tilt`` to ``targets``, such that each source's documents come to its target in expectation.
 
-    ``cells`` is sorted by falling size. Each entry takes the share ``part`` of
-    its documents and makes up for the words that the entries before it took too
-    many or too few; what remains at the end is less than half a long document.
+    Entropy balancing keeps the mix as close to the corpus as the targets allow:
+    a document of ``size`` words is taken ``exp(tilt * size)`` times, and at most
+    ``most`` times. The tilts minimise the convex dual. Newton's method runs on all
+    sources at once; each round sums words and slopes over the documents, given by
+    ``lengths`` with the number ``n`` of those of each ``source`` and ``size``. A
+    step that leaves the interval known to hold the tilt goes to its middle.
     """
-    entry = "struct<size:bigint,extra:bigint>"
-    start = F.struct(F.lit(0.0).alias("short"), F.array().cast(f"array<{entry}>").alias("taken"))
-
-    def step(state: Column, cell: Column) -> Column:
-        wanted = part * cell["n"] + state["short"] / cell["size"]
-        extra = F.greatest(F.lit(0), F.least(cell["n"], F.round(wanted).cast("long")))
-        return F.struct(
-            (state["short"] + (part * cell["n"] - extra) * cell["size"]).alias("short"),
-            F.concat(state["taken"], F.array(F.struct(cell["size"].alias("size"), extra.alias("extra")))).alias("taken"),
+    share = F.col("target") / F.col("source_size")
+    grows = F.col("target") > F.col("source_size")
+    state = stored(targets.where("source_size > 0").select(
+        F.col("source").alias("_source"), "target",
+        F.when(share >= most * (1 - tolerance), F.log(F.lit(float(most)))).otherwise(0.0).alias("tilt"),
+        F.when(grows, F.lit(0.0)).otherwise(F.log(share)).alias("low"),
+        F.when(grows, F.log(F.lit(float(most)))).otherwise(0.0).alias("high"),
+    ))
+    grown = F.exp(F.col("tilt") * F.col("size"))
+    words, own = F.col("n") * F.col("size"), ["_source", "target", "tilt", "low", "high"]
+    while True:
+        sums = stored(
+            lengths.join(state, F.col("source").eqNullSafe(F.col("_source"))).groupBy(*own).agg(
+                (F.sum(words * rate(F.col("tilt"), F.col("size"), most)) - F.col("target")).alias("over"),
+                F.sum(F.when(grown < most, words * F.col("size") * grown)).alias("slope"),
+            )
         )
-
-    return F.aggregate(cells, start, step, lambda state: state["taken"])
+        missed = F.abs("over") > tolerance * F.col("target")
+        if not sums.where(missed).limit(1).count():
+            break
+        low = F.when(F.col("over") < 0, F.col("tilt")).otherwise(F.col("low"))
+        high = F.when(F.col("over") > 0, F.col("tilt")).otherwise(F.col("high"))
+        step = F.col("tilt") - F.col("over") / F.col("slope")
+        inside = (step > low) & (step < high)
+        tilt = F.when(~missed, F.col("tilt")).when(inside, step).otherwise((low + high) / 2)
+        state = sums.select("_source", "target", tilt.alias("tilt"), low.alias("low"), high.alias("high"))
+    tilts = sums.select("_source", "tilt")
+    return targets.join(tilts, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source").fillna(0.0, ["tilt"])
 
 
 def mix_sources(
@@ -87,42 +95,43 @@ def mix_sources(
     """Every document with the copies that a mix of the sources takes of it.
 
     Columns: ``doc_id, source, size, source_size, target, copies, taken``, the
-    last in words. Rates come from entropy balancing and are rounded down or up
-    so that each source's words come to its target as closely as its documents
-    allow, and no document is taken more than ``most_copies`` times. The choice
-    among documents of one source and length follows a hash of their ids, so
-    reruns agree. Empty texts have size 0 and are taken as often as their
-    source's rate rounds down to.
+    last in words. Rates come from entropy balancing (:func:`balanced_tilts`), so
+    sources that shrink keep more of their short documents and sources that grow
+    repeat their long ones. Rates are rounded down or up: with a source's documents
+    in falling length, each takes one copy more where the sum of the parts so far
+    passes a half. So the words differ from the target by half of the longest
+    document at most, and none is taken more than ``most_copies`` times. The order
+    of documents of one length follows a hash of their ids, so reruns agree.
+    NULL and empty texts have size 0 and are taken once.
     """
     sizes = stored(document_sizes(docs).withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS))))
-    rates = balanced_rates(source_targets(sizes, weights, total_share, most_copies))
-    rate = F.least(F.round("rate", 9), F.lit(float(most_copies)))
-    rates = stored(rates.select("source", "source_size", "target", F.floor(rate).alias("base"), (rate - F.floor(rate)).alias("part")))
-
     counts = stored(sizes.groupBy("source", "size", "_bucket").agg(F.count("*").alias("n")))
-    lengths = counts.where("size > 0").groupBy("source", "size").agg(F.sum("n").alias("n"))
-    # One entry for each length that occurs in a source, however many documents have it.
-    by_source = lengths.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("cells"))
-    chosen = (
-        by_source.withColumnRenamed("source", "_source")
-        .join(rates, F.col("_source").eqNullSafe(F.col("source")))
-        .select("source", F.explode(extra_copies(F.col("cells"), F.col("part"))).alias("cell"))
-        .select(F.col("source").alias("_source"), F.col("cell.size").alias("_size"), "cell.extra")
+    lengths = stored(counts.groupBy("source", "size").agg(F.sum("n").alias("n")))
+    targets = balanced_tilts(lengths.where("size > 0"), stored(source_targets(sizes, weights, total_share, most_copies)), most_copies)
+
+    wanted = F.round(rate(F.col("tilt"), F.col("size"), most_copies), 9)
+    # One row for each length that occurs in a source, however many documents have it.
+    longer = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    rates = (
+        lengths.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("base", F.floor(wanted)).withColumn("part", wanted - F.col("base"))
+        .withColumn("before", F.coalesce(F.sum(F.col("part") * F.col("n")).over(longer), F.lit(0.0)))
+        .select("_source", F.col("size").alias("_size"), "source_size", "target", "base", "part", "before")
     )
-    before = Window.partitionBy("source", "size").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    quotas = (
-        counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-        .join(chosen, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
-        .select("_source", "_size", F.col("_bucket").alias("_b"), (F.col("extra") - F.col("before")).alias("quota"))
-        .where("quota > 0")
+    earlier = Window.partitionBy("source", "size").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    cells = (
+        counts.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        .join(rates, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
+        .select("_source", "_size", F.col("_bucket").alias("_b"), "first", "source_size", "target", "base", "part", "before")
     )
     place = F.row_number().over(Window.partitionBy("source", "size", "_bucket").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
-    extra = F.when(F.col("place") <= F.col("quota"), 1).otherwise(0)
+    passed = lambda documents: F.floor(F.col("before") + F.col("part") * documents + 0.5)
+    last = F.col("first") + F.col("place")
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")) & (F.col("_bucket") == F.col("_b"))
-    copies = sizes.withColumn("place", place).join(quotas, same, "left").select("doc_id", "source", "size", extra.alias("extra"))
+    copies = F.col("base") + passed(last) - passed(last - 1)
     return (
-        copies.join(F.broadcast(rates.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")))
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("base") + F.col("extra")).alias("copies"))
+        sizes.withColumn("place", place).join(cells, same)
+        .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
 

@@ -130,13 +130,40 @@ def test_near_duplicates_on_odd_rows(docs, none):
     assert simhash_dedup.near_duplicates(none).count() == 0
 
 
+def targets_by_hand(sizes: dict, weights=(3, 1, 2), share=1.5, most=2) -> dict:
+    """Targets by handing out the words by weight until no source is above its limit."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full, left = {}, share * sum(sizes.values())
+    while True:
+        level = left / sum(w for s, w in weight.items() if s not in full)
+        over = [s for s in sizes if s not in full and level * weight[s] > most * sizes[s]]
+        if not over:
+            return full | {s: level * w for s, w in weight.items() if s not in full}
+        full |= {s: most * sizes[s] for s in over}
+        left = share * sum(sizes.values()) - sum(full.values())
+
+
 def test_mix_meets_targets(spark, docs, none):
-    rows = [(i, "w " * (1 + i * 7 % 90), f"s{i % 4}") for i in range(400)]
+    rows = [(i, "w " * (1 + i * 7 % 90), f"s{i % 4}" if i % 9 else "small") for i in range(400)] + [(400, None, "s1")]
     mix = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
-    for source in {r["source"] for r in mix}:
+    size = Counter()
+    for _, text, source in rows:
+        size[source] += len((text or "").split())
+    targets = targets_by_hand(size)
+    for source in size:
         own = [r for r in mix if r["source"] == source]
-        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= max(r["size"] for r in own) / 2
-    assert max(r["copies"] for r in mix) <= 2 and len(mix) == 400
+        assert own[0]["target"] == pytest.approx(targets[source]) and own[0]["source_size"] == size[source]
+        assert abs(sum(r["taken"] for r in own) - targets[source]) <= max(r["size"] for r in own) / 2 + 1e-3
+        # A direct solver: the rates exp(tilt * size), cut at 2, that give the target.
+        words = np.array([r["size"] for r in own if r["size"]], float)
+        low, high = -5.0, 5.0
+        for _ in range(200):
+            tilt = (low + high) / 2
+            low, high = (tilt, high) if (words * np.minimum(2, np.exp(np.minimum(tilt * words, 9)))).sum() < targets[source] else (low, tilt)
+        for short in (True, False):
+            taken = sum(r["copies"] for r in own if r["size"] and (r["size"] <= 45) == short)
+            assert abs(taken - np.minimum(2, np.exp(np.minimum(tilt * words[(words <= 45) == short], 9))).sum()) <= 1.01
+    assert max(r["copies"] for r in mix) <= 2 and len(mix) == 401
     odd = source_mixing.mix_sources(docs).collect()
     assert len(odd) == len(ROWS) and all(r["taken"] == r["copies"] * r["size"] for r in odd)
     assert source_mixing.mixed_documents(docs).columns == docs.columns
