@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilesmith.functions.dates import parse_day
+from profilesmith.functions.dates import parse_day, yesterday
 from profilesmith.session import AS_OF_CONF, workspace_path
 from profilesmith.sources.tables import latest_common_day, read_input, snapshot
 
@@ -26,7 +27,8 @@ def resolve_as_of(spark: SparkSession, root: str, as_of: str | None = None) -> s
     In order: the explicit argument, the session setting ``profilesmith.as_of``,
     then the latest day present in all three identity snapshot tables, which
     is the newest day a complete audience can be built for. Both daily jobs
-    share that day.
+    share that day. Where these tables are absent, as beside a log that stands
+    alone, it is yesterday.
     """
     if as_of:
         parse_day(as_of)
@@ -35,7 +37,12 @@ def resolve_as_of(spark: SparkSession, root: str, as_of: str | None = None) -> s
     if configured:
         parse_day(configured)
         return configured
-    day = latest_common_day(*audience_inputs(spark, root))
+    try:
+        day = latest_common_day(*audience_inputs(spark, root))
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
+        return yesterday()
     if day is None:
         raise ValueError(f"no day is present in all of {AUDIENCE_INPUTS} under {root}")
     return day

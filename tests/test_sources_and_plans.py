@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import spark_rows
+from profilesmith.functions.dates import yesterday
 from profilesmith.operators import audience as aud
 from profilesmith.operators import interest as itr
-from profilesmith.plans.context import audience_inputs
+from profilesmith.plans import interest_jobs
+from profilesmith.plans.context import audience_inputs, resolve_as_of
 from profilesmith.sinks import tables as T
 from profilesmith.sources.interest_log import read_log_lines, read_log_text
 
@@ -62,3 +65,11 @@ def test_audience_profile_plan_has_one_scan_per_input_and_only_the_path_joins(sp
     assert plan.count("Join") == 2
     assert "Python" not in plan
     assert "PushedFilters: [IsNotNull(dt), EqualTo(dt,2025-12-31)" in plan
+
+
+def test_a_log_without_audience_tables_is_processed_for_yesterday(spark, scratch):
+    day = yesterday()
+    rows = [(day, "f", "d\tu\tb:1\tc:1\t\t\tx:9\tp:1\tw:1", dt.datetime(2025, 1, 1))]
+    spark.createDataFrame(rows, "dt string, file_name string, line string, landed_at timestamp").write.parquet(f"{scratch}/interest_lines.parquet")
+    assert resolve_as_of(spark, scratch) == day
+    assert interest_jobs.top_active_users(spark, scratch).count() == 1
