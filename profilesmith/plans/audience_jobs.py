@@ -19,17 +19,17 @@ from profilesmith.operators import identity as ident
 from profilesmith.operators import sketches as sk
 from profilesmith.operators import snapshots as snap
 from profilesmith.operators.overlap import top_partners
-from profilesmith.plans.context import audience_inputs, require_day, resolve_as_of, table_location
+from profilesmith.plans.context import audience_inputs, input_marks, require_day, resolve_as_of, table_location
 from profilesmith.sources.tables import earliest_common_day
 from profilesmith.plans.sql import paths_sql
 from profilesmith.session import shared_dir, workspace_path
 from profilesmith.sinks.tables import (
-    ensure_partitioned_table,
-    overwrite_days,
+    built_days,
+    forget_built,
     publish_partition,
+    record_built,
     registered_days,
     replace_table,
-    table_exists,
 )
 from profilesmith.sinks.text import export_text
 
@@ -273,16 +273,15 @@ def audience_profile_backfill(
     last: str | None = None,
     table: str = "audience_profile_backfill",
     location: str | None = None,
-    resume: bool = False,
+    resume: bool = True,
 ) -> DataFrame:
     """Rebuild the audience partitions of ``first .. last``; return their rows with ``dt``.
 
     ``last`` defaults to D and ``first`` to the oldest day all three inputs
-    hold. All days are joined and counted in one job with the day in every
-    key, and each day is written as its own partition in one write; a day
-    without join paths ends up with no rows. With ``resume`` a restart skips
-    days already registered, which are complete because a partition is
-    registered only when its write commits.
+    hold. One day after the other is joined, counted and published, so a
+    stopped run leaves its finished days in place; a day reads its own
+    snapshots only. A restart skips days already built from the same input,
+    unless ``resume`` is off. A day without join paths ends up with no rows.
     """
     end = resolve_as_of(spark, root, last)
     ed, du, up = audience_inputs(spark, root)
@@ -290,14 +289,16 @@ def audience_profile_backfill(
         first = earliest_common_day(ed, du, up) or end
     days = day_range(first, end)
     target = location or table_location(spark, table)
-    done = set()
-    if resume and table_exists(spark, table):
-        done = set(registered_days(spark, table))
+    marks = input_marks([ed, du, up], root, days)
+    done = built_days(spark, table, marks) if resume else set()
+    if done:
+        done &= set(registered_days(spark, table))
     todo = [d for d in days if d not in done]
-    profiles = aud.audience_profile(aud.join_paths_days(ed, du, up, todo or days), keys=("dt", "bpin"))
-    ensure_partitioned_table(spark, table, profiles.schema, location=target)
-    if todo:
-        overwrite_days(profiles, table, todo)
+    forget_built(spark, table, todo)
+    for day in todo:
+        publish_partition(aud.audience_profile(aud.join_paths(ed, du, up, day)), table, day, target)
+        if day in marks:
+            record_built(spark, table, day, marks[day])
     out = spark.table(table).where(F.col("dt").isin(days))
     return out.select("dt", *[c for c in out.columns if c != "dt"])
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilesmith.functions.dates import parse_day, yesterday
+from profilesmith.functions.dates import day_range, parse_day, shift_day, yesterday
 from profilesmith.session import AS_OF_CONF, workspace_path
 from profilesmith.sources.tables import latest_common_day, read_input, snapshot
 
@@ -60,3 +61,27 @@ def require_day(frames: dict[str, DataFrame], day: str) -> None:
 def table_location(spark: SparkSession, table: str) -> str:
     """Storage folder of a published table below the shared folder."""
     return workspace_path(spark, "tables", table)
+
+
+def input_marks(frames: list[DataFrame], root: str, days: list[str], lookback: int = 0) -> dict[str, str]:
+    """Per day of ``days``: a short mark of the input that a job reads for it.
+
+    The mark covers ``root`` and, for each input and each day from ``lookback``
+    days before, the number of rows and the latest change of a file that holds
+    them. It reads the ``dt`` column only. Inputs without file details, such as
+    views, give no marks.
+    """
+    changed = F.unix_micros(F.max("_metadata.file_modification_time")).alias("changed")
+    window = F.col("dt").between(shift_day(days[0], -lookback), days[-1])
+    try:
+        parts = [
+            df.where(window).groupBy("dt").agg(F.lit(i).alias("input"), F.count("*").alias("rows"), changed)
+            for i, df in enumerate(frames)
+        ]
+    except AnalysisException:
+        return {}
+    seen: dict[str, list[str]] = {}
+    for row in sorted(tuple(r) for r in reduce(DataFrame.unionByName, parts).collect()):
+        seen.setdefault(row[0], []).append(str(row))
+    read = lambda day: [part for d in day_range(shift_day(day, -lookback), day) for part in seen.get(d, ())]
+    return {day: hashlib.sha256("\n".join([root, *read(day)]).encode()).hexdigest()[:32] for day in days}

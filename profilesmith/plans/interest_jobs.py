@@ -24,19 +24,21 @@ from profilesmith.operators import interest as itr
 from profilesmith.operators.ranking import top_k_per_group
 from profilesmith.operators import sketches as sk
 from profilesmith.operators import tags
-from profilesmith.plans.context import resolve_as_of, table_location
+from profilesmith.plans.context import input_marks, resolve_as_of, table_location
 from profilesmith.session import shared_dir
 from profilesmith.plans.sql import TOKEN_RE, kept_lines_sql, tokens_sql, valid_tokens_sql
 from profilesmith.sinks.tables import (
+    built_days,
     ensure_partitioned_table,
     expire_partition,
+    forget_built,
     overwrite_days,
     partition_row_counts,
     publish_partition,
+    record_built,
     recover_partitions,
     registered_days,
     replace_table,
-    table_exists,
 )
 from profilesmith.functions.lines import line_fields
 from profilesmith.functions.tokens import TOKEN_PATTERN
@@ -713,7 +715,7 @@ def interest_profile_backfill(
     last: str | None = None,
     table: str = "interest_profile_backfill",
     location: str | None = None,
-    resume: bool = False,
+    resume: bool = True,
     retention_days: int | None = RETENTION_DAYS,
 ) -> DataFrame:
     """Rebuild the profile partitions of ``first .. last``, applying retention for each day.
@@ -723,22 +725,28 @@ def interest_profile_backfill(
     The log is read once: per-day tag sums and presence for every day any
     rebuilt profile needs are checkpointed to the shared folder. From that
     compact state one day after the other is published, each followed by the
-    retention rule, so a stopped run leaves its finished days in place. With
-    ``resume`` a restart over the same log skips days already registered.
+    retention rule, so a stopped run leaves its finished days in place. A
+    restart skips days already built from the same log, unless ``resume`` is off.
     Returns the rows of the rebuilt days with ``dt``.
     """
     end = resolve_as_of(spark, root, last)
     days = day_range(first or shift_day(end, 1 - (retention_days or RETENTION_DAYS)), end)
     target = location or table_location(spark, table)
-    done = set()
-    if resume and table_exists(spark, table):
-        done = set(registered_days(spark, table))
+    marks = input_marks([_lines(spark, root)], root, days, LONGEST_LOOKBACK)
+    done = built_days(spark, table, marks) if resume else set()
+    if done:
+        # Days that retention drops again stay built; others count only while registered.
+        kept = set(registered_days(spark, table))
+        done = {d for d in done if d in kept or (retention_days and d <= shift_day(end, -retention_days))}
     todo = [d for d in days if d not in done]
+    forget_built(spark, table, todo)
     if todo:
         sums, presence = _daily_state(spark, root, todo[0], todo[-1])
     for day in days:
         if day in todo:
             publish_partition(itr.profile_from_daily_state(sums, presence, day), table, day, target)
+            if day in marks:
+                record_built(spark, table, day, marks[day])
         if retention_days is not None:
             expire_partition(spark, table, day, retention_days)
     # Retention removes days older than the range's last week; read every

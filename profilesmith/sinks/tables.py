@@ -191,16 +191,13 @@ def overwrite_days(df: DataFrame, table: str, days: list[str] | None = None) ->
     """Replace every ``dt`` partition present in ``df`` in one write.
 
     Dynamic partition overwrite touches only the days the rows carry. Days
-    listed in ``days`` are unregistered first, so a reprocessed day that now
-    yields no rows does not keep its old rows, and a failed write leaves the
-    day missing rather than doubled until the rerun.
+    listed in ``days`` for which ``df`` has no rows are unregistered after the
+    write, so a failed write leaves readers the old rows of every day.
     """
     spark = df.sparkSession
     cols = spark.table(_table(table)).columns
-    stale = sorted(set(days or ()) & set(registered_days(spark, table)))
-    if stale:
-        specs = ", ".join(f"PARTITION (dt = '{parse_day(d).isoformat()}')" for d in stale)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    listed = [parse_day(d).isoformat() for d in sorted(set(days or ()) & set(registered_days(spark, table)))]
+    before = _files_per_day(spark, table, listed)
     # Rebalancing on dt groups each day's rows into few files; adaptive
     # execution still splits a large day over several tasks. Dynamic mode is
     # set for this statement only: in static mode the same statement would
@@ -217,3 +214,40 @@ def overwrite_days(df: DataFrame, table: str, days: list[str] | None = None) ->
     finally:
         spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(table)
+    after = _files_per_day(spark, table, listed)
+    stale = [d for d in listed if after[d] == before[d]]
+    if stale:
+        specs = ", ".join(f"PARTITION (dt = '{d}')" for d in stale)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+        spark.catalog.refreshTable(table)
+
+
+def _files_per_day(spark: SparkSession, table: str, days: list[str]) -> dict[str, set[str]]:
+    """Data files of each listed day, from the file listing alone; every write gives its files new names."""
+    files: dict[str, set[str]] = {d: set() for d in days}
+    if days:
+        spark.catalog.refreshTable(table)
+        for path in spark.table(table).where(F.col("dt").isin(days)).inputFiles():
+            files[path.rsplit("/dt=", 1)[1].split("/", 1)[0]].add(path)
+    return files
+
+
+def record_built(spark: SparkSession, table: str, day: str, mark: str) -> None:
+    """Note in the table's properties that ``day`` is complete and which input (``mark``) it came from."""
+    parse_day(day)
+    spark.sql(f"ALTER TABLE {_table(table)} SET TBLPROPERTIES ('built.{day}' = '{mark}')")
+
+
+def forget_built(spark: SparkSession, table: str, days: list[str]) -> None:
+    """Withdraw the notes of :func:`record_built` before ``days`` are written again."""
+    if days and table_exists(spark, table):
+        keys = ", ".join(f"'built.{parse_day(d).isoformat()}'" for d in days)
+        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({keys})")
+
+
+def built_days(spark: SparkSession, table: str, marks: dict[str, str]) -> set[str]:
+    """Days of ``marks`` that :func:`record_built` noted with the same mark."""
+    if not marks or not table_exists(spark, table):
+        return set()
+    noted = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_table(table)}").collect()}
+    return {day for day, mark in marks.items() if noted.get(f"built.{day}") == mark}

@@ -83,6 +83,18 @@ def test_overwrite_days_replaces_only_listed_days(spark, scratch):
     assert T.registered_days(spark, table) == ["2001-06-28", "2001-06-29"]
 
 
+def test_failed_overwrite_leaves_the_old_rows(spark, scratch):
+    import pytest
+
+    table = _name("kept")
+    rows = spark.createDataFrame([("a", "2001-06-28"), ("b", "2001-06-29")], "k string, dt string")
+    T.ensure_partitioned_table(spark, table, rows.schema, location=os.path.join(scratch, table))
+    T.overwrite_days(rows, table)
+    with pytest.raises(Exception, match="broken input"):
+        T.overwrite_days(rows.selectExpr("string(raise_error('broken input')) k", "dt"), table, ["2001-06-28", "2001-06-29"])
+    assert sorted(r["k"] for r in spark.table(table).collect()) == ["a", "b"]
+
+
 def test_daily_runs_fail_before_publishing_when_an_input_lacks_the_day(spark, sf001):
     import pytest
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from profilesmith.operators.identity import propagate_attributes
 from profilesmith.operators.tags import parse_tokens
+from profilesmith.plans import audience_jobs as A
 from profilesmith.plans import interest_jobs as I
 from profilesmith.plans.model_jobs import interest_features
 
@@ -62,7 +63,7 @@ def test_stopped_backfill_resumes_without_rewriting(spark, tmp_path, monkeypatch
     folder, target = str(tmp_path / "log"), tmp_path / "profiles"
     log(spark, folder, ("2025-12-20", "a:2", 1))
     run = lambda: I.interest_profile_backfill(
-        spark, folder, "2025-12-28", DAY, table="stopped_backfill", location=str(target), resume=True
+        spark, folder, "2025-12-28", DAY, table="stopped_backfill", location=str(target)
     )
     publish, written = I.publish_partition, []
 
@@ -80,6 +81,28 @@ def test_stopped_backfill_resumes_without_rewriting(spark, tmp_path, monkeypatch
     assert {f.parent.name for f in finished} == {"dt=2025-12-28", "dt=2025-12-29"}
     assert sorted(r["dt"] for r in run().collect()) == ["2025-12-28", "2025-12-29", "2025-12-30", DAY]
     assert all(f.stat().st_mtime_ns == at for f, at in finished.items())
+    log(spark, folder, ("2025-12-20", "changed:2", 1))
+    assert {v for v in brands(run()) if v != "-1"} == {"changed;2"}
+
+
+def test_stopped_audience_backfill_keeps_finished_days(spark, sf001, tmp_path, monkeypatch):
+    run = lambda: A.audience_profile_backfill(spark, sf001, last=DAY, table="stopped_audience", location=str(tmp_path))
+    publish, written = A.publish_partition, []
+
+    def stop_after_two(df, table, day, *rest):
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        written.append(day)
+        return publish(df, table, day, *rest)
+
+    monkeypatch.setattr(A, "publish_partition", stop_after_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run()
+    monkeypatch.setattr(A, "publish_partition", publish)
+    finished = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    assert {f.parent.name for f in finished} == {"dt=2025-12-29", "dt=2025-12-30"}
+    assert {r["dt"] for r in run().select("dt").distinct().collect()} == {"2025-12-29", "2025-12-30", DAY}
+    assert all(f.stat().st_mtime_ns == at for f, at in finished.items())
 
 
 def test_model_features_follow_tag_weights(spark, tmp_path):
