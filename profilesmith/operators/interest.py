@@ -185,11 +185,18 @@ def user_tag_weights(lines: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def raw_history(lines: DataFrame, as_of: str, lookback: int) -> DataFrame:
-    """Every raw field value of each user's kept lines in the window, sorted, repeats kept."""
-    kept = window_lines(lines, as_of, lookback)
+def raw_history(lines: DataFrame, as_of: str, lookback: int, parts: int = 64) -> DataFrame:
+    """Every raw field value of each user's kept lines in the window, sorted, repeats kept.
+
+    A user's lines are sorted in up to ``parts`` tasks. The lists that make up the
+    user's row are then only merged: sorting an array of sorted runs takes one
+    pass over it for each doubling of the runs.
+    """
     dims = ("brand_id", "cid1", "cid2", "cid3", "blc", "product", "search_word")
-    return kept.groupBy("user_pin").agg(
+    kept = window_lines(lines, as_of, lookback).withColumn("_part", F.pmod(F.xxhash64("device_id", *dims), F.lit(parts)))
+    runs = kept.groupBy("user_pin", "_part").agg(
         F.count("*").alias("lines"), *[F.sort_array(F.collect_list(d)).alias(d) for d in dims]
     )
-
+    return runs.groupBy("user_pin").agg(
+        F.sum("lines").alias("lines"), *[F.sort_array(F.flatten(F.collect_list(d))).alias(d) for d in dims]
+    )
