@@ -1,4 +1,4 @@
-"""What is known of each account: its master profile, and interests of sessions without a login."""
+"""What is known of each account: its master profile, interests of sessions without a login, lost entity links."""
 
 from __future__ import annotations
 
@@ -52,6 +52,18 @@ LOGGED_OUT_SQL = (
     "SELECT user_pin, dim, tag, sum(own)::BIGINT AS own_weight, sum(gained)::BIGINT AS gained_weight FROM g GROUP BY ALL"
 )
 
+# Accounts for links whose device id leads to none on the day itself.
+LINK_REPAIR_SQL = """
+WITH o AS (SELECT DISTINCT device_id, pin, dt FROM device_user WHERE dt <= '$as_of' AND pin <> ''),
+a AS (SELECT pin AS user_pin FROM o UNION SELECT user_pin FROM user_profile WHERE dt <= '$as_of' AND user_pin <> ''),
+l AS (SELECT DISTINCT bpin, device_id FROM entity_device WHERE dt = '$as_of' AND bpin IS NOT NULL AND device_id <> ''
+  AND NOT EXISTS (FROM o WHERE o.dt = '$as_of' AND o.device_id = entity_device.device_id))
+SELECT bpin, device_id, device_id AS user_pin, 'account' AS matched_by, NULL AS mapped_on FROM l WHERE device_id IN (FROM a)
+UNION ALL
+SELECT DISTINCT l.bpin, l.device_id, o.pin, 'device', o.dt FROM l JOIN o ON lower(o.device_id) = lower(l.device_id)
+WHERE l.device_id NOT IN (FROM a) AND o.dt = (SELECT max(dt) FROM o x WHERE lower(x.device_id) = lower(l.device_id))
+"""
+
 
 def user_master_profile(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """One row per account found in any source, with its devices, entities, attribute values and ranked interests.
@@ -101,3 +113,30 @@ def logged_out_interests(spark: SparkSession, root: str, as_of: str | None = Non
         tags.tag_sums(logged_in, ("user_pin",)).select("user_pin", "dim", "tag", F.col("weight").alias("own"), F.lit(0).cast("bigint").alias("gained"))
     )
     return both.groupBy("user_pin", "dim", "tag").agg(F.sum("own").alias("own_weight"), F.sum("gained").alias("gained_weight"))
+
+
+def audience_link_repair(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Accounts for entity links whose device id leads to no account on day D.
+
+    A device id that is itself an account id stands for that account
+    (``matched_by`` 'account'). Otherwise the accounts come from the latest day
+    up to D that maps the device in any spelling of its letters ('device', with
+    that day in ``mapped_on``). Links without either are left out.
+    """
+    day = resolve_as_of(spark, root, as_of)
+    links, owners, profiles = audience_inputs(spark, root)
+    owners = owners.where((F.col("dt") <= day) & (F.col("pin") != "")).select("device_id", F.col("pin").alias("user_pin"), "dt")
+    accounts = owners.select("user_pin").union(profiles.where((F.col("dt") <= day) & (F.col("user_pin") != "")).select("user_pin"))
+    links = snapshot(links, day).where("bpin IS NOT NULL AND device_id <> ''").select("bpin", "device_id").distinct()
+    broken = links.join(snapshot(owners, day), "device_id", "left_anti")
+    known = accounts.select(F.col("user_pin").alias("device_id")).distinct().withColumn("user_pin", F.col("device_id"))
+    marked = broken.join(known, "device_id", "left")
+    direct = marked.where("user_pin IS NOT NULL").select(
+        "bpin", "device_id", "user_pin", F.lit("account").alias("matched_by"), F.lit(None).cast("string").alias("mapped_on")
+    )
+    # One row per device and day first, so that the latest day is found on short groups.
+    spelt = owners.select(F.lower("device_id").alias("device"), "user_pin", F.col("dt").alias("mapped_on")).distinct()
+    latest = spelt.groupBy("device").agg(F.max("mapped_on").alias("mapped_on"))
+    found = marked.where("user_pin IS NULL").drop("user_pin").withColumn("device", F.lower("device_id"))
+    mapped = found.join(latest, "device").join(spelt, ["device", "mapped_on"])
+    return direct.unionByName(mapped.select("bpin", "device_id", "user_pin", F.lit("device").alias("matched_by"), "mapped_on"))

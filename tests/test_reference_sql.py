@@ -86,6 +86,7 @@ CASES = {
     "audience_crosstabs": (lambda s, r: T.audience_crosstabs(s, r, AS_OF), T.CROSSTABS_SQL),
     "user_master_profile": (lambda s, r: C.user_master_profile(s, r, AS_OF), C.MASTER_PROFILE_SQL),
     "logged_out_interests": (lambda s, r: C.logged_out_interests(s, r, AS_OF), C.LOGGED_OUT_SQL),
+    "audience_link_repair": (lambda s, r: C.audience_link_repair(s, r, AS_OF), C.LINK_REPAIR_SQL),
     "tag_spikes": (I.tag_spikes, I.TAG_SPIKES_SQL),
 }
 
