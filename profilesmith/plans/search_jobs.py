@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilesmith.operators import tags
+from profilesmith.session import shared_dir
 from profilesmith.sources.interest_log import kept_lines, read_log_lines
 
 
@@ -44,4 +45,6 @@ def search_word_corrections(spark: SparkSession, root: str, factor: int = 5) ->
     kept = kept_lines(read_log_lines(spark, root)).where("user_pin <> ''")
     spelt = F.trim(F.regexp_replace(F.lower("tag"), " +", " ")).alias("word")
     holders = tags.valid_tokens(kept, ["user_pin"], ["search_word"]).select("user_pin", spelt).distinct()
-    return close_words(holders.groupBy("word").agg(F.count("*").alias("users")), factor)
+    # Both sides of the search for close words use this list; without the checkpoint each would read the log.
+    shared_dir(spark)
+    return close_words(holders.groupBy("word").agg(F.count("*").alias("users")).checkpoint(), factor)
