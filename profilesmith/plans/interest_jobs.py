@@ -525,10 +525,8 @@ def interest_user_reach(spark: SparkSession, root: str, as_of: str | None = None
 
 def tag_trend_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day, dimension and tag: summed weight and distinct users."""
-    valid = tags.valid_tokens(kept_lines(_lines(spark, root)), ("dt", "user_pin"))
-    return valid.groupBy("dt", "dim", "tag").agg(
-        F.sum("weight").alias("weight"), F.countDistinct("user_pin").alias("users")
-    )
+    per_user = tags.tag_sums(kept_lines(_lines(spark, root)), ("dt", "user_pin"))
+    return per_user.groupBy("dt", "dim", "tag").agg(F.sum("weight").alias("weight"), F.count("*").alias("users"))
 
 
 def tag_spikes(spark: SparkSession, root: str, min_users: int = 5, factor: int = 3) -> DataFrame:
