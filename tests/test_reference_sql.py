@@ -140,3 +140,14 @@ def test_entity_overlap_exact_with_heavy_users_split_off(spark, folder, threshol
     got = spark_rows(A.entity_audience_overlap(spark, root, AS_OF, heavy_threshold=threshold))
     expected = sql_rows(duck(root), render(A.ENTITY_OVERLAP_SQL, as_of=AS_OF, k=10))
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("many", [0, 60])
+def test_entity_interests_exact_with_users_of_many_tags_shared(spark, folder, many):
+    from data_folder import data_root
+
+    root = os.path.join(data_root(), folder)
+    got = spark_rows(S.entity_interest_profile(spark, root, AS_OF, many_tags=many))
+    expected = sql_rows(duck(root), render(S.ENTITY_INTERESTS_SQL, as_of=AS_OF, k=20))
+    assert got == expected, diff(got, expected)
