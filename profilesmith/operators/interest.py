@@ -66,10 +66,12 @@ def profile_from_sums(
     """Wide profile from per (keys, dim, tag) window sums and presence markers.
 
     ``sums`` has ``w_<window>`` sums and ``seen_<window>`` flags as produced by
-    :func:`windowed_tag_sums`; marker rows carry a NULL tag (and usually a NULL
-    dimension). A dimension without ranked tags comes out as ``[]``.
+    :func:`windowed_tag_sums`; rows that only mark presence carry a NULL tag. A
+    dimension without ranked tags comes out as ``[]``.
     """
-    ranked = rank_windows(sums, keys, names)
+    # Tags hold no comma, so lists travel to their key's row as short texts.
+    joined = {f"r_{h}": F.array_join(f"r_{h}", ",") for h in names}
+    ranked = rank_windows(sums, keys, names).withColumns(joined)
     # At most one entry per dimension is gathered per key; collect_list keeps
     # this a hash aggregation where first() over arrays would need a sort.
     entries = F.collect_list(F.struct("dim", *[F.col(f"r_{h}") for h in names]))
@@ -84,7 +86,8 @@ def profile_from_sums(
     cols = []
     for h in names:
         for d in dims:
-            arr = F.coalesce(pick(h, d), empty)
+            text = pick(h, d)
+            arr = F.when(text != "", F.split(text, ",")).otherwise(empty)
             if absent:
                 arr = F.when(F.col(f"seen_{h}"), arr).otherwise(F.array(F.lit(ABSENT_MARKER)))
             cols.append(arr.alias(name(h, d)))
@@ -136,7 +139,10 @@ def profiles_from_daily_state(
         *[F.lit(None).cast("bigint").alias(f"w_{h}") for h, _ in inside],
         *[p.alias(f"seen_{h}") for h, p in inside],
     )
-    per_tag = sums.unionByName(markers).groupBy("as_of", "user_pin", "dim", "tag").agg(
+    # One shuffle serves both the sums per tag and the ranking per dimension.
+    parts = int(daily_sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = sums.unionByName(markers).repartition(parts, "as_of", "user_pin", "dim")
+    per_tag = rows.groupBy("as_of", "user_pin", "dim", "tag").agg(
         *[F.sum(f"w_{h}").alias(f"w_{h}") for h, _ in inside],
         *[F.max(f"seen_{h}").alias(f"seen_{h}") for h, _ in inside],
     )

@@ -271,7 +271,7 @@ def interest_profile_daily(
     """
     day = resolve_as_of(spark, root, as_of)
     profile = itr.daily_interest_profile(_lines(spark, root), day)
-    out = publish_partition(profile, table, day, location or table_location(spark, table), fmt, files)
+    out = publish_partition(profile, table, day, location or table_location(spark, table), fmt, files, rebalance=False)
     expire_partition(spark, table, day, retention_days)
     return out
 
@@ -742,7 +742,7 @@ def interest_profile_backfill(
         sums, presence = _daily_state(spark, root, todo[0], todo[-1])
     for day in days:
         if day in todo:
-            publish_partition(itr.profile_from_daily_state(sums, presence, day), table, day, target)
+            publish_partition(itr.profile_from_daily_state(sums, presence, day), table, day, target, rebalance=False)
             if day in marks:
                 record_built(spark, table, day, marks[day])
         if retention_days is not None:
@@ -880,7 +880,7 @@ def interest_profile_incremental(
         for df, name in zip((*state(todo), marks.where(F.col("dt").isin(todo))), names):
             overwrite_days(df, name, todo)
     profile = itr.profile_from_daily_state(spark.table(sums_table), spark.table(presence_table), day)
-    return publish_partition(profile, table, day, table_location(spark, table))
+    return publish_partition(profile, table, day, table_location(spark, table), rebalance=False)
 
 
 def upsert_daily_sums(all_lines: DataFrame, increment: DataFrame, table: str) -> DataFrame:

@@ -102,14 +102,16 @@ def publish_partition(
     location: str | None = None,
     fmt: str = "parquet",
     files: int | None = None,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Create the table if needed, replace partition ``day`` and return its rows.
 
-    ``files`` fixes the number of files written.
+    ``files`` fixes the number of files written. Rows that come evenly sized
+    from a shuffle need no ``rebalance``, which would move them once more.
     """
     spark = df.sparkSession
     ensure_partitioned_table(spark, table, df.schema, location=location, fmt=fmt)
-    overwrite_partition(df, table, day, files=files)
+    overwrite_partition(df, table, day, rebalance, files)
     spark.catalog.refreshTable(table)
     return spark.table(table).where(F.col("dt") == day).drop("dt")
 
