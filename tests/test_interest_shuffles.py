@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from profilesmith.operators.interest import daily_interest_profile
+from profilesmith.operators.tags import gathered_fields
 from profilesmith.streaming.log_stream import summed_per_key
 
 # Two made-up log lines of one user.
@@ -18,6 +19,11 @@ def test_profile_moves_fields_once_and_lists_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
 
+def test_token_partitions_follow_the_input(spark):
+    lines = spark.range(0, 40, 1, 40).selectExpr("'u' AS user_pin", "'b:1' AS brand_id")
+    assert gathered_fields(lines, ["user_pin"], dims=["brand_id"]).rdd.getNumPartitions() == 320
+
+
 def test_batches_folded_but_not_yet_dropped_count_once(spark):
     rows = [("a", 1, None, False, 0), ("a", 2, True, False, 1), ("a", 3, True, True, 1), ("a", 5, False, False, 2), ("b", 7, None, False, 2)]
     table = spark.createDataFrame(rows[:1] + rows[2:], "tag string, weight long, seen boolean, folded boolean, batch_id int")
