@@ -69,29 +69,48 @@ def profile_from_sums(
     :func:`windowed_tag_sums`; rows that only mark presence carry a NULL tag. A
     dimension without ranked tags comes out as ``[]``.
     """
+    gathered = _by_key(rank_windows(sums, keys, names), keys, names)
+    cols = [c for h in names for c in _lists(h, dims, lambda d: name(h, d), absent)]
+    return gathered.select(*keys, *cols)
+
+
+def _by_key(ranked: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per key with the ranked lists of its dimensions in ``_dims``, and its presence flags.
+
+    Rows with a NULL ``dim`` only mark presence.
+    """
     # Tags hold no comma, so lists travel to their key's row as short texts.
     joined = {f"r_{h}": F.array_join(f"r_{h}", ",") for h in names}
-    ranked = rank_windows(sums, keys, names).withColumns(joined)
     # At most one entry per dimension is gathered per key; collect_list keeps
     # this a hash aggregation where first() over arrays would need a sort.
     entries = F.collect_list(F.struct("dim", *[F.col(f"r_{h}") for h in names]))
-    gathered = ranked.groupBy(*keys).agg(
+    return ranked.withColumns(joined).groupBy(*keys).agg(
         *[F.max(f"seen_{h}").alias(f"seen_{h}") for h in names], entries.alias("_dims")
     )
 
-    def pick(h: str, d: str):
-        return F.get(F.filter("_dims", lambda e: e["dim"] == d), 0)[f"r_{h}"]
 
+def _lists(h: str, dims: Sequence[str], name: Callable[[str], str], absent: bool) -> list[Column]:
+    """The ranked arrays of window ``h`` from the rows of :func:`_by_key`, one column per dimension."""
     empty = F.array().cast("array<string>")
     cols = []
-    for h in names:
-        for d in dims:
-            text = pick(h, d)
-            arr = F.when(text != "", F.split(text, ",")).otherwise(empty)
-            if absent:
-                arr = F.when(F.col(f"seen_{h}"), arr).otherwise(F.array(F.lit(ABSENT_MARKER)))
-            cols.append(arr.alias(name(h, d)))
-    return gathered.select(*keys, *cols)
+    for d in dims:
+        text = F.get(F.filter("_dims", lambda e: e["dim"] == d), 0)[f"r_{h}"]
+        arr = F.when(text != "", F.split(text, ",")).otherwise(empty)
+        if absent:
+            arr = F.when(F.col(f"seen_{h}"), arr).otherwise(F.array(F.lit(ABSENT_MARKER)))
+        cols.append(arr.alias(name(d)))
+    return cols
+
+
+def merged_days(days: Sequence[str], horizons: Sequence[tuple[str, int]] = HORIZONS) -> Column:
+    """The first of the successive log days that the profiles of ``days`` all treat like ``dt``.
+
+    Such days lie in the same horizons of every profile, so their sums can be
+    kept as one: a week of profiles needs some thirty of them instead of 372.
+    ``dt`` must lie in the longest horizon of one of ``days``.
+    """
+    starts = {shift_day(d, -n) for d in days for _, n in horizons} | {shift_day(d, 1) for d in days}
+    return F.array_max(F.filter(F.array(*[F.lit(s) for s in sorted(starts)]), lambda s: s <= F.col("dt")))
 
 
 def profiles_from_daily_state(
@@ -104,49 +123,34 @@ def profiles_from_daily_state(
 
     ``daily_sums`` holds ``dt, user_pin, dim, tag, weight`` (valid tokens summed
     per day) and ``presence`` holds ``dt, user_pin`` for every user with a kept
-    line that day. Each state row is sent to every processing day whose
-    longest horizon covers it, so all days are ranked in one job keyed by
-    ``(as_of, user_pin)``. Returns ``as_of`` followed by the profile columns.
+    line that day. The horizons of all days are summed side by side, so a state
+    row moves once however many profiles it counts in, and not at all when the
+    rows of a user and dimension already share a partition. Returns ``as_of``
+    followed by the profile columns, with the rows of a user in one partition.
     """
     longest = max(n for _, n in horizons)
-    first, last = min(days), max(days)
-    targets = F.array(*[F.lit(d) for d in sorted(days)])
-
-    def age(a: Column) -> Column:
-        return F.datediff(F.to_date(a), F.to_date(F.col("dt")))
-
-    def spread_days(df: DataFrame) -> DataFrame:
-        covering = F.filter(targets, lambda a: (age(a) >= 0) & (age(a) <= longest))
-        rows = df.where(F.col("dt").between(shift_day(first, -longest), last))
-        return rows.withColumn("as_of", F.explode(covering)).withColumn(
-            "_age", F.datediff(F.to_date("as_of"), F.to_date("dt"))
-        )
-
-    inside = [(h, F.col("_age") <= n) for h, n in horizons]
-    sums = spread_days(daily_sums).select(
-        "as_of",
-        "user_pin",
-        "dim",
-        "tag",
-        *[F.when(p, F.col("weight")).alias(f"w_{h}") for h, p in inside],
-        *[F.lit(None).cast("boolean").alias(f"seen_{h}") for h, _ in inside],
-    )
-    markers = spread_days(presence).select(
-        "as_of",
-        "user_pin",
-        F.lit(None).cast("string").alias("dim"),
-        F.lit(None).cast("string").alias("tag"),
-        *[F.lit(None).cast("bigint").alias(f"w_{h}") for h, _ in inside],
-        *[p.alias(f"seen_{h}") for h, p in inside],
+    inside = {
+        f"{h}_{i}": F.col("dt").between(shift_day(d, -n), d) for i, d in enumerate(days) for h, n in horizons
+    }
+    in_reach = F.col("dt").between(shift_day(min(days), -longest), max(days))
+    unknown = F.lit(None).cast("boolean")
+    sums = daily_sums.where(in_reach).groupBy("user_pin", "dim", "tag").agg(
+        *[F.sum(F.when(p, F.col("weight"))).alias(f"w_{w}") for w, p in inside.items()]
     )
-    # One shuffle serves both the sums per tag and the ranking per dimension.
-    parts = int(daily_sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = sums.unionByName(markers).repartition(parts, "as_of", "user_pin", "dim")
-    per_tag = rows.groupBy("as_of", "user_pin", "dim", "tag").agg(
-        *[F.sum(f"w_{h}").alias(f"w_{h}") for h, _ in inside],
-        *[F.max(f"seen_{h}").alias(f"seen_{h}") for h, _ in inside],
-    )
-    return profile_from_sums(per_tag, ["as_of", "user_pin"], [h for h, _ in horizons])
+    ranked = rank_windows(sums.withColumns({f"seen_{w}": unknown for w in inside}), ["user_pin"], list(inside))
+    seen = presence.where(in_reach).groupBy("user_pin").agg(*[F.max(p).alias(f"seen_{w}") for w, p in inside.items()])
+    gathered = _by_key(ranked.unionByName(seen, allowMissingColumns=True), ["user_pin"], list(inside))
+    whole = next(h for h, n in horizons if n == longest)
+    profiles = [
+        F.struct(
+            F.lit(d).alias("as_of"),
+            F.col(f"seen_{whole}_{i}").alias("_seen"),
+            *[c for h, _ in horizons for c in _lists(f"{h}_{i}", PROFILE_DIMENSIONS, lambda dim: profile_column(h, dim), True)],
+        )
+        for i, d in enumerate(days)
+    ]
+    columns = [profile_column(h, d) for h, _ in horizons for d in PROFILE_DIMENSIONS]
+    return gathered.select("user_pin", F.inline(F.array(*profiles))).where("_seen").select("as_of", "user_pin", *columns)
 
 
 def profile_from_daily_state(

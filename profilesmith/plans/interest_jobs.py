@@ -670,25 +670,29 @@ def user_interest_drift(spark: SparkSession, root: str, as_of: str | None = None
     )
 
 
-def _daily_state(spark: SparkSession, root: str, first: str, last: str) -> tuple[DataFrame, DataFrame]:
-    """Checkpointed tag sums and present users per day, for the profiles of ``first .. last``."""
-    shared_dir(spark)
-    kept = kept_lines(_lines(spark, root).where(F.col("dt").between(shift_day(first, -LONGEST_LOOKBACK), last)))
-    return tags.tag_sums(kept, ("dt", "user_pin")).checkpoint(), kept.select("user_pin", "dt").distinct().checkpoint()
+def _daily_state(spark: SparkSession, root: str, days: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Tag sums and present users per day, for the profiles of ``days``; days that all of them treat alike are one."""
+    lines = _lines(spark, root).where(F.col("dt").between(shift_day(min(days), -LONGEST_LOOKBACK), max(days)))
+    kept = kept_lines(lines).withColumn("dt", itr.merged_days(days))
+    return tags.tag_sums(kept, ("user_pin",), within=("dt",)), kept.select("user_pin", "dt").distinct()
+
+
+def interest_profiles(spark: SparkSession, root: str, days: list[str]) -> DataFrame:
+    """The interest profiles of a few days under ``dt``, from one reading of the log."""
+    return itr.profiles_from_daily_state(*_daily_state(spark, root, days), days).withColumnRenamed("as_of", "dt")
 
 
 def interest_profile_diff(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Users added, removed or changed between the profiles of D - 1 and D.
 
-    The log is read once into sums per day, from which both profiles follow.
+    Both profiles follow from the same sums, made side by side.
     """
     day = resolve_as_of(spark, root, as_of)
     prev = shift_day(day, -1)
-    sums, presence = _daily_state(spark, root, prev, day)
     profile = F.struct(*PROFILE_COLUMNS)
-    of_day = lambda d: F.first(F.when(F.col("as_of") == d, profile), ignorenulls=True)
+    of_day = lambda d: F.first(F.when(F.col("dt") == d, profile), ignorenulls=True)
     both = (
-        itr.profiles_from_daily_state(sums, presence, [prev, day])
+        interest_profiles(spark, root, [prev, day])
         .groupBy("user_pin")
         .agg(of_day(day).alias("a"), of_day(prev).alias("b"))
     )
@@ -739,7 +743,9 @@ def interest_profile_backfill(
     todo = [d for d in days if d not in done]
     forget_built(spark, table, todo)
     if todo:
-        sums, presence = _daily_state(spark, root, todo[0], todo[-1])
+        sums, presence = _daily_state(spark, root, todo)
+        shared_dir(spark)
+        sums, presence = sums.checkpoint(), presence.checkpoint()
     for day in days:
         if day in todo:
             publish_partition(itr.profile_from_daily_state(sums, presence, day), table, day, target, "parquet", None, False)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from profilesmith.operators.interest import daily_interest_profile
-from profilesmith.operators.tags import gathered_fields
+from profilesmith.operators.interest import daily_interest_profile, merged_days, profiles_from_daily_state
+from profilesmith.operators.tags import gathered_fields, tag_sums
+from profilesmith.sources.interest_log import kept_lines
 from profilesmith.streaming.log_stream import summed_per_key
 
 # Two made-up log lines of one user.
@@ -19,6 +20,25 @@ def test_profile_moves_fields_once_and_lists_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
 
+def test_profiles_of_two_days_move_sums_once(spark, capsys):
+    days = ["2025-12-30", "2025-12-31"]
+    lines = spark.createDataFrame([*LINES, ("2024-12-30", "d\tv\tb:8\t\t\t\t\t\tx")], "dt string, line string")
+    kept = kept_lines(lines).withColumn("dt", merged_days(days))
+    both = profiles_from_daily_state(tag_sums(kept, ("user_pin",), within=("dt",)), kept.select("user_pin", "dt"), days)
+    for day in days:
+        got = both.where(f"as_of = '{day}'").drop("as_of")
+        assert sorted(got.collect()) == sorted(daily_interest_profile(lines, day).collect())
+    capsys.readouterr()
+    both.explain()
+    # The fields, the days of users, and the finished lists.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+
+
+def test_days_in_the_same_horizons_are_one(spark):
+    days = spark.createDataFrame([("2025-02-01",), ("2025-03-01",), ("2025-10-02",), ("2025-12-31",)], "dt string")
+    assert [r[0] for r in days.select(merged_days(["2025-12-31"])).collect()] == ["2024-12-31"] * 2 + ["2025-10-02", "2025-12-01"]
+
+
 def test_token_partitions_follow_the_input(spark):
     lines = spark.range(0, 40, 1, 40).selectExpr("'u' AS user_pin", "'b:1' AS brand_id")
     assert gathered_fields(lines, ["user_pin"], dims=["brand_id"]).rdd.getNumPartitions() == 320
