@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from profilesmith.operators.interest import daily_interest_profile, merged_days, profiles_from_daily_state
 from profilesmith.operators.tags import gathered_fields, tag_sums
+from profilesmith.sinks.tables import bucketed_table
 from profilesmith.sources.interest_log import kept_lines
 from profilesmith.streaming.log_stream import summed_per_key
 
@@ -39,6 +40,16 @@ def test_days_in_the_same_horizons_are_one(spark):
     assert [r[0] for r in days.select(merged_days(["2025-12-31"])).collect()] == ["2024-12-31"] * 2 + ["2025-10-02", "2025-12-01"]
 
 
+def test_bucketed_rows_stay_where_they_are(spark, tmp_path, capsys):
+    rows = bucketed_table(spark.range(9).selectExpr("id % 2 AS k", "id"), "bucketed_rows_test", str(tmp_path / "b"), ["k"], 4)
+    sums = rows.groupBy("k", "id").count()
+    assert sums.count() == 9
+    capsys.readouterr()
+    sums.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    spark.sql("DROP TABLE bucketed_rows_test")
+
+
 def test_token_partitions_follow_the_input(spark):
     lines = spark.range(0, 40, 1, 40).selectExpr("'u' AS user_pin", "'b:1' AS brand_id")
     assert gathered_fields(lines, ["user_pin"], dims=["brand_id"]).rdd.getNumPartitions() == 320
