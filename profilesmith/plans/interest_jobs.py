@@ -890,7 +890,9 @@ def interest_profile_incremental(
         # The marks come last, so a stopped run leaves its days to be computed again.
         for df, name in zip((*state(todo), marks.where(F.col("dt").isin(todo))), names):
             overwrite_days(df, name, todo)
-    profile = itr.profile_from_daily_state(spark.table(sums_table), spark.table(presence_table), day)
+    sums = spark.table(sums_table).where(F.col("dt").isin(window)).select("user_pin", "dim", "tag", "weight", "dt")
+    sums = sums.repartition(tags.token_partitions(lines), "user_pin", "dim")
+    profile = itr.profile_from_daily_state(sums, spark.table(presence_table), day)
     return publish_partition(profile, table, day, table_location(spark, table), rebalance=False)
 
 
