@@ -48,9 +48,10 @@ def interest_features(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     repeats = 1 + F.floor(F.log2(F.col("weight") + 1.0)).cast("int")
     terms = (
         tags.tag_sums(kept, ("user_pin",))
-        .select("user_pin", F.array_repeat(F.concat_ws("=", "dim", "tag"), repeats).alias("term"))
+        .select("user_pin", F.struct(F.concat_ws("=", "dim", "tag").alias("term"), repeats.alias("n")).alias("term"))
         .groupBy("user_pin")
-        .agg(F.flatten(F.collect_list("term")).alias("terms"))
+        .agg(F.collect_list("term").alias("terms"))
+        .withColumn("terms", F.flatten(F.transform("terms", lambda t: F.array_repeat(t["term"], t["n"]))))
     )
     return users.join(terms, "user_pin", "left").select(
         "user_pin", F.coalesce("terms", F.array().cast("array<string>")).alias("terms")
@@ -65,6 +66,11 @@ def _labelled(spark: SparkSession, root: str, as_of: str, attribute: str, usable
     return rows.groupBy("user_pin").agg(F.max(F.when(value.isin(usable), value)).alias("value"))
 
 
+def _for_fitting(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more partitions than tasks run at once, as every round of fitting sends a gradient of each."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _fit_and_score(
     spark: SparkSession,
     features: DataFrame,
@@ -79,7 +85,7 @@ def _fit_and_score(
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << FEATURE_BITS)
     model = Pipeline(
         stages=[indexer, hasher, LogisticRegression(maxIter=60, regParam=0.02, elasticNetParam=0.0)]
-    ).fit(train)
+    ).fit(_for_fitting(train))
     labels = model.stages[0].labels
     scored_test = model.transform(test)
     metrics = scored_test.agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from profilesmith.operators.interest import daily_interest_profile, merged_days, profiles_from_daily_state
 from profilesmith.operators.tags import gathered_fields, tag_sums
+from profilesmith.plans.model_jobs import _for_fitting
 from profilesmith.sinks.tables import bucketed_table
 from profilesmith.sources.interest_log import kept_lines
 from profilesmith.streaming.log_stream import summed_per_key
@@ -55,6 +56,10 @@ def test_token_partitions_follow_the_input(spark):
     assert gathered_fields(lines, ["user_pin"], dims=["brand_id"]).rdd.getNumPartitions() == 320
 
 
+def test_fitting_partitions_do_not_follow_the_input(spark):
+    assert _for_fitting(spark.range(0, 999, 1, 333)).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_batches_folded_but_not_yet_dropped_count_once(spark):
     rows = [("a", 1, None, False, 0), ("a", 2, True, False, 1), ("a", 3, True, True, 1), ("a", 5, False, False, 2), ("b", 7, None, False, 2)]
     table = spark.createDataFrame(rows[:1] + rows[2:], "tag string, weight long, seen boolean, folded boolean, batch_id int")
