@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -107,23 +108,39 @@ def propagate_attributes(edges: DataFrame, values: DataFrame) -> DataFrame:
     smallest value on ties). Filled values count as known in the next round.
     Tallies go through devices, so no account pairs are ever formed.
 
+    An account that found nothing in a round shares no device with a value known
+    by then. Only the values filled last can help it in the next round, so later
+    rounds read and write these and the values still missing, and nothing else.
+
     Returns ``user_pin, attribute, value, filled_round`` (NULL round for a
     value that was already known, NULL value when none could be found).
     """
     spark = edges.sparkSession
-    rounds = workspace_path(spark, f"attribute-rounds-{uuid.uuid4().hex}")
-    links = edges.select("device_id", F.col("pin").alias("user_pin")).distinct().checkpoint()
-    state = values.select(
-        "user_pin", "attribute", "value", F.lit(None).cast("int").alias("filled_round")
-    ).checkpoint()
+    # Files rather than checkpoints: their sizes are known, while size estimates
+    # of joined checkpoints multiply from round to round.
+    folder = workspace_path(spark, f"attribute-rounds-{uuid.uuid4().hex}")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    links = stored(edges.select("device_id", F.col("pin").alias("user_pin")).distinct(), "links")
+    state = stored(values.select("user_pin", "attribute", "value", F.lit(None).cast("int").alias("filled_round")), "0")
+    found = []
     for round_no in count(1):
-        known = state.where(F.col("value").isNotNull()).select("user_pin", "attribute", "value")
+        latest = state.where(F.col("value").isNotNull())
+        missing = state.where(F.col("value").isNull()).select("user_pin", "attribute")
+        found.append(latest)
+        if latest.isEmpty():
+            return reduce(DataFrame.unionByName, found, state.where(F.col("value").isNull()))
+        # The values of a device and attribute are brought together once, for the tally and for its readers.
         tallies = (
-            links.join(known, "user_pin")
+            links.join(latest, "user_pin")
+            .select("device_id", "attribute", "value")
+            .repartition("device_id", "attribute")
             .groupBy("device_id", "attribute", "value")
             .agg(F.count("*").alias("n"))
         )
-        missing = state.where(F.col("value").isNull()).select("user_pin", "attribute")
         votes = (
             links.join(missing, "user_pin")
             .join(tallies, ["device_id", "attribute"])
@@ -132,22 +149,6 @@ def propagate_attributes(edges: DataFrame, values: DataFrame) -> DataFrame:
         )
         best = votes.groupBy("user_pin", "attribute").agg(
             F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("_best")
-        ).select("user_pin", "attribute", F.col("_best.v").alias("fill"))
-        updated = (
-            state.join(best, ["user_pin", "attribute"], "left")
-            .select(
-                "user_pin",
-                "attribute",
-                F.coalesce("value", "fill").alias("value"),
-                F.when(F.col("value").isNull() & F.col("fill").isNotNull(), F.lit(round_no))
-                .otherwise(F.col("filled_round"))
-                .alias("filled_round"),
-            )
-        )
-        # Files rather than a checkpoint: their sizes are known, while size estimates
-        # of joined checkpoints multiply from round to round.
-        updated.write.parquet(f"{rounds}/{round_no}")
-        updated = spark.read.parquet(f"{rounds}/{round_no}")
-        state = updated
-        if updated.where(F.col("filled_round") == round_no).isEmpty():
-            return state
+        ).select("user_pin", "attribute", F.col("_best.v").alias("value"))
+        filled = F.when(F.col("value").isNotNull(), F.lit(round_no)).alias("filled_round")
+        state = stored(missing.join(best, ["user_pin", "attribute"], "left").select("user_pin", "attribute", "value", filled), str(round_no))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from profilesmith.operators.tags import parse_tokens
 from profilesmith.plans import audience_jobs as A
 from profilesmith.plans import interest_jobs as I
 from profilesmith.plans.model_jobs import interest_features
+from profilesmith.session import shared_dir
 
 DAY = "2025-12-31"
 SCHEMA = "dt string, file_name string, line string, landed_at timestamp"
@@ -133,3 +135,13 @@ def test_attributes_reach_the_end_of_a_long_chain(spark):
         F.format_string("u%03d", "id").alias("user_pin"), F.lit("age").alias("attribute"), F.when(F.col("id") == 0, "young").alias("value")
     )
     assert propagate_attributes(edges, values).where("value is null").count() == 0
+
+
+def test_later_rounds_handle_only_what_is_missing(spark):
+    edges = spark.createDataFrame([("d1", "a"), ("d1", "b"), ("d2", "b"), ("d2", "c"), ("d3", "d")], "device_id string, pin string")
+    values = spark.createDataFrame([(u, "age", "young" if u in "ad" else None) for u in "abcd"], "user_pin string, attribute string, value string")
+    before = set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/attribute-rounds-*"))
+    got = {r["user_pin"]: r["filled_round"] for r in propagate_attributes(edges, values).collect()}
+    assert got == {"a": None, "b": 1, "c": 2, "d": None}
+    (folder,) = set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/attribute-rounds-*")) - before
+    assert [spark.read.parquet(f"{folder}/{n}").count() for n in (1, 2)] == [2, 1]
