@@ -7,7 +7,7 @@ from profilesmith.operators.tags import gathered_fields, tag_sums
 from profilesmith.plans.model_jobs import _for_fitting
 from profilesmith.sinks.tables import bucketed_table
 from profilesmith.sources.interest_log import kept_lines
-from profilesmith.streaming.log_stream import summed_per_key
+from profilesmith.streaming.log_stream import current_profile, summed_per_key
 
 # Two made-up log lines of one user.
 LINES = [("2025-12-30", "d\tu\tb:1,b:2\t\t\t\t\t\tw:1"), ("2025-12-31", "d\tu\tb:4\t\t\t\t\t\tx")]
@@ -65,3 +65,15 @@ def test_batches_folded_but_not_yet_dropped_count_once(spark):
     table = spark.createDataFrame(rows[:1] + rows[2:], "tag string, weight long, seen boolean, folded boolean, batch_id int")
     got = {tuple(r) for r in summed_per_key(table, ["tag"]).collect()}
     assert got == {("a", 8, True), ("b", 7, None)}
+
+
+def test_current_profile_moves_sums_once_and_lists_once(spark, capsys):
+    sums = ", ".join(f"w_{h} long, seen_{h} boolean" for h in ("long", "mid", "short"))
+    rows = [("u", "cid1", "a", *(1, True) * 3, False, batch) for batch in (0, 1)]
+    batches = spark.createDataFrame(rows, f"user_pin string, dim string, tag string, {sums}, folded boolean, batch_id int")
+    batches.createOrReplaceTempView("current_profile_test")
+    profile = current_profile(spark, "current_profile_test")
+    assert (profile.first().long_cid1, profile.first().short_blc) == (["a;2"], [])
+    capsys.readouterr()
+    profile.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
