@@ -19,15 +19,20 @@ from profilesmith.session import shared_dir
 from profilesmith.sources.interest_log import read_log_lines
 
 
-def _user_tag_vectors(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    """``user_pin, dim, tag, w``: log-scaled long-horizon sums, L2-normalised per user."""
+def _user_tag_vectors(spark: SparkSession, root: str, as_of: str, audience: DataFrame) -> DataFrame:
+    """``user_pin, dim, tag, w, member``: log-scaled long-horizon sums, L2-normalised per user.
+
+    ``member`` tells the users of ``audience``, which holds each ``user_pin`` once.
+    """
     kept = itr.window_lines(read_log_lines(spark, root), as_of, LONGEST_LOOKBACK, keep=()).where(
         F.col("user_pin") != ""
     )
     sums = tags.tag_sums(kept, ("user_pin",)).withColumn("w", F.log1p("weight"))
     norms = sums.groupBy("user_pin").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    # Users are marked in their one row of norms, so that their tags need not move to meet the audience.
+    norms = norms.join(audience.select("user_pin", F.lit(True).alias("member")), "user_pin", "left")
     return sums.join(norms, "user_pin").where(F.col("norm") > 0).select(
-        "user_pin", "dim", "tag", (F.col("w") / F.col("norm")).alias("w")
+        "user_pin", "dim", "tag", (F.col("w") / F.col("norm")).alias("w"), F.coalesce("member", F.lit(False)).alias("member")
     )
 
 
@@ -56,15 +61,15 @@ def lookalike_audience(
         bpin = top["bpin"]
     audience = members.where(F.col("bpin") == bpin).select("user_pin")
     shared_dir(spark)
-    vectors = _user_tag_vectors(spark, root, day).checkpoint()
+    vectors = _user_tag_vectors(spark, root, day, audience).checkpoint()
     size = audience.count()
     centroid = (
-        vectors.join(audience, "user_pin", "left_semi")
+        vectors.where("member")
         .groupBy("dim", "tag")
         .agg((F.sum("w") / F.lit(max(size, 1))).alias("c"))
     )
     scores = (
-        vectors.join(audience, "user_pin", "left_anti")
+        vectors.where("NOT member")
         .join(centroid, ["dim", "tag"])
         .groupBy("user_pin")
         .agg(F.sum(F.col("w") * F.col("c")).alias("score"))

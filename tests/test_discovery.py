@@ -52,6 +52,14 @@ def test_lookalike_scores_match_direct_dot_products(spark, sf001):
         assert abs(r["score"] - score) < 1e-9
 
 
+def test_lookalike_tags_do_not_move_to_meet_the_audience(spark, sf0001, capsys):
+    lookalikes = D.lookalike_audience(spark, sf0001, AS_OF)
+    capsys.readouterr()
+    lookalikes.explain()
+    out = capsys.readouterr().out
+    assert "Exchange" in out and "LeftAnti" not in out and "LeftSemi" not in out
+
+
 def test_clusters_cover_users_and_repeat(spark, sf001):
     first = {r["user_pin"]: r["cluster"] for r in D.user_interest_clusters(spark, sf001, AS_OF).collect()}
     second = {r["user_pin"]: r["cluster"] for r in D.user_interest_clusters(spark, sf001, AS_OF).collect()}
