@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilesmith.plans.context import table_location
-from profilesmith.session import workspace_path
+from profilesmith.session import shared_dir, workspace_path
 from profilesmith.sinks.tables import overwrite_days, overwrite_partition, table_exists
 
 # Columns that name a user or a device; a raw log line names them in any of its fields.
@@ -30,23 +30,24 @@ def row_ids(columns: list[str]) -> tuple[list[str], Column]:
     return ids, found
 
 
-def marked_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """``rows`` with ``_erased``: whether a requested id equals one of the row's, surrounding spaces aside.
+def row_key(by: list[str]) -> Column:
+    """32 bytes that stand for the values of the columns ``by``; NULL and text differ."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*by), {"ignoreNullFields": "false"}), 256))
 
-    The ids meet the requests without the rest of the row; the rows are then
-    looked up by the few distinct combinations that matched, so repeats stay as
-    they are. NULL matches nothing.
+
+def requested_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct ``dt, _key`` of the rows in which a requested id equals one of theirs, surrounding spaces aside.
+
+    Ids meet the requests beside a short key instead of their row, and texts
+    longer than every requested id stay behind. NULL matches nothing.
     """
     by, ids = row_ids(rows.columns)
     wanted = requests.select(F.trim("user_pin").alias("_id")).where("_id <> ''").distinct()
-    names = [f"_by_{c}" for c in by]
-    matched = (
-        rows.select(*[F.col(c).alias(n) for c, n in zip(by, names)], F.explode(F.array_distinct(ids)).alias("_own"))
-        .join(wanted, F.trim("_own") == F.col("_id"), "left_semi")
-        .select(*names, F.lit(True).alias("_hit")).distinct()
-    )
-    same = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(by, names)]
-    return rows.join(matched, same, "left").withColumn("_erased", F.coalesce("_hit", F.lit(False))).drop(*names, "_hit")
+    longest = wanted.agg(F.max(F.length("_id"))).first()[0] or 0
+    own = F.array_distinct(F.transform(ids, lambda i: F.trim(i)))
+    short = F.filter(own, lambda i: F.length(i).between(1, longest))
+    found = rows.select("dt", row_key(by).alias("_key"), F.explode(short).alias("_id"))
+    return found.join(wanted, "_id", "left_semi").select("dt", "_key").distinct()
 
 
 def erase_users(spark: SparkSession, requests: DataFrame, tables: Mapping[str, str], run: str) -> DataFrame:
@@ -88,15 +89,19 @@ def _record(rows: DataFrame, run: str) -> None:
 
 def _stage(spark: SparkSession, requests: DataFrame, name: str, table: str, run: str) -> None:
     """Write what stays of the days with rows to erase to a new folder, and record it with the counts."""
-    marked = marked_rows(spark.table(table), requests)
-    counts = marked.groupBy("dt").agg(
-        F.count("*").alias("rows_before"), F.sum(F.col("_erased").cast("bigint")).alias("rows_erased")
-    ).collect()  # one row per day
+    rows = spark.table(table)
+    shared_dir(spark)
+    matched = requested_rows(rows, requests).checkpoint()
+    days = [r["dt"] for r in matched.select("dt").distinct().collect()]
     path = workspace_path(spark, "erasure", f"{run}-{name}-{uuid.uuid4().hex}")
-    days = [r["dt"] for r in counts if r["rows_erased"]]
-    marked.where(F.col("dt").isin(days) & ~F.col("_erased")).drop("_erased").write.parquet(path)
+    by, _ = row_ids(rows.columns)
+    touched = rows.where(F.col("dt").isin(days)).withColumn("_key", row_key(by))
+    touched.join(matched, ["dt", "_key"], "left_anti").select(*rows.columns).write.parquet(path)
+    per_day = lambda df: {r["dt"]: r["count"] for r in df.groupBy("dt").count().collect()}  # one row per day
+    before, left = per_day(rows), per_day(spark.read.schema(rows.schema).parquet(path))
+    counts = [(name, day, n, n - left.get(day, 0) if day in days else 0, path, "counted") for day, n in before.items()]
     if counts:
-        _record(spark.createDataFrame([(name, *r, path, "counted") for r in counts], PROGRESS), run)
+        _record(spark.createDataFrame(counts, PROGRESS), run)
 
 
 def _replace(spark: SparkSession, name: str, table: str, run: str) -> None:
@@ -106,7 +111,7 @@ def _replace(spark: SparkSession, name: str, table: str, run: str) -> None:
         return
     rows = spark.read.schema(spark.table(table).schema).parquet(touched[0]["rows"])
     if any(r["rows_erased"] < r["rows_before"] for r in touched):
-        overwrite_days(rows, table)
+        overwrite_days(rows, table, rebalance=len(touched) > 1)
     for r in touched:
         if r["rows_erased"] == r["rows_before"]:
             overwrite_partition(rows.limit(0), table, r["dt"])
